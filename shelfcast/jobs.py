@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ScenarioConfig, service_level_z
 from shelfcast.operators import cleaning, demand, forecast, reports, revenue, stock
-from shelfcast.plans import periods, scenario
+from shelfcast.plans import per_dataset, periods, scenario
 from shelfcast.session import work_dir
+from shelfcast.sources.tables import LEDGER_ANALYSIS_COLUMNS as LEDGER_COLUMNS
 from shelfcast.sources.tables import read_ledger
 
 DEFAULT_CONFIG = ScenarioConfig.default()
@@ -219,3 +220,24 @@ def sort_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def top_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     f = _frames(spark, folder)
     return reports.top_recommendation(f.analysis, stock.safety_stock(f.analysis, 1.65, 1.0))
+
+
+# --- per dataset ------------------------------------------------------------
+
+def scenario_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis table of every dataset on its own rows, written per dataset."""
+    tx = cleaning.ledger_transactions(read_ledger(spark, folder, ("dataset_id",) + LEDGER_COLUMNS),
+                                      "zeros", keep=("dataset_id", "line_id"))
+    out = work_dir(spark, "per_dataset")
+    per_dataset.run_per_dataset(tx, out, DEFAULT_CONFIG.abc_threshold)
+    # Run again as a restart would: finished datasets are skipped.
+    written = per_dataset.run_per_dataset(tx, out, DEFAULT_CONFIG.abc_threshold)
+    return written.select("dataset_id", "item_id", "abc_category", "revenue", "xyz_category", "xyz_cv",
+                          "final_category")
+
+
+def dataset_matrix_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ABC-XYZ matrix of every dataset."""
+    tx = cleaning.ledger_transactions(read_ledger(spark, folder, ("dataset_id",) + LEDGER_COLUMNS),
+                                      "zeros", keep=("dataset_id", "line_id"))
+    return per_dataset.matrix_per_dataset(per_dataset.analysis_per_dataset(tx, DEFAULT_CONFIG.abc_threshold))

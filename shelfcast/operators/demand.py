@@ -21,7 +21,7 @@ def monthly_demand(tx: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("volume").cast(EXACT)).cast("double").alias("volume")))
 
 
-def item_series(monthly: DataFrame) -> DataFrame:
+def item_series(monthly: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per item with its gap-filled monthly series.
 
     Columns ``item_id, first_month, last_month, months, series``.  Gathering
@@ -30,7 +30,7 @@ def item_series(monthly: DataFrame) -> DataFrame:
     stepped through month starts (a step from 29 February would skip month
     ends) and labelled with ``last_day`` afterwards.
     """
-    per_item = monthly.groupBy("item_id").agg(
+    per_item = monthly.groupBy(*keys, "item_id").agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         F.map_from_entries(F.collect_list(F.struct("month", "volume"))).alias("_by_month"),
@@ -46,7 +46,7 @@ def item_series(monthly: DataFrame) -> DataFrame:
     )
     return (per_item.withColumn("months", months)
             .withColumn("series", series)
-            .select("item_id", "first_month", "last_month", "months", "series"))
+            .select(*keys, "item_id", "first_month", "last_month", "months", "series"))
 
 
 def fill_month_gaps(series: DataFrame) -> DataFrame:
@@ -57,22 +57,22 @@ def fill_month_gaps(series: DataFrame) -> DataFrame:
                     "volume"))
 
 
-def demand_stats(series: DataFrame) -> DataFrame:
+def demand_stats(series: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """``item_id, months, mean, std``: mean and sample deviation of the series.
 
     Zero months count.  ``std`` uses divisor ``months - 1`` and is null for
     a one-month series.
     """
     total = F.aggregate("series", F.lit(0.0), lambda acc, x: acc + x)
-    with_mean = series.select("item_id", "months", "series",
+    with_mean = series.select(*keys, "item_id", "months", "series",
                               (total / F.col("months")).alias("mean"))
     squares = F.aggregate("series", F.lit(0.0),
                           lambda acc, x: acc + (x - F.col("mean")) * (x - F.col("mean")))
     std = F.when(F.col("months") > 1, F.sqrt(squares / (F.col("months") - 1)))
-    return with_mean.select("item_id", "months", "mean", std.alias("std"))
+    return with_mean.select(*keys, "item_id", "months", "mean", std.alias("std"))
 
 
-def xyz_analysis(stats: DataFrame) -> DataFrame:
+def xyz_analysis(stats: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """``item_id, xyz_cv, xyz_category`` from :func:`demand_stats`."""
     return (stats.withColumn("xyz_cv", demand_cv("std", "mean"))
-            .select("item_id", "xyz_cv", xyz_label("xyz_cv").alias("xyz_category")))
+            .select(*keys, "item_id", "xyz_cv", xyz_label("xyz_cv").alias("xyz_category")))

@@ -220,3 +220,52 @@ SORT_BY_REVENUE_SQL = _with(_TX, _SHARES, _DEMAND, _ANALYSIS) + """SELECT row_nu
 
 TOP_RECOMMENDATION_SQL = _with(_TX, _SHARES, _DEMAND, _ANALYSIS) + f"""SELECT item_id, {_SS} AS safety_stock
 FROM analysis ORDER BY rev DESC, item_id LIMIT 1"""
+
+_PER_DATASET = """dtx AS (
+  SELECT dataset_id, coalesce(sku, '0') AS item_id, sold_at AS ts,
+         coalesce(qty, 0.0) AS volume, coalesce(amount, 0.0) AS revenue FROM ledger_rows),
+items AS (SELECT dataset_id, item_id, sum(CAST(revenue AS DECIMAL(28,6))) AS rev FROM dtx GROUP BY 1, 2),
+shares AS (
+  SELECT dataset_id, item_id, CAST(rev AS DOUBLE) AS revenue,
+         CASE WHEN sum(rev) OVER (PARTITION BY dataset_id) = 0 THEN NULL
+              ELSE CAST(sum(rev) OVER w AS DOUBLE) / CAST(sum(rev) OVER (PARTITION BY dataset_id) AS DOUBLE)
+         END AS cum_share
+  FROM items
+  WINDOW w AS (PARTITION BY dataset_id ORDER BY rev DESC, item_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+abc AS (
+  SELECT *, CASE WHEN cum_share <= CAST(0.8 AS DOUBLE) THEN 'A'
+                 WHEN cum_share <= CAST(0.9500000000000001 AS DOUBLE) THEN 'B' ELSE 'C' END AS abc_category
+  FROM shares),
+monthly AS (
+  SELECT dataset_id, item_id, last_day(ts) AS month, CAST(sum(CAST(volume AS DECIMAL(28,6))) AS DOUBLE) AS volume
+  FROM dtx WHERE ts IS NOT NULL GROUP BY 1, 2, 3),
+spans AS (SELECT dataset_id, item_id, min(month) AS f, max(month) AS l FROM monthly GROUP BY 1, 2),
+calendar AS (
+  SELECT dataset_id, item_id, CAST(last_day(CAST(m AS DATE)) AS DATE) AS month
+  FROM (SELECT dataset_id, item_id, unnest(generate_series(CAST(date_trunc('month', f) AS TIMESTAMP),
+        CAST(date_trunc('month', l) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m FROM spans)),
+filled AS (
+  SELECT c.dataset_id, c.item_id, c.month, coalesce(m.volume, 0.0) AS volume FROM calendar c
+  LEFT JOIN monthly m ON m.dataset_id = c.dataset_id AND m.item_id = c.item_id AND m.month = c.month),
+stats AS (SELECT dataset_id, item_id, avg(volume) AS mean, stddev_samp(volume) AS std FROM filled GROUP BY 1, 2),
+xyz AS (
+  SELECT dataset_id, item_id, CASE WHEN std IS NULL OR mean = 0 THEN 1.0 ELSE std / mean END AS xyz_cv FROM stats),
+analysis AS (
+  SELECT a.dataset_id, a.item_id, a.abc_category, a.revenue,
+         CASE WHEN x.xyz_cv <= CAST(0.10 AS DOUBLE) THEN 'X' WHEN x.xyz_cv <= CAST(0.25 AS DOUBLE) THEN 'Y' ELSE 'Z' END
+           AS xyz_category, x.xyz_cv
+  FROM abc a JOIN xyz x ON a.dataset_id = x.dataset_id AND a.item_id = x.item_id)"""
+
+SCENARIO_PER_DATASET_SQL = "WITH " + _PER_DATASET + """
+SELECT dataset_id, item_id, abc_category, revenue, xyz_category, xyz_cv,
+       abc_category || xyz_category AS final_category FROM analysis"""
+
+DATASET_MATRIX_COUNTS_SQL = "WITH " + _PER_DATASET + """,
+ds AS (SELECT DISTINCT dataset_id FROM analysis),
+grid AS (SELECT dataset_id, c FROM ds, (VALUES ('A'), ('B'), ('C')) t(c))
+SELECT g.dataset_id, g.c AS abc_category,
+       count(a.item_id) FILTER (WHERE a.xyz_category = 'X') AS X,
+       count(a.item_id) FILTER (WHERE a.xyz_category = 'Y') AS Y,
+       count(a.item_id) FILTER (WHERE a.xyz_category = 'Z') AS Z
+FROM grid g LEFT JOIN analysis a ON a.dataset_id = g.dataset_id AND a.abc_category = g.c
+GROUP BY g.dataset_id, g.c"""

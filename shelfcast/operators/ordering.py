@@ -35,32 +35,39 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 
 def with_positions(df: DataFrame, order: Sequence[Column], value: str | None = None,
                    partitions: int | None = None, position_col: str = "position",
-                   running_col: str = "running") -> DataFrame:
+                   running_col: str = "running", keys: Sequence[str] = ()) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` and, if ``value`` is given, the
     running exact sum of ``value`` up to and including each row.
 
-    ``order`` must be a total order for positions to be deterministic.
+    With ``keys`` positions and sums restart for each key value (for
+    example per dataset).  ``order`` must be a total order within a key for
+    positions to be deterministic.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = _partition_count(df, partitions)
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    key_cols = [F.col(k) for k in keys]
+    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn(_PART, F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
 
     aggs = [F.count(F.lit(1)).alias("_rows")]
     if value is not None:
         aggs.append(F.sum(F.col(value).cast(EXACT)).alias("_total"))
-    sizes = ranged.groupBy(_PART).agg(*aggs)
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offset_cols = [F.col(_PART), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows0")]
+    sizes = ranged.groupBy(_PART, *keys).agg(*aggs)
+    before = (Window.partitionBy(*keys) if keys else Window).orderBy(_PART).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offset_cols = [F.col(_PART), *key_cols,
+                   F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows0")]
     if value is not None:
         offset_cols.append(F.coalesce(F.sum("_total").over(before), F.lit(0).cast(EXACT))
                            .alias("_total0"))
-    # One row per range partition: a size bound known before the job runs.
     offsets = sizes.select(*offset_cols)
+    if not keys:
+        # One row per range partition: a size bound known before the job runs.
+        offsets = F.broadcast(offsets)
 
-    inside = Window.partitionBy(_PART).orderBy(*order)
-    out = ranged.join(F.broadcast(offsets), _PART, "inner")
+    inside = Window.partitionBy(_PART, *keys).orderBy(*order)
+    out = ranged.join(offsets, [_PART, *keys], "inner")
     out = out.withColumn(position_col, (F.row_number().over(inside) + F.col("_rows0")).cast("bigint"))
     if value is not None:
         running = F.sum(F.col(value).cast(EXACT)).over(

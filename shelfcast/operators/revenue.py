@@ -40,7 +40,8 @@ def total_revenue(items: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_share(items: DataFrame, partitions: int | None = None) -> DataFrame:
+def cumulative_share(items: DataFrame, partitions: int | None = None,
+                     keys: tuple[str, ...] = ()) -> DataFrame:
     """Running revenue share from the best-selling item down.
 
     Adds ``position`` (1-based, ties by ``item_id``), ``cum_revenue`` (this
@@ -50,14 +51,18 @@ def cumulative_share(items: DataFrame, partitions: int | None = None) -> DataFra
     """
     order = [F.col("revenue_exact").desc(), F.col("item_id").asc()]
     ranked = with_positions(items, order, value="revenue_exact", partitions=partitions,
-                            running_col="cum_exact")
-    # A one-row total, joined by broadcast.
-    total = items.agg(F.sum("revenue_exact").alias("_total"))
-    out = ranked.crossJoin(F.broadcast(total))
+                            running_col="cum_exact", keys=keys)
+    if keys:
+        total = items.groupBy(*keys).agg(F.sum("revenue_exact").alias("_total"))
+        out = ranked.join(total, list(keys), "inner")
+    else:
+        # A one-row total, joined by broadcast.
+        total = items.agg(F.sum("revenue_exact").alias("_total"))
+        out = ranked.crossJoin(F.broadcast(total))
     share = F.when(F.col("_total") == 0, F.lit(None).cast("double")).otherwise(
         F.col("cum_exact").cast("double") / F.col("_total").cast("double"))
     return out.select(
-        "item_id", "revenue", "revenue_exact", "position",
+        *keys, "item_id", "revenue", "revenue_exact", "position",
         F.col("cum_exact").cast("double").alias("cum_revenue"),
         share.alias("cum_share"),
     )

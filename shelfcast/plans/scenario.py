@@ -49,34 +49,40 @@ class AnalysisFrames:
     series: DataFrame     # item_id, first_month, last_month, months, series
     profile: DataFrame    # series + mean, std, xyz_cv, xyz_category
     analysis: DataFrame   # item_id, abc_category, revenue, xyz_category, xyz_cv, final_category, ...
+    keys: tuple[str, ...] = ()
 
     def analysis_table(self) -> DataFrame:
-        return self.analysis.select("item_id", "abc_category", "revenue", "xyz_category", "xyz_cv",
-                                    "final_category")
+        return self.analysis.select(*self.keys, "item_id", "abc_category", "revenue", "xyz_category",
+                                    "xyz_cv", "final_category")
 
 
 def analyse(tx: DataFrame, threshold: float = 80.0, partitions: int | None = None,
-            materialize: bool = True) -> AnalysisFrames:
-    """ABC and XYZ classes of cleaned transactions (``item_id, ts, volume, revenue``)."""
-    months = item_months(tx)
+            materialize: bool = True, keys: tuple[str, ...] = ()) -> AnalysisFrames:
+    """ABC and XYZ classes of cleaned transactions (``item_id, ts, volume, revenue``).
+
+    With ``keys`` (for example ``("dataset_id",)``) every key value is
+    analysed on its own rows only: shares, classes and series never mix
+    keys.
+    """
+    months = item_months(tx, keys)
     if materialize:
         checkpoint_dir(tx.sparkSession)
         months = months.checkpoint(eager=True)
-    items = (months.groupBy("item_id").agg(F.sum("revenue_exact").alias("revenue_exact"))
-             .select("item_id", F.col("revenue_exact").cast("double").alias("revenue"),
-                     "revenue_exact"))
-    shares = revenue.cumulative_share(items, partitions=partitions)
+    on = [*keys, "item_id"]
+    items = (months.groupBy(*on).agg(F.sum("revenue_exact").alias("revenue_exact"))
+             .select(*on, F.col("revenue_exact").cast("double").alias("revenue"), "revenue_exact"))
+    shares = revenue.cumulative_share(items, partitions=partitions, keys=keys)
     abc = revenue.abc_classes(shares, threshold).select(
-        "item_id", "revenue", "revenue_exact", "cum_share", "abc_category")
+        *on, "revenue", "revenue_exact", "cum_share", "abc_category")
     monthly = months.filter(F.col("month").isNotNull()).select(
-        "item_id", "month", F.col("volume_exact").cast("double").alias("volume"))
-    series = demand.item_series(monthly)
-    stats = demand.demand_stats(series)
-    profile = (series.join(stats.select("item_id", "mean", "std"), "item_id")
-               .join(demand.xyz_analysis(stats), "item_id"))
-    analysis = abc.join(profile, "item_id", "inner").withColumn(
+        *on, "month", F.col("volume_exact").cast("double").alias("volume"))
+    series = demand.item_series(monthly, keys)
+    stats = demand.demand_stats(series, keys)
+    profile = (series.join(stats.select(*on, "mean", "std"), on)
+               .join(demand.xyz_analysis(stats, keys), on))
+    analysis = abc.join(profile, on, "inner").withColumn(
         "final_category", final_category("abc_category", "xyz_category"))
-    return AnalysisFrames(abc=abc, series=series, profile=profile, analysis=analysis)
+    return AnalysisFrames(abc=abc, series=series, profile=profile, analysis=analysis, keys=keys)
 
 
 def forecast_columns(config: ScenarioConfig) -> dict[str, Column]:
