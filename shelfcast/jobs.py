@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import ScenarioConfig, service_level_z
-from shelfcast.operators import cleaning, demand, forecast, reports, revenue, stock
+from shelfcast.history import export
+from shelfcast.operators import approx, backtest, cleaning, demand, forecast, reports, revenue, stock
 from shelfcast.plans import per_dataset, periods, scenario
 from shelfcast.session import work_dir
 from shelfcast.sources.tables import LEDGER_ANALYSIS_COLUMNS as LEDGER_COLUMNS
@@ -241,3 +242,33 @@ def dataset_matrix_counts(spark: SparkSession, folder: str) -> DataFrame:
     tx = cleaning.ledger_transactions(read_ledger(spark, folder, ("dataset_id",) + LEDGER_COLUMNS),
                                       "zeros", keep=("dataset_id", "line_id"))
     return per_dataset.matrix_per_dataset(per_dataset.analysis_per_dataset(tx, DEFAULT_CONFIG.abc_threshold))
+
+
+# --- hold-out checks and approximate dashboards ------------------------------
+
+def method_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    f = _frames(spark, folder)
+    return backtest.method_backtest(f.analysis, f.series)
+
+
+def holt_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    f = _frames(spark, folder)
+    return backtest.holt_backtest(f.analysis, f.series)
+
+
+def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.distinct_items_per_month(_tx(spark, folder))
+
+
+def approx_pareto_item_share(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.pareto_item_share(revenue.item_revenue(_tx(spark, folder)))
+
+
+def approx_abc_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_abc_analysis(revenue.item_revenue(_tx(spark, folder)), DEFAULT_CONFIG.abc_threshold)
+
+
+def export_json_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The default analysis table written as JSON lines, one object per item."""
+    out = work_dir(spark, "exports", "analysis_json")
+    return export.write_json_records(_frames(spark, folder).analysis_table(), out)

@@ -269,3 +269,10 @@ SELECT g.dataset_id, g.c AS abc_category,
        count(a.item_id) FILTER (WHERE a.xyz_category = 'Z') AS Z
 FROM grid g LEFT JOIN analysis a ON a.dataset_id = g.dataset_id AND a.abc_category = g.c
 GROUP BY g.dataset_id, g.c"""
+
+METHOD_BACKTEST_SQL = _with(_TX, _SHARES, _DEMAND, _ANALYSIS) + """, h AS (
+  SELECT item_id, abc_category, series[-1] AS actual, series[-2] AS naive_forecast,
+         (series[-4] + series[-3] + series[-2]) / 3.0 AS sma_forecast
+  FROM analysis WHERE months >= 4)
+SELECT item_id, abc_category, actual, naive_forecast, sma_forecast,
+       abs(naive_forecast - actual) AS naive_error, abs(sma_forecast - actual) AS sma_error FROM h"""
