@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import ScenarioConfig, service_level_z
 from shelfcast.history import export
 from shelfcast.operators import approx, backtest, cleaning, demand, forecast, reports, revenue, stock
-from shelfcast.plans import per_dataset, periods, scenario
+from shelfcast.plans import per_dataset, periods, scenario, upsert
 from shelfcast.session import work_dir
 from shelfcast.sources.tables import LEDGER_ANALYSIS_COLUMNS as LEDGER_COLUMNS
 from shelfcast.sources.tables import read_ledger
@@ -272,3 +272,16 @@ def export_json_records(spark: SparkSession, folder: str) -> DataFrame:
     """The default analysis table written as JSON lines, one object per item."""
     out = work_dir(spark, "exports", "analysis_json")
     return export.write_json_records(_frames(spark, folder).analysis_table(), out)
+
+
+def monthly_demand_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly demand stored from lines loaded before 2024, then merged with the rest."""
+    lines = read_ledger(spark, folder, LEDGER_COLUMNS + ("loaded_at",))
+    tx = cleaning.ledger_transactions(lines, "zeros", keep=("line_id", "loaded_at"))
+    cut = F.lit(dt.datetime(2024, 1, 1))
+    store = upsert.MonthlyDemandStore(spark, work_dir(spark, "monthly_store"))
+    store.build(tx.filter(F.col("loaded_at") < cut))
+    newer = tx.filter(F.col("loaded_at") >= cut)
+    store.merge(newer, "loaded-from-2024-01-01")
+    store.merge(newer, "loaded-from-2024-01-01")  # a rerun is a no-op
+    return store.read()

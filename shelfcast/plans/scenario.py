@@ -68,6 +68,12 @@ def analyse(tx: DataFrame, threshold: float = 80.0, partitions: int | None = Non
     if materialize:
         checkpoint_dir(tx.sparkSession)
         months = months.checkpoint(eager=True)
+    return analyse_months(months, threshold, partitions, keys)
+
+
+def analyse_months(months: DataFrame, threshold: float = 80.0, partitions: int | None = None,
+                   keys: tuple[str, ...] = ()) -> AnalysisFrames:
+    """ABC and XYZ classes from per-item, per-month sums (see :func:`item_months`)."""
     on = [*keys, "item_id"]
     items = (months.groupBy(*on).agg(F.sum("revenue_exact").alias("revenue_exact"))
              .select(*on, F.col("revenue_exact").cast("double").alias("revenue"), "revenue_exact"))
