@@ -42,16 +42,21 @@ def month_end(c: Column | str) -> Column:
     return F.last_day(F.to_date(_col(c)))
 
 
-def abc_label(share: Column | str, threshold: float = 80.0) -> Column:
+def abc_label(share: Column | str, threshold: float | Column = 80.0) -> Column:
     """A, B or C from a cumulative revenue share; a null share is C.
 
-    Limits are inclusive and computed in double in Python, so threshold 80
-    gives ``0.8`` and ``0.9500000000000001``.
+    Limits are inclusive and computed in double, so threshold 80 gives
+    ``0.8`` and ``0.9500000000000001``.  ``threshold`` may be a column (one
+    threshold per row, for example per saved run).
     """
-    a = threshold / 100
-    b = a + B_BAND
+    if isinstance(threshold, Column):
+        a = threshold.cast("double") / F.lit(100.0)
+        b = a + F.lit(B_BAND)
+    else:
+        a = F.lit(threshold / 100)
+        b = F.lit(threshold / 100 + B_BAND)
     s = _col(share)
-    return F.when(s <= F.lit(a), F.lit("A")).when(s <= F.lit(b), F.lit("B")).otherwise(F.lit("C"))
+    return F.when(s <= a, F.lit("A")).when(s <= b, F.lit("B")).otherwise(F.lit("C"))
 
 
 def demand_cv(std: Column | str, mean: Column | str) -> Column:

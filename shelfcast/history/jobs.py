@@ -18,7 +18,7 @@ from shelfcast.config import ScenarioConfig
 from shelfcast.history import queries
 from shelfcast.history.store import HistoryStore
 from shelfcast.operators import cleaning
-from shelfcast.plans import scenario
+from shelfcast.plans import rerun, scenario
 from shelfcast.session import work_dir
 from shelfcast.sources.tables import read_ledger, read_table
 
@@ -175,3 +175,12 @@ def save_run(spark: SparkSession, folder: str) -> DataFrame:
                           SAVE_USER, SAVE_PROJECT, SAVE_DATASET)
     report = store.run_results("forecast_report").filter(F.col("run_id") == run_id)
     return report.select("run_id", "item_id", "category", "forecast", "safety_stock", "total_need")
+
+
+def rerun_saved_configs(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-run every valid saved config on its dataset's lines; refreshed per-item results."""
+    ledger = read_ledger(spark, folder, ("dataset_id", "sku", "sold_at", "qty", "amount"))
+    out = work_dir(spark, "rerun")
+    written = rerun.refresh(_t(spark, folder, "scenario_runs"), ledger, out)
+    return written.select("run_id", "item_id", "revenue", "abc_category", "xyz_cv", "xyz_category",
+                          "final_category", "method_used", "forecast", "safety_stock", "total_need")
