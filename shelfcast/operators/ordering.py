@@ -35,20 +35,24 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 
 def with_positions(df: DataFrame, order: Sequence[Column], value: str | None = None,
                    partitions: int | None = None, position_col: str = "position",
-                   running_col: str = "running", keys: Sequence[str] = ()) -> DataFrame:
+                   running_col: str = "running", keys: Sequence[str] = (),
+                   materialize: bool = True) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` and, if ``value`` is given, the
     running exact sum of ``value`` up to and including each row.
 
     With ``keys`` positions and sums restart for each key value (for
     example per dataset).  ``order`` must be a total order within a key for
-    positions to be deterministic.
+    positions to be deterministic.  ``materialize=False`` skips the
+    checkpoint; it is only safe when the input is already materialized
+    (range bounds are sampled separately for each use of the input).
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = _partition_count(df, partitions)
     key_cols = [F.col(k) for k in keys]
     ranged = df.repartitionByRange(n, *key_cols, *order).withColumn(_PART, F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    if materialize:
+        ranged = ranged.checkpoint(eager=True)
 
     aggs = [F.count(F.lit(1)).alias("_rows")]
     if value is not None:
