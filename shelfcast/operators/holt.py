@@ -20,10 +20,13 @@ arrays of equal-length series at once.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 COARSE_STEP = 0.05
-REFINE_STEPS = (0.01, 0.002)
+# (step, half-width in steps) of the local refinements around the best point.
+REFINE_STEPS = ((0.01, 4), (0.002, 3))
 # Elements per temporary array (series x grid points x months).
 CHUNK_ELEMENTS = 4_000_000
 
@@ -79,6 +82,69 @@ def _terms(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
     return r, h1, h2
 
 
+@lru_cache(maxsize=256)
+def _coarse_terms(n: int):
+    """Data-free pieces of the coarse grid for series of length ``n`` (cached)."""
+    alpha = COARSE_GRID[None, :, 0]
+    beta = COARSE_GRID[None, :, 1]
+    _, h1, h2 = _terms(np.zeros((1, n)), alpha, beta)
+    a11 = (h1 * h1).sum(-1)
+    a12 = (h1 * h2).sum(-1)
+    a22 = (h2 * h2).sum(-1)
+    return h1, h2, a11, a12, a22
+
+
+def _zero_start_errors(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """Errors of runs started from a zero state, (S, G, n)."""
+    s, n = y.shape
+    g = alpha.shape[1]
+    r = np.empty((s, g, n))
+    lz = np.zeros((s, g))
+    bz = np.zeros((s, g))
+    one_a, one_b = 1.0 - alpha, 1.0 - beta
+    for t in range(n):
+        yt = y[:, t][:, None]
+        pz = lz + bz
+        r[:, :, t] = yt - pz
+        nl = alpha * yt + one_a * pz
+        bz = beta * (nl - lz) + one_b * bz
+        lz = nl
+    return r
+
+
+def _least_squares(r, h1, h2, a11, a12, a22):
+    """Best starting state and its error from the normal equations."""
+    c1 = (h1 * r).sum(-1)
+    c2 = (h2 * r).sum(-1)
+    det = a11 * a22 - a12 * a12
+    regular = np.abs(det) > 1e-10 * np.maximum(a11 * a22, 1e-300)
+    safe = np.where(regular, det, 1.0)
+    l0 = (a22 * c1 - a12 * c2) / safe
+    b0 = (a11 * c2 - a12 * c1) / safe
+    if not np.all(regular):
+        # rank one: M = trace * v v', pinv(M) c = (v . c / trace) v
+        trace = a11 + a22
+        use_first = a11 >= a22
+        v1 = np.where(use_first, a11, a12)
+        v2 = np.where(use_first, a12, a22)
+        norm = np.sqrt(v1 * v1 + v2 * v2)
+        norm = np.where(norm > 0, norm, 1.0)
+        v1, v2 = v1 / norm, v2 / norm
+        proj = (v1 * c1 + v2 * c2) / np.where(trace > 0, trace, 1.0)
+        proj = np.where(trace > 0, proj, 0.0)
+        l0 = np.where(regular, l0, proj * v1)
+        b0 = np.where(regular, b0, proj * v2)
+    resid = r - h1 * l0[..., None] - h2 * b0[..., None]
+    sse = (resid * resid).sum(-1)
+    return l0, b0, sse
+
+
+def _solve_coarse(y: np.ndarray):
+    h1, h2, a11, a12, a22 = _coarse_terms(y.shape[1])
+    r = _zero_start_errors(y, COARSE_GRID[None, :, 0], COARSE_GRID[None, :, 1])
+    return _least_squares(r, h1, h2, a11, a12, a22)
+
+
 def _solve(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
     """Best starting state and error for each series and parameter pair.
 
@@ -168,12 +234,12 @@ def fit_equal_length(y: np.ndarray) -> np.ndarray:
         k = yc.shape[0]
         alpha = COARSE_GRID[None, :, 0]
         beta = COARSE_GRID[None, :, 1]
-        l0, b0, sse = _solve(yc, alpha, beta)
+        l0, b0, sse = _solve_coarse(yc)
         idx = _pick(sse, sc)
         take = np.arange(k)
         best = (alpha[0, idx], beta[0, idx], l0[take, idx], b0[take, idx], sse[take, idx])
-        for step in REFINE_STEPS:
-            ga, gb = _local_grid(best[0], best[1], step)
+        for step, span in REFINE_STEPS:
+            ga, gb = _local_grid(best[0], best[1], step, span)
             l0, b0, sse = _solve(yc, ga, gb)
             idx = _pick(sse, sc)
             cand = (ga[take, idx], gb[take, idx], l0[take, idx], b0[take, idx], sse[take, idx])
