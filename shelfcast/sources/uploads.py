@@ -26,7 +26,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -107,10 +107,10 @@ def validate_files(uploads: DataFrame) -> DataFrame:
                     ext.alias("ext"), F.col("_book.data_rows").alias("book_rows")))
 
 
-def accepted(uploads: DataFrame, extensions=ACCEPTED_EXTENSIONS) -> DataFrame:
-    """Uploads that pass :func:`validate_files` with one of ``extensions``."""
-    verdicts = validate_files(uploads).filter(F.col("ok") & F.col("ext").isin(*extensions))
-    return uploads.join(verdicts.select("file_id", "ext", "book_rows"), "file_id", "left_semi")
+def accepted_csv(uploads: DataFrame) -> DataFrame:
+    """CSV uploads that pass validation: non-empty and valid UTF-8 (JVM checks only)."""
+    return uploads.filter((extension("file_name") == "csv") & (F.octet_length("content") > 0)
+                          & F.is_valid_utf8(F.col("content").cast("string")))
 
 
 def _outside_quotes(text: Column) -> Column:
@@ -146,8 +146,8 @@ def null_token(value: Column) -> Column:
 
 def csv_files(uploads: DataFrame) -> DataFrame:
     """Accepted CSV uploads with ``text``, ``header_line``, ``delimiter`` and ``header``."""
-    files = accepted(uploads, ("csv",)).select("file_id", "user_id", "file_name",
-                                               F.col("content").cast("string").alias("text"))
+    files = accepted_csv(uploads).select("file_id", "user_id", "file_name",
+                                         F.col("content").cast("string").alias("text"))
     header_line = F.regexp_replace(F.substring_index(F.col("text"), "\n", 1), "\r$", "")
     bare = _outside_quotes(F.col("header_line"))
     counts = [_count(bare, d) for d in DELIMITERS]
@@ -208,10 +208,12 @@ def excel_cells(uploads: DataFrame) -> DataFrame:
     """``file_id, line_no, col_no, text_value, number_value`` of accepted workbooks.
 
     ``line_no`` is the sheet row minus one, so the header row is line 0.
-    Decoding is per file on the executors.
+    Decoding is per file on the executors; a file that does not open as a
+    workbook gives no cells, exactly as validation rejects it.
     """
     ship_package(uploads.sparkSession)
-    books = accepted(uploads, WORKBOOK_EXTENSIONS).select("file_id", "file_name", "content")
+    books = uploads.filter(extension("file_name").isin(*WORKBOOK_EXTENSIONS)).select(
+        "file_id", "file_name", "content")
     return books.mapInPandas(_cells, CELL_SCHEMA)
 
 
@@ -274,7 +276,11 @@ def map_columns(uploads: DataFrame) -> DataFrame:
 
     Files lacking a role give no rows; other columns are dropped.
     """
-    lines = upload_lines(uploads)
+    return map_lines(upload_lines(uploads))
+
+
+def map_lines(lines: DataFrame) -> DataFrame:
+    """:func:`map_columns` over already decoded lines."""
     pos = {r: F.array_position(F.col("header"), F.col(f"_{r}")) for r in ROLE_HEADERS}
     with_roles = lines.select(
         "file_id", "line_no", "header", "values",
@@ -318,8 +324,14 @@ def _typed(mapped: DataFrame) -> DataFrame:
 
 
 def _files_without(typed: DataFrame, flag: str) -> DataFrame:
-    bad = typed.groupBy("file_id").agg(F.max(F.col(flag).cast("int")).alias("_bad")).filter(F.col("_bad") == 1)
-    return typed.join(bad, "file_id", "left_anti")
+    """Lines of files in which no line has ``flag`` set.
+
+    The flag is folded per file with a window, so the decoded lines are
+    produced once; a file's lines already come from one upload row.
+    """
+    per_file = Window.partitionBy("file_id")
+    return (typed.withColumn("_file_bad", F.max(F.col(flag).cast("int")).over(per_file))
+            .filter(F.col("_file_bad") == 0).drop("_file_bad"))
 
 
 def parse_dates(uploads: DataFrame) -> DataFrame:
@@ -347,7 +359,7 @@ def quarantine(uploads: DataFrame) -> DataFrame:
     missing = roles.select("file_id", (F.col("_id").isNull() | F.col("_date").isNull()
                                        | F.col("_volume").isNull() | F.col("_revenue").isNull())
                            .alias("missing_role"))
-    typed = _typed(map_columns(uploads))
+    typed = _typed(map_lines(lines))
     bad = typed.filter(F.col("bad_date") | F.col("bad_number")).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("bad_lines"), F.min("line_no").alias("first_bad_line"))
     out = missing.join(bad, "file_id", "left").select(
