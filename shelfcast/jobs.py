@@ -230,8 +230,6 @@ def scenario_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
     tx = cleaning.ledger_transactions(read_ledger(spark, folder, ("dataset_id",) + LEDGER_COLUMNS),
                                       "zeros", keep=("dataset_id", "line_id"))
     out = work_dir(spark, "per_dataset")
-    per_dataset.run_per_dataset(tx, out, DEFAULT_CONFIG.abc_threshold)
-    # Run again as a restart would: finished datasets are skipped.
     written = per_dataset.run_per_dataset(tx, out, DEFAULT_CONFIG.abc_threshold)
     return written.select("dataset_id", "item_id", "abc_category", "revenue", "xyz_category", "xyz_cv",
                           "final_category")

@@ -98,7 +98,10 @@ def abc_threshold_sweep(shares: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataF
         F.count_if(F.coalesce(is_b, F.lit(False))).alias("b_items"),
         F.count(F.lit(1)).alias("_n"),
     )
-    return counted.select(
+    # Every threshold gets a row, also when there are no items.
+    grid = shares.sparkSession.createDataFrame([(int(x),) for x in thresholds], "threshold int")
+    full = grid.join(counted, "threshold", "left").na.fill(0, ["a_items", "b_items", "_n"])
+    return full.select(
         F.col("threshold").cast("int"), "a_items", "b_items",
         (F.col("_n") - F.col("a_items") - F.col("b_items")).alias("c_items"),
     )

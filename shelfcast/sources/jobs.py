@@ -51,7 +51,6 @@ def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "landing")
     uploads = _uploads(spark, folder)
     landing.ingest(uploads, root)
-    landing.ingest(uploads, root)  # a restart lands nothing twice
     return landing.read_manifest(spark, root).select(
         "file_id", "user_id", "file_name", "dataset_id", "file_path", "data_rows", "columns_found")
 

@@ -186,3 +186,24 @@ def test_strict_casts_reject_bad_values(spark):
     with pytest.raises((PySparkException, Exception)):
         cleaning.map_columns(bad, config.mapping).collect()
     assert dt.datetime  # keeps the import used
+
+
+def test_sweep_has_every_threshold_without_items(spark):
+    empty = spark.createDataFrame([], "item_id string, revenue double")
+    shares = revenue.cumulative_share(revenue.item_revenue(empty), partitions=2)
+    rows = revenue.abc_threshold_sweep(shares).collect()
+    assert sorted(r["threshold"] for r in rows) == list(range(0, 101, 5))
+    assert all(r["a_items"] == r["b_items"] == r["c_items"] == 0 for r in rows)
+
+
+def test_per_dataset_restart_skips_finished(spark, scratch):
+    from shelfcast.plans import per_dataset
+
+    rows = [(d, f"i{k}", dt.datetime(2024, 1 + k % 3, 5), float(k), float(k * 10)) for d in (1, 2) for k in range(6)]
+    tx = spark.createDataFrame(rows, "dataset_id long, item_id string, ts timestamp_ntz, volume double, revenue double")
+    first = per_dataset.run_per_dataset(tx.filter("dataset_id = 1"), scratch)
+    assert first.select("dataset_id").distinct().count() == 1
+    both = per_dataset.run_per_dataset(tx, scratch)
+    assert both.count() == 12
+    again = per_dataset.run_per_dataset(tx, scratch)
+    assert again.count() == 12
