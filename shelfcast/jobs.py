@@ -39,7 +39,7 @@ def _frames(spark: SparkSession, folder: str) -> scenario.AnalysisFrames:
 
 
 def _series(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.item_series(demand.monthly_demand(_tx(spark, folder)))
+    return demand.item_series(demand.monthly_demand(_tx(spark, folder), keep_exact=True))
 
 
 # --- cleaning -----------------------------------------------------------
@@ -103,7 +103,7 @@ def fill_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_series(spark: SparkSession, folder: str) -> DataFrame:
-    return _series(spark, folder)
+    return _series(spark, folder).select("item_id", "first_month", "last_month", "months", "series")
 
 
 def demand_stats(spark: SparkSession, folder: str) -> DataFrame:

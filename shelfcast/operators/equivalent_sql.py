@@ -5,7 +5,10 @@ landed table's columns.  They are written for clarity, not speed -- a
 single-node engine runs them over small tables to check the Spark jobs,
 which compute the same results with partitioned plans.  Defaults: ``zeros``
 cleaning, threshold 80 (limits 0.8 and 0.9500000000000001), z 1.65, lead
-time 1.  Rounding is half to even at two places.
+time 1.  Rounding is half to even at two places.  Means and deviations
+come from exact integer sums of the series in millionths, with one
+division and a square root in floating point, exactly as the Spark jobs
+compute them.
 """
 
 # Cleaned lines in zeros mode.
@@ -34,7 +37,8 @@ abc AS (
 
 # Monthly demand, the gap-filled calendar of each item and its statistics.
 _DEMAND = """monthly AS (
-  SELECT item_id, last_day(ts) AS month, CAST(sum(CAST(volume AS DECIMAL(28,6))) AS DOUBLE) AS volume
+  SELECT item_id, last_day(ts) AS month, sum(CAST(volume AS DECIMAL(28,6))) AS vol_dec,
+         CAST(sum(CAST(volume AS DECIMAL(28,6))) AS DOUBLE) AS volume
   FROM {src} WHERE ts IS NOT NULL GROUP BY item_id, last_day(ts)),
 spans AS (SELECT item_id, min(month) AS first_month, max(month) AS last_month FROM monthly GROUP BY item_id),
 calendar AS (
@@ -43,10 +47,15 @@ calendar AS (
                                                CAST(date_trunc('month', last_month) AS TIMESTAMP),
                                                INTERVAL 1 MONTH)) AS m FROM spans)),
 filled AS (
-  SELECT c.item_id, c.month, coalesce(m.volume, 0.0) AS volume
+  SELECT c.item_id, c.month, coalesce(m.volume, 0.0) AS volume,
+         CAST(coalesce(m.vol_dec, 0) * 1000000 AS HUGEINT) AS xm
   FROM calendar c LEFT JOIN monthly m ON m.item_id = c.item_id AND m.month = c.month),
 stats AS (
-  SELECT item_id, CAST(count(*) AS INTEGER) AS months, avg(volume) AS mean, stddev_samp(volume) AS std,
+  SELECT item_id, CAST(count(*) AS INTEGER) AS months,
+         CAST(sum(xm) AS DOUBLE) / CAST(count(*) AS DOUBLE) / CAST(1e6 AS DOUBLE) AS mean,
+         CASE WHEN count(*) > 1 THEN sqrt(greatest(
+           CAST(CAST(count(*) AS HUGEINT) * sum(xm * xm) - sum(xm) * sum(xm) AS DOUBLE)
+           / (CAST(count(*) AS DOUBLE) * CAST(count(*) - 1 AS DOUBLE)) / CAST(1e12 AS DOUBLE), 0.0)) END AS std,
          list(volume ORDER BY month) AS series
   FROM filled GROUP BY item_id),
 xyz AS (
@@ -237,7 +246,7 @@ abc AS (
                  WHEN cum_share <= CAST(0.9500000000000001 AS DOUBLE) THEN 'B' ELSE 'C' END AS abc_category
   FROM shares),
 monthly AS (
-  SELECT dataset_id, item_id, last_day(ts) AS month, CAST(sum(CAST(volume AS DECIMAL(28,6))) AS DOUBLE) AS volume
+  SELECT dataset_id, item_id, last_day(ts) AS month, sum(CAST(volume AS DECIMAL(28,6))) AS vol_dec
   FROM dtx WHERE ts IS NOT NULL GROUP BY 1, 2, 3),
 spans AS (SELECT dataset_id, item_id, min(month) AS f, max(month) AS l FROM monthly GROUP BY 1, 2),
 calendar AS (
@@ -245,9 +254,15 @@ calendar AS (
   FROM (SELECT dataset_id, item_id, unnest(generate_series(CAST(date_trunc('month', f) AS TIMESTAMP),
         CAST(date_trunc('month', l) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m FROM spans)),
 filled AS (
-  SELECT c.dataset_id, c.item_id, c.month, coalesce(m.volume, 0.0) AS volume FROM calendar c
+  SELECT c.dataset_id, c.item_id, c.month, CAST(coalesce(m.vol_dec, 0) * 1000000 AS HUGEINT) AS xm FROM calendar c
   LEFT JOIN monthly m ON m.dataset_id = c.dataset_id AND m.item_id = c.item_id AND m.month = c.month),
-stats AS (SELECT dataset_id, item_id, avg(volume) AS mean, stddev_samp(volume) AS std FROM filled GROUP BY 1, 2),
+stats AS (
+  SELECT dataset_id, item_id,
+         CAST(sum(xm) AS DOUBLE) / CAST(count(*) AS DOUBLE) / CAST(1e6 AS DOUBLE) AS mean,
+         CASE WHEN count(*) > 1 THEN sqrt(greatest(
+           CAST(CAST(count(*) AS HUGEINT) * sum(xm * xm) - sum(xm) * sum(xm) AS DOUBLE)
+           / (CAST(count(*) AS DOUBLE) * CAST(count(*) - 1 AS DOUBLE)) / CAST(1e12 AS DOUBLE), 0.0)) END AS std
+  FROM filled GROUP BY 1, 2),
 xyz AS (
   SELECT dataset_id, item_id, CASE WHEN std IS NULL OR mean = 0 THEN 1.0 ELSE std / mean END AS xyz_cv FROM stats),
 analysis AS (

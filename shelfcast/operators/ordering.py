@@ -36,10 +36,13 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 def with_positions(df: DataFrame, order: Sequence[Column], value: str | None = None,
                    partitions: int | None = None, position_col: str = "position",
                    running_col: str = "running", keys: Sequence[str] = (),
-                   materialize: bool = True) -> DataFrame:
+                   materialize: bool = True, total_col: str | None = None) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` and, if ``value`` is given, the
     running exact sum of ``value`` up to and including each row.
 
+    ``total_col`` names an extra column with the sum of ``value`` over all
+    rows (of the key), taken from the per-partition sums.
+
     With ``keys`` positions and sums restart for each key value (for
     example per dataset).  ``order`` must be a total order within a key for
     positions to be deterministic.  ``materialize=False`` skips the
@@ -65,6 +68,10 @@ def with_positions(df: DataFrame, order: Sequence[Column], value: str | None = N
     if value is not None:
         offset_cols.append(F.coalesce(F.sum("_total").over(before), F.lit(0).cast(EXACT))
                            .alias("_total0"))
+        if total_col is not None:
+            whole = (Window.partitionBy(*keys) if keys else Window).rowsBetween(
+                Window.unboundedPreceding, Window.unboundedFollowing)
+            offset_cols.append(F.sum("_total").over(whole).alias(total_col))
     offsets = sizes.select(*offset_cols)
     if not keys:
         # One row per range partition: a size bound known before the job runs.

@@ -50,15 +50,8 @@ def cumulative_share(items: DataFrame, partitions: int | None = None,
     leave [0, 1] when returns make revenue negative.
     """
     order = [F.col("revenue_exact").desc(), F.col("item_id").asc()]
-    ranked = with_positions(items, order, value="revenue_exact", partitions=partitions,
-                            running_col="cum_exact", keys=keys)
-    if keys:
-        total = items.groupBy(*keys).agg(F.sum("revenue_exact").alias("_total"))
-        out = ranked.join(total, list(keys), "inner")
-    else:
-        # A one-row total, joined by broadcast.
-        total = items.agg(F.sum("revenue_exact").alias("_total"))
-        out = ranked.crossJoin(F.broadcast(total))
+    out = with_positions(items, order, value="revenue_exact", partitions=partitions,
+                         running_col="cum_exact", keys=keys, total_col="_total")
     share = F.when(F.col("_total") == 0, F.lit(None).cast("double")).otherwise(
         F.col("cum_exact").cast("double") / F.col("_total").cast("double"))
     return out.select(

@@ -81,11 +81,9 @@ def analyse_months(months: DataFrame, threshold: float = 80.0, partitions: int |
     abc = revenue.abc_classes(shares, threshold).select(
         *on, "revenue", "revenue_exact", "cum_share", "abc_category")
     monthly = months.filter(F.col("month").isNotNull()).select(
-        *on, "month", F.col("volume_exact").cast("double").alias("volume"))
+        *on, "month", "volume_exact", F.col("volume_exact").cast("double").alias("volume"))
     series = demand.item_series(monthly, keys)
-    stats = demand.demand_stats(series, keys)
-    profile = (series.join(stats.select(*on, "mean", "std"), on)
-               .join(demand.xyz_analysis(stats, keys), on))
+    profile = demand.demand_profile(series)
     analysis = abc.join(profile, on, "inner").withColumn(
         "final_category", final_category("abc_category", "xyz_category"))
     return AnalysisFrames(abc=abc, series=series, profile=profile, analysis=analysis, keys=keys)
