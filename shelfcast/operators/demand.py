@@ -86,6 +86,18 @@ def _moments(months: Column, sum_micro: Column, sumsq_micro: Column) -> tuple[Co
     return mean, std
 
 
+def _with_micro_sums(series: DataFrame) -> DataFrame:
+    """Add the exact moment sums from the array when the gathering did not."""
+    if "sum_micro" in series.columns:
+        return series
+    zero = F.lit(0).cast(MICRO)
+    micro = F.transform("series", lambda x: F.round(x * F.lit(1e6)).cast(MICRO))
+    return (series.withColumn("_micro", micro)
+            .withColumn("sum_micro", F.aggregate("_micro", zero, lambda a, x: (a + x).cast(MICRO)))
+            .withColumn("sumsq_micro", F.aggregate("_micro", zero, lambda a, x: (a + x * x).cast(MICRO)))
+            .drop("_micro"))
+
+
 def demand_stats(series: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """``item_id, months, mean, std``: mean and sample deviation of the series.
 
@@ -93,7 +105,7 @@ def demand_stats(series: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     a one-month series.
     """
     mean, std = _moments(F.col("months"), F.col("sum_micro"), F.col("sumsq_micro"))
-    return series.select(*keys, "item_id", "months", mean.alias("mean"), std.alias("std"))
+    return _with_micro_sums(series).select(*keys, "item_id", "months", mean.alias("mean"), std.alias("std"))
 
 
 def demand_profile(series: DataFrame) -> DataFrame:
@@ -103,7 +115,7 @@ def demand_profile(series: DataFrame) -> DataFrame:
     planned once.
     """
     mean, std = _moments(F.col("months"), F.col("sum_micro"), F.col("sumsq_micro"))
-    with_stats = series.withColumn("mean", mean).withColumn("std", std)
+    with_stats = _with_micro_sums(series).withColumn("mean", mean).withColumn("std", std)
     with_cv = with_stats.withColumn("xyz_cv", demand_cv("std", "mean"))
     return with_cv.withColumn("xyz_category", xyz_label("xyz_cv"))
 
