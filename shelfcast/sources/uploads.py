@@ -218,10 +218,15 @@ def excel_cells(uploads: DataFrame) -> DataFrame:
 
 
 def number_text(number: Column) -> Column:
-    """Shortest decimal text of a number; integral values without a fraction."""
-    whole = F.when((number == F.floor(number)) & (F.abs(number) < F.lit(1e15)),
-                   number.cast("long").cast("string"))
-    return F.coalesce(whole, number.cast("string"))
+    """Shortest decimal text of a number; integral values without a fraction.
+
+    Fractions go through a decimal so that large values are not written in
+    scientific notation.
+    """
+    whole = F.when((number == F.floor(number)) & (F.abs(number) < F.lit(1e20)),
+                   number.cast("decimal(38,0)").cast("string"))
+    fraction = F.regexp_replace(number.cast("decimal(38,12)").cast("string"), "0+$", "")
+    return F.coalesce(whole, F.when(F.abs(number) < F.lit(1e20), fraction), number.cast("string"))
 
 
 def excel_scan(uploads: DataFrame) -> DataFrame:
