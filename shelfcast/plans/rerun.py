@@ -1,19 +1,23 @@
 """Re-running every saved config against its dataset's landed lines.
 
-All runs are computed in one job.  Each run's settings become columns
-(threshold, methods per class, z-score, lead time, cleaning mode) joined
-by ``run_id``, so no per-run loop runs on the driver:
+All runs are computed in one job, without a loop over runs on the driver.
+Everything that depends on the data only -- running revenue shares,
+gap-filled series, mean, deviation and XYZ class -- depends on a run's
+dataset and cleaning mode (its *variant*), not on its threshold, methods or
+stock settings.  So:
 
 1. the ledger is summed once per dataset, item code and month, keeping
    lines without an item apart;
-2. those sums are joined to the runs that use each dataset and regrouped
-   per run -- under ``zeros`` cleaning lines without an item join item
-   ``'0'``, otherwise they are dropped;
-3. the keyed analysis (shares, classes, series) runs with ``run_id`` as
-   the key, then classes, methods and stock use each run's own settings.
-
-Configs that fail validation (a missing mapping role or lead time) are not
-run.  Results are written per run under the output folder.
+2. the analysis runs once per variant (``dataset_id``, ``zero_fill``):
+   under ``zeros`` cleaning lines without an item join item ``'0'``,
+   otherwise they are dropped;
+3. only then are the variant's items joined to the runs that use it, where
+   each run's threshold, method map, z-score and lead time apply; a fitted
+   Holt forecast is computed once per variant series that some run needs.
+
+A dataset used by many runs is therefore analysed once, and the only
+per-run rows are the result rows themselves.  Configs that fail validation
+(a missing mapping role or lead time) are not run.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from shelfcast.operators import forecast
 from shelfcast.plans.scenario import analyse_months
 from shelfcast.session import ship_package
 
-KEYS = ("run_id",)
+VARIANT = ("dataset_id", "zero_fill")
 
 
 def run_settings(runs: DataFrame) -> DataFrame:
@@ -63,38 +67,53 @@ def rerun(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per run and item: classes, forecast, safety stock and total need."""
     ship_package(runs.sparkSession)
     settings = run_settings(runs)
-    sums = dataset_item_months(ledger)
-    per_run = sums.join(settings.select("run_id", "dataset_id", "zero_fill"), "dataset_id", "inner")
-    per_run = per_run.filter(F.col("item_id").isNotNull() | F.col("zero_fill")).withColumn(
+    variants = settings.select("dataset_id", "zero_fill").distinct()
+    sums = dataset_item_months(ledger).join(variants, "dataset_id", "inner")
+    sums = sums.filter(F.col("item_id").isNotNull() | F.col("zero_fill")).withColumn(
         "item_id", F.coalesce("item_id", F.lit("0")))
-    months = (per_run.groupBy("run_id", "item_id", "month")
+    months = (sums.groupBy(*VARIANT, "item_id", "month")
               .agg(F.sum("revenue_exact").alias("revenue_exact"), F.sum("volume_exact").alias("volume_exact")))
-    frames = analyse_months(months, keys=KEYS)
-    on = ["run_id", "item_id"]
-    abc = (frames.abc.join(settings, "run_id", "inner")
-           .withColumn("abc_category", abc_label("cum_share", F.col("threshold"))))
-    analysis = abc.join(frames.profile, on, "inner").withColumn(
-        "final_category", final_category("abc_category", "xyz_category"))
+    frames = analyse_months(months, keys=VARIANT)
+    on = [*VARIANT, "item_id"]
+    shared = frames.abc.select(*on, "revenue", "cum_share").join(
+        frames.profile.select(*on, "months", "series", "std", "xyz_cv", "xyz_category"), on, "inner")
+    per_run = shared.join(settings, list(VARIANT), "inner").withColumn(
+        "abc_category", abc_label("cum_share", F.col("threshold")))
     chosen = (F.when(F.col("abc_category") == "A", F.col("method_a"))
               .when(F.col("abc_category") == "B", F.col("method_b"))
               .otherwise(F.col("method_c")))
-    method = forecast.effective_method(chosen, F.col("months"))
-    used, value = forecast.dispatch(method, F.col("series"))
+    per_run = per_run.withColumn("_m", forecast.effective_method(chosen, F.col("months")))
+    # One Holt fit per variant series that at least one run forecasts with Holt.
+    wanted = per_run.filter(F.col("_m") == "holt").select(*on).distinct()
+    fits = (wanted.join(frames.profile.select(*on, "series"), on, "inner")
+            .select(*on, forecast.holt_fit(F.col("series"))["forecast"].alias("_holt")))
+    per_run = per_run.join(fits, on, "left")
+    holt_ok = F.col("_holt").isNotNull() & ~F.isnan("_holt")
+    used = (F.when((F.col("_m") == "holt") & holt_ok, F.lit("holt"))
+            .when(F.col("_m") == "sma", F.lit("sma")).otherwise(F.lit("naive")))
+    value = (F.when(used == "holt", F.col("_holt"))
+             .when(used == "sma", forecast.sma_forecast("series"))
+             .otherwise(forecast.naive_forecast("series")))
     std = F.col("std")
     safety = F.when(std.isNull() | (std == 0), F.lit(0.0)).otherwise(
         round2(F.col("z_score") * std * F.sqrt(F.col("lead_time"))))
-    out = analysis.withColumn("_m", method).withColumn("_f", value).withColumn("safety_stock", safety)
+    out = per_run.withColumn("method_used", used).withColumn("_f", value).withColumn("safety_stock", safety)
     return out.select(
-        "run_id", "item_id", "revenue", "abc_category", "xyz_cv", "xyz_category", "final_category",
-        used.alias("method_used"), round2("_f").alias("forecast"), "safety_stock",
+        "run_id", "item_id", "revenue", "abc_category", "xyz_cv", "xyz_category",
+        final_category("abc_category", "xyz_category").alias("final_category"),
+        "method_used", round2("_f").alias("forecast"), "safety_stock",
         round2(F.col("_f") + F.col("safety_stock")).alias("total_need"))
 
 
 def refresh(runs: DataFrame, ledger: DataFrame, out: str) -> DataFrame:
-    """Write the refreshed per-item results of every valid run, partitioned by run."""
-    rerun(runs, ledger).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_id").parquet(out)
+    """Write the refreshed per-item results of every valid run as one new table.
+
+    Rows are range-clustered and sorted by ``run_id``, so reading one run
+    skips other files by their Parquet statistics; a folder per run would
+    mean one small file per run and task.
+    """
+    results = rerun(runs, ledger)
+    n = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (results.repartitionByRange(n, "run_id").sortWithinPartitions("run_id", "item_id")
+     .write.mode("error").parquet(out))
     return runs.sparkSession.read.parquet(out)
-
-
-
