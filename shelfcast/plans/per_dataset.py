@@ -36,7 +36,8 @@ def run_per_dataset(tx: DataFrame, out: str, threshold: float = 80.0) -> DataFra
     spark = tx.sparkSession
     done = _finished(spark, out)
     todo = tx if done is None else tx.join(done, "dataset_id", "left_anti")
-    result = analysis_per_dataset(todo, threshold)
+    # One shuffle of the (small) result so that each dataset is one file.
+    result = analysis_per_dataset(todo, threshold).repartition("dataset_id")
     (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset_id").parquet(out))
     return spark.read.parquet(out)
