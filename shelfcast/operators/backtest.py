@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.forecast import holt_fit, naive_forecast, sma_forecast
+from shelfcast.operators.forecast import holt_fit, naive_forecast, sma_forecast, spread
 from shelfcast.session import ship_package
 
 MIN_MONTHS = 4
@@ -37,7 +37,7 @@ def method_backtest(analysis: DataFrame, series: DataFrame) -> DataFrame:
 def holt_backtest(analysis: DataFrame, series: DataFrame) -> DataFrame:
     """Fitted Holt (floored at 0) against naive on the held-out month."""
     ship_package(analysis.sparkSession)
-    held = _held_out(analysis, series)
+    held = spread(_held_out(analysis, series))
     holt = holt_fit(F.col("history"))["forecast"]
     naive = naive_forecast(F.col("history"))
     return (held.withColumn("holt_forecast", holt)

@@ -99,11 +99,22 @@ def holt_fit(series: pd.Series) -> pd.DataFrame:
     return frame.astype("float64")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all shuffle partitions before CPU-heavy Python work.
+
+    Small item tables are otherwise coalesced into one task by adaptive
+    execution, which would run every fit on one core.  A fixed-number
+    repartition is kept as is.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n)
+
+
 def forecast_holt_fitted(series: DataFrame) -> DataFrame:
     """``item_id, alpha, beta, level0, trend0, sse, forecast`` for items with
     three or more months."""
     ship_package(series.sparkSession)
-    return (series.filter(F.col("months") >= MIN_HISTORY)
+    return (spread(series.filter(F.col("months") >= MIN_HISTORY))
             .select("item_id", holt_fit(F.col("series")).alias("_f"))
             .select("item_id", "_f.alpha", "_f.beta", "_f.level0", "_f.trend0", "_f.sse",
                     "_f.forecast"))
@@ -159,7 +170,7 @@ def forecast_dispatch(analysis: DataFrame, series: DataFrame,
     joined = analysis.select("item_id", "abc_category").join(
         series.select("item_id", "months", "series"), "item_id", "inner")
     method = effective_method(method_of("abc_category", methods), F.col("months"))
-    with_method = joined.withColumn("_m", method)
+    with_method = spread(joined.withColumn("_m", method))
     used, value = dispatch(F.col("_m"), F.col("series"))
     return with_method.select("item_id", "abc_category", used.alias("method_used"),
                               value.alias("forecast"))

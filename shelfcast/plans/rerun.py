@@ -85,7 +85,7 @@ def rerun(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     per_run = per_run.withColumn("_m", forecast.effective_method(chosen, F.col("months")))
     # One Holt fit per variant series that at least one run forecasts with Holt.
     wanted = per_run.filter(F.col("_m") == "holt").select(*on).distinct()
-    fits = (wanted.join(frames.profile.select(*on, "series"), on, "inner")
+    fits = (forecast.spread(wanted.join(frames.profile.select(*on, "series"), on, "inner"))
             .select(*on, forecast.holt_fit(F.col("series"))["forecast"].alias("_holt")))
     per_run = per_run.join(fits, on, "left")
     holt_ok = F.col("_holt").isNotNull() & ~F.isnan("_holt")

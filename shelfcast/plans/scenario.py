@@ -103,7 +103,7 @@ def with_forecast(analysis: DataFrame, config: ScenarioConfig) -> DataFrame:
     from shelfcast.functions.columns import round2
 
     ship_package(analysis.sparkSession)
-    out = analysis.withColumns(forecast_columns(config))
+    out = forecast.spread(analysis).withColumns(forecast_columns(config))
     return (out.withColumn("forecast", round2("_forecast_raw"))
             .withColumn("total_need", stock.total_need_value("_forecast_raw", "safety_stock"))
             .drop("_forecast_raw"))
