@@ -30,7 +30,6 @@ BUCKET = "bucket"
 DELETED = "deleted_at"
 KEYS = {"runs": "run_id", "projects": "project_id", "datasets": "dataset_id",
         "saved_results": "results_id"}
-RESULT_TABLES = ("items", "analysis_table", "forecast_report", "summary")
 
 
 def new_run_id() -> int:

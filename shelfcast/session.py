@@ -77,17 +77,6 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return path
 
 
-def local_path(path: str) -> str | None:
-    """The plain file-system path of a ``file:`` or schemeless path, else None."""
-    if path.startswith("file://"):
-        return path[7:]
-    if path.startswith("file:"):
-        return path[5:]
-    if "://" in path:
-        return None
-    return path
-
-
 _SHIPPED: set[int] = set()
 
 

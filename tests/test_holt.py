@@ -1,4 +1,4 @@
-"""Holt forecasts against straightforward reference computations."""
+"""Holt forecasts against plain loops and a brute-force parameter search."""
 
 from __future__ import annotations
 
