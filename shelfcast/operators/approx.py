@@ -10,7 +10,8 @@
 * :func:`approx_cumulative_share` -- running shares whose error is bounded
   by a given share: items are bucketed by revenue value; buckets lighter
   than the error bound take the bucket's midpoint, and only items of heavy
-  buckets are ordered exactly, by a window inside each bucket.
+  buckets are ordered exactly, by a range-partitioned running sum per
+  bucket.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import EXACT, abc_label, month_end
+from shelfcast.operators.ordering import with_positions
 
 PARETO_BUCKETS = 2000
 
@@ -109,10 +111,12 @@ def approx_cumulative_share(items: DataFrame, max_error: float = 0.002,
     light_rows = joined.filter(~heavy).withColumn(
         "_cum", F.col("_above").cast("double") + F.col("revenue_exact").cast("double")
         + (F.col("_mass") - F.col("revenue_exact")).cast("double") / 2)
-    inside = Window.partitionBy("_b").orderBy(F.col("revenue_exact").desc(), F.col("item_id").asc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    heavy_rows = joined.filter(heavy).withColumn(
-        "_cum", F.col("_above").cast("double") + F.sum("revenue_exact").over(inside).cast("double"))
+    # Heavy buckets are ordered exactly with the range-partitioned running
+    # sum keyed by bucket, which also splits a large group of equal revenues.
+    heavy_rows = with_positions(joined.filter(heavy), [F.col("revenue_exact").desc(), F.col("item_id").asc()],
+                                value="revenue_exact", keys=("_b",), running_col="_run")
+    heavy_rows = heavy_rows.withColumn(
+        "_cum", F.col("_above").cast("double") + F.col("_run").cast("double")).drop("_run", "position")
     rows = light_rows.unionByName(heavy_rows)
     share = F.when(F.col("_t") == 0, F.lit(None).cast("double")).otherwise(
         F.col("_cum") / F.col("_t").cast("double"))

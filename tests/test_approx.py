@@ -46,3 +46,13 @@ def test_distinct_items_within_five_percent(spark, data_root):
     for r in approx.distinct_items_per_month(tx).collect():
         assert abs(r["items"] - exact[r["month"]]) <= 0.05 * exact[r["month"]]
     assert read_ledger(spark, folder).count() > 0
+
+
+def test_large_tie_of_equal_revenues(spark):
+    # made-up items: a third share one revenue value
+    rows = [(f"t{k:03d}", 10.0) for k in range(300)] + [(f"u{k:03d}", float(k % 37) + 0.5) for k in range(600)]
+    items = revenue.item_revenue(spark.createDataFrame(rows, "item_id string, revenue double"))
+    exact = {r["item_id"]: r["cum_share"] for r in revenue.cumulative_share(items, partitions=4).collect()}
+    got = approx.approx_cumulative_share(items).collect()
+    assert len(got) == len(exact)
+    assert max(abs(r["cum_share"] - exact[r["item_id"]]) for r in got) <= 0.002 + 1e-12
