@@ -32,7 +32,9 @@ def map_columns(df: DataFrame, mapping: Mapping[str, str], keep: Sequence[str] =
     """Select the four roles under canonical names; a missing column raises.
 
     One source column may serve two roles.  Column names are quoted, so
-    names with dots, spaces or Cyrillic letters work.
+    names with dots, spaces or Cyrillic letters work.  Text dates and
+    numbers (as read from CSV) are parsed strictly: a bad value fails the
+    job at its first action.
     """
     missing = [role for role in ("id", "date", "volume", "revenue") if role not in mapping]
     if missing:
@@ -40,17 +42,57 @@ def map_columns(df: DataFrame, mapping: Mapping[str, str], keep: Sequence[str] =
     absent = [c for c in mapping.values() if c not in df.columns]
     if absent:
         raise ValueError(f"columns not found: {', '.join(absent)}")
-    ts_type = dict(df.dtypes).get(mapping["date"])
+    types = dict(df.dtypes)
     ts = _quoted(mapping["date"])
-    if ts_type != "timestamp_ntz":
+    if types.get(mapping["date"]) not in ("timestamp_ntz", "string"):
         ts = ts.cast(TimestampNTZType())
-    return df.select(
+
+    def number(role: str) -> Column:
+        c = _quoted(mapping[role])
+        return c if types.get(mapping[role]) == "string" else c.cast("double")
+
+    out = df.select(
         *[_quoted(k) for k in keep],
         _quoted(mapping["id"]).alias("item_id"),
         ts.alias("ts"),
-        _quoted(mapping["volume"]).cast("double").alias("volume"),
-        _quoted(mapping["revenue"]).cast("double").alias("revenue"),
+        number("volume").alias("volume"),
+        number("revenue").alias("revenue"),
     )
+    if types.get(mapping["date"]) == "string":
+        out = parse_dates(out)
+    text_numbers = [r for r in ("volume", "revenue") if types.get(mapping[r]) == "string"]
+    if text_numbers:
+        out = parse_numbers(out, text_numbers)
+    return out
+
+
+def parse_dates(tx: DataFrame, column: str = "ts") -> DataFrame:
+    """Strictly parse a text date column (``yyyy-MM-dd`` or ``dd.MM.yyyy``).
+
+    Missing-value tokens become null; any other text that fits neither
+    form fails the job at its first action.
+    """
+    from shelfcast.sources.uploads import null_token, parse_date_text
+
+    text = null_token(F.col(column))
+    parsed = parse_date_text(text)
+    bad = F.raise_error(F.concat(F.lit("unreadable date: "), text))
+    return tx.withColumn(column, F.when(text.isNotNull() & parsed.isNull(), bad.cast("timestamp_ntz"))
+                         .otherwise(parsed))
+
+
+def parse_numbers(tx: DataFrame, columns=("volume", "revenue")) -> DataFrame:
+    """Strictly parse text number columns; a decimal comma or other text fails the job."""
+    from shelfcast.sources.uploads import null_token, parse_number_text
+
+    out = tx
+    for column in columns:
+        text = null_token(F.col(column))
+        parsed = parse_number_text(text)
+        bad = F.raise_error(F.concat(F.lit(f"unreadable {column}: "), text))
+        out = out.withColumn(column, F.when(text.isNotNull() & parsed.isNull(), bad.cast("double"))
+                             .otherwise(parsed))
+    return out
 
 
 def fill_zeros(tx: DataFrame) -> DataFrame:
