@@ -183,12 +183,21 @@ def csv_lines(uploads: DataFrame) -> DataFrame:
                            (F.col("_i") + 1).cast("int").alias("line_no"), values.alias("values"))
 
 
+def fields_map(header: Column | str = "header", values: Column | str = "values") -> Column:
+    """A line's values keyed by header name.
+
+    Missing values are null, values without a header are dropped, and a
+    header name that repeats keeps its first column.
+    """
+    h = F.col(header) if isinstance(header, str) else header
+    pairs = F.zip_with(h, values, lambda k, v: F.struct(k.alias("key"), v.alias("value")))
+    first = F.filter(pairs, lambda e, i: e["key"].isNotNull() & (F.array_position(h, e["key"]) == i + 1))
+    return F.map_from_entries(first)
+
+
 def csv_scan(uploads: DataFrame) -> DataFrame:
     """``file_id, line_no, fields``: each data line keyed by its file's header."""
-    entries = F.filter(
-        F.zip_with("header", "values", lambda h, v: F.struct(h.alias("key"), v.alias("value"))),
-        lambda e: e["key"].isNotNull())
-    return csv_lines(uploads).select("file_id", "line_no", F.map_from_entries(entries).alias("fields"))
+    return csv_lines(uploads).select("file_id", "line_no", fields_map().alias("fields"))
 
 
 def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

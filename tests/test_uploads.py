@@ -82,6 +82,7 @@ UPLOADS = [
     (10, 13, "legacy.csv", "sku;Дата\n".encode("cp1251")),
     (11, 13, "cut.xlsx", BOOK[: len(BOOK) // 2]),
     (12, 13, "noextension", b"a,b\n"),
+    (13, 13, "twice.csv", b"sku,sold_at,qty,amount,note,note\nT1,2024-01-01,1,2,x,y\n"),
 ]
 
 
@@ -94,7 +95,7 @@ def uploads(spark):
 
 def test_validate_files(uploads):
     got = {r["file_id"]: r for r in up.validate_files(uploads).collect()}
-    assert {k for k, r in got.items() if r["ok"]} == {1, 2, 3, 4, 5, 6, 7}
+    assert {k for k, r in got.items() if r["ok"]} == {1, 2, 3, 4, 5, 6, 7, 13}
     for k in (8, 9, 10, 11, 12):
         assert got[k]["ok"] is False and got[k]["error"]
     assert all(got[k]["error"] is None for k in (1, 2, 3, 4, 5, 6, 7))
@@ -102,11 +103,12 @@ def test_validate_files(uploads):
 
 def test_delimiters_and_header_fields(uploads):
     got = {r["file_id"]: (r["delimiter"], r["header_fields"]) for r in up.detect_delimiter(uploads).collect()}
-    assert got == {1: (";", 5), 2: ("\t", 4), 3: ("|", 4), 4: (",", 4), 5: (",", 3)}
+    assert got == {1: (";", 5), 2: ("\t", 4), 3: ("|", 4), 4: (",", 4), 5: (",", 3), 13: (",", 6)}
 
 
 def test_csv_scan_matches_python_csv(uploads):
     got = {(r["file_id"], r["line_no"]): r["fields"] for r in up.csv_scan(uploads).collect()}
+    assert got[(13, 1)]["note"] == "x"
     for fid, _, name, data in UPLOADS[:5]:
         text = data.decode()
         delim = {1: ";", 2: "\t", 3: "|"}.get(fid, ",")
@@ -133,7 +135,7 @@ def test_map_parse_and_quarantine(uploads):
     assert mapped[(6, 1)]["volume_text"] == "3" and mapped[(6, 1)]["revenue_text"] == "10.5"
     assert not any(k[0] == 5 for k in mapped)
     rows = {(r["file_id"], r["line_no"]): r for r in up.canonical_rows(uploads).collect()}
-    assert {k[0] for k in rows} == {1, 2, 3, 6, 7}
+    assert {k[0] for k in rows} == {1, 2, 3, 6, 7, 13}
     assert rows[(1, 2)]["ts"] == dt.datetime(2024, 2, 5)
     assert rows[(7, 1)]["ts"] == dt.datetime(2024, 1, 31)
     assert rows[(1, 3)]["volume"] == 1.5 and rows[(1, 3)]["revenue"] == -2.0
@@ -145,12 +147,12 @@ def test_map_parse_and_quarantine(uploads):
 
 def test_ingest_lands_each_file_once(spark, uploads, scratch):
     first = {r["file_id"]: r for r in landing.ingest(uploads, scratch).collect()}
-    assert set(first) == {1, 2, 3, 4, 5, 6, 7}
+    assert set(first) == {1, 2, 3, 4, 5, 6, 7, 13}
     assert first[1]["data_rows"] == 3 and first[6]["data_rows"] == 2
     assert first[1]["columns_found"] == ["sku", "sold_at", "qty", "amount", "note"]
     assert "good.CSV" in first[1]["file_path"] and "10" in first[1]["file_path"]
     again = landing.ingest(uploads, scratch).count()
     assert again == 0
-    assert landing.read_manifest(spark, scratch).count() == 7
+    assert landing.read_manifest(spark, scratch).count() == 8
     lines = spark.read.parquet(scratch + "/lines")
     assert lines.filter("file_id = 1").count() == 3
