@@ -99,8 +99,8 @@ class HistoryStore:
         targets = keys.select(F.col(key).alias("_k")).distinct()
 
         def change(rows: DataFrame) -> DataFrame:
-            marked = rows.join(F.broadcast(targets.withColumn("_hit", F.lit(True))),
-                               F.col(key) == F.col("_k"), "left")
+            # The key list can be large (all runs of a big project): no broadcast hint.
+            marked = rows.join(targets.withColumn("_hit", F.lit(True)), F.col(key) == F.col("_k"), "left")
             hit = F.coalesce(F.col("_hit"), F.lit(False)) & F.col(DELETED).isNull()
             out = marked
             for col, value in changes.items():
