@@ -129,3 +129,22 @@ refused AS (
     AND dataset_id IN (SELECT dataset_id FROM datasets WHERE user_id = 7))
 SELECT run_id, user_id, project_id, dataset_id, scenario_id, config_json, updated_at FROM scenario_runs
 WHERE (SELECT r FROM refused) OR run_id NOT IN (SELECT run_id FROM doomed)"""
+
+ITEM_CLASS_HISTORY_SQL = """WITH e AS (
+  SELECT x.results_id, x.run_id, x.created_at,
+         unnest(json_extract(x.result_json, '$.analysis_table[*]')) AS el
+  FROM run_results x),
+k AS (SELECT run_id, dataset_id, json_extract_string(config_json, '$.mapping.id') AS id_key FROM scenario_runs),
+rows AS (
+  SELECT k.dataset_id, json_extract_string(e.el, '$."' || k.id_key || '"') AS item_id,
+         json_extract_string(e.el, '$.final_category') AS final_category, e.created_at, e.results_id
+  FROM e JOIN k ON e.run_id = k.run_id),
+ordered AS (
+  SELECT *, lag(final_category) OVER (PARTITION BY dataset_id, item_id ORDER BY created_at, results_id) AS prev
+  FROM rows WHERE item_id IS NOT NULL)
+SELECT dataset_id, item_id, count(*) AS results,
+       arg_min(final_category, (created_at, results_id)) AS first_category,
+       arg_max(final_category, (created_at, results_id)) AS latest_category,
+       CAST(sum(CASE WHEN prev IS NOT NULL AND prev IS DISTINCT FROM final_category THEN 1 ELSE 0 END) AS BIGINT)
+         AS changes
+FROM ordered GROUP BY dataset_id, item_id"""

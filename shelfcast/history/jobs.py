@@ -87,6 +87,11 @@ def owner_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return queries.owner_datasets(_t(spark, folder, "datasets"), ledger)
 
 
+def item_class_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each item's saved final category evolved across a dataset's saved results."""
+    return queries.item_class_history(_t(spark, folder, "run_results"), _t(spark, folder, "scenario_runs"))
+
+
 def dataset_delete_check(spark: SparkSession, folder: str) -> DataFrame:
     return queries.dataset_delete_check(_t(spark, folder, "datasets"), _t(spark, folder, "scenario_runs"))
 

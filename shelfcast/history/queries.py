@@ -10,7 +10,7 @@ this is parsed with ``from_json`` in the JVM and flattened with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, MapType, StringType, StructField,
                                StructType)
@@ -202,3 +202,29 @@ def dataset_delete_check(datasets: DataFrame, runs: DataFrame) -> DataFrame:
     out = datasets.select("dataset_id").join(uses, "dataset_id", "left")
     n = F.coalesce("using_runs", F.lit(0)).cast("bigint")
     return out.select("dataset_id", n.alias("using_runs"), (n == 0).alias("deletable"))
+
+
+def item_class_history(results: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per dataset and item: how its saved final category evolved.
+
+    Saved analysis tables of every run on a dataset are read in save order
+    (``created_at``, then ``results_id``).  ``results`` counts the saved
+    results listing the item, ``first_category`` and ``latest_category``
+    are its category in the earliest and latest of them, and ``changes``
+    counts consecutive results whose category differs.
+    """
+    saved = load_saved_analysis(results, runs).select("results_id", "run_id", "item_id", "final_category")
+    when = results.select("results_id", "created_at")
+    on_dataset = runs.select("run_id", "dataset_id")
+    rows = (saved.filter(F.col("item_id").isNotNull())
+            .join(when, "results_id", "inner").join(on_dataset, "run_id", "inner"))
+    order = Window.partitionBy("dataset_id", "item_id").orderBy("created_at", "results_id")
+    flagged = rows.withColumn("_prev", F.lag("final_category").over(order)).withColumn(
+        "_changed", (F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("final_category"))).cast("int"))
+    key = F.struct("created_at", "results_id")
+    return flagged.groupBy("dataset_id", "item_id").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.min_by("final_category", key).alias("first_category"),
+        F.max_by("final_category", key).alias("latest_category"),
+        F.sum("_changed").cast("bigint").alias("changes"),
+    )

@@ -57,6 +57,7 @@ CASES = [
     (history.replace_run, history_sql.REPLACE_RUN_SQL, ["run_id"]),
     (history.prune_project_history, history_sql.PRUNE_PROJECT_HISTORY_SQL, ["results_id"]),
     (history.prune_owner_history, history_sql.PRUNE_OWNER_HISTORY_SQL, ["run_id"]),
+    (history.item_class_history, history_sql.ITEM_CLASS_HISTORY_SQL, ["dataset_id", "item_id"]),
 ]
 
 
