@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import ScenarioConfig
-from shelfcast.functions.columns import EXACT, final_category, month_end
+from shelfcast.functions.columns import EXACT, final_category, month_end, round2
 from shelfcast.operators import demand, forecast, reports, revenue, stock
 from shelfcast.session import checkpoint_dir, ship_package
 
@@ -100,8 +100,6 @@ def forecast_columns(config: ScenarioConfig) -> dict[str, Column]:
 
 def with_forecast(analysis: DataFrame, config: ScenarioConfig) -> DataFrame:
     """Add ``method_used``, rounded ``forecast``, ``safety_stock`` and ``total_need``."""
-    from shelfcast.functions.columns import round2
-
     ship_package(analysis.sparkSession)
     out = forecast.spread(analysis).withColumns(forecast_columns(config))
     return (out.withColumn("forecast", round2("_forecast_raw"))
@@ -132,5 +130,6 @@ def forecast_report(result: DataFrame) -> DataFrame:
 
 
 def summary(frames: AnalysisFrames) -> DataFrame:
+    """One row: analysed items and the ABC, XYZ and combined class counts."""
     counts = reports.class_counts(frames.abc, frames.profile, frames.analysis)
     return reports.summary_row(counts, reports.total_items(frames.analysis))
