@@ -24,9 +24,16 @@ from functools import lru_cache
 
 import numpy as np
 
-COARSE_STEP = 0.05
+COARSE_STEP = 0.025
 # (step, half-width in steps) of the local refinements around the best point.
-REFINE_STEPS = ((0.01, 4), (0.002, 3))
+REFINE_STEPS = ((0.005, 5),)
+# Pattern-search polish after the grids: first step and number of rounds.
+POLISH_STEP = 0.0025
+POLISH_ROUNDS = 16
+# Longest series whose coarse errors come from cached matrices (memory is
+# 8 * n * n * grid bytes per length, about 110 MB for all lengths up to
+# 36); longer ones run the recursion.
+MATRIX_MAX_MONTHS = 36
 # Elements per temporary array (series x grid points x months).
 CHUNK_ELEMENTS = 4_000_000
 
@@ -139,10 +146,68 @@ def _least_squares(r, h1, h2, a11, a12, a22):
     return l0, b0, sse
 
 
+@lru_cache(maxsize=None)
+def _coarse_matrices(n: int):
+    """Linear maps giving the coarse-grid least-squares terms of any series of length n.
+
+    With zero-start predictions ``P = y T`` (``T`` from unit impulses), the
+    terms are ``c_i = y . (h_i - T h_i)`` and ``r.r = |y|^2 + y' B y`` with
+    ``B = T T' - T - T'`` per grid point.
+    """
+    h1, h2, a11, a12, a22 = _coarse_terms(n)
+    eye = np.eye(n)
+    r = _zero_start_errors(eye, COARSE_GRID[None, :, 0], COARSE_GRID[None, :, 1])
+    t = eye[:, None, :] - r                      # (k, g, t): response at t to a unit at k
+    tg = np.ascontiguousarray(np.transpose(t, (1, 0, 2)))   # (g, k, t)
+    u1 = h1[0] - (tg @ h1[0][:, :, None])[:, :, 0]
+    u2 = h2[0] - (tg @ h2[0][:, :, None])[:, :, 0]
+    tt = tg @ np.transpose(tg, (0, 2, 1))        # (g, k, l)
+    b = tt - tg - np.transpose(tg, (0, 2, 1))
+    flat = np.ascontiguousarray(np.transpose(b, (1, 0, 2)).reshape(n, -1))
+    return u1.T.copy(), u2.T.copy(), flat, a11[0], a12[0], a22[0]
+
+
 def _solve_coarse(y: np.ndarray):
-    h1, h2, a11, a12, a22 = _coarse_terms(y.shape[1])
-    r = _zero_start_errors(y, COARSE_GRID[None, :, 0], COARSE_GRID[None, :, 1])
-    return _least_squares(r, h1, h2, a11, a12, a22)
+    """Best starting state and error for every coarse grid point.
+
+    The error uses the closed form of the least-squares fit and is only
+    used to pick where to refine (refinements use exact residuals).
+    """
+    s, n = y.shape
+    if n <= MATRIX_MAX_MONTHS:
+        u1, u2, flat, a11, a12, a22 = _coarse_matrices(n)
+        c1 = y @ u1
+        c2 = y @ u2
+        g = a11.shape[0]
+        z = (y @ flat).reshape(s, g, n)
+        rr = np.einsum("sgl,sl->sg", z, y) + np.einsum("sl,sl->s", y, y)[:, None]
+    else:
+        h1, h2, a11, a12, a22 = _coarse_terms(n)
+        a11, a12, a22 = a11[0], a12[0], a22[0]
+        r = _zero_start_errors(y, COARSE_GRID[None, :, 0], COARSE_GRID[None, :, 1])
+        c1 = np.einsum("gn,sgn->sg", h1[0], r)
+        c2 = np.einsum("gn,sgn->sg", h2[0], r)
+        rr = np.einsum("sgn,sgn->sg", r, r)
+    det = a11 * a22 - a12 * a12
+    regular = np.abs(det) > 1e-10 * np.maximum(a11 * a22, 1e-300)
+    safe = np.where(regular, det, 1.0)
+    l0 = (a22 * c1 - a12 * c2) / safe
+    b0 = (a11 * c2 - a12 * c1) / safe
+    if not np.all(regular):
+        # rank-one grid points: minimum-norm starting state
+        trace = a11 + a22
+        use_first = a11 >= a22
+        v1 = np.where(use_first, a11, a12)
+        v2 = np.where(use_first, a12, a22)
+        norm = np.sqrt(v1 * v1 + v2 * v2)
+        norm = np.where(norm > 0, norm, 1.0)
+        v1, v2 = v1 / norm, v2 / norm
+        proj = (v1 * c1 + v2 * c2) / np.where(trace > 0, trace, 1.0)
+        proj = np.where(trace > 0, proj, 0.0)
+        l0 = np.where(regular, l0, proj * v1)
+        b0 = np.where(regular, b0, proj * v2)
+    sse = np.maximum(rr - (l0 * c1 + b0 * c2), 0.0)
+    return l0, b0, sse
 
 
 def _solve(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
@@ -214,6 +279,34 @@ def _run(y: np.ndarray, alpha, beta, level0, trend0):
     return lv, tr, sse
 
 
+def _polish(y: np.ndarray, best, scale: np.ndarray):
+    """Pattern search around the best grid point, one step size per series.
+
+    Each round tries the four axis neighbours (clipped to 0 <= beta <= alpha
+    <= 1); a series moves to a better neighbour or halves its step.
+    """
+    a, b, l0, b0, sse = (np.array(v, dtype=float) for v in best)
+    step = np.full(a.shape, POLISH_STEP)
+    take = np.arange(a.shape[0])
+    for _ in range(POLISH_ROUNDS):
+        ca = np.stack([a + step, a - step, a, a], axis=1)
+        cb = np.stack([b, b, b + step, b - step], axis=1)
+        ca = np.clip(ca, 0.0, 1.0)
+        cb = np.minimum(np.clip(cb, 0.0, 1.0), ca)
+        nl0, nb0, nsse = _solve(y, ca, cb)
+        nsse = np.where(np.isfinite(nsse), nsse, np.inf)
+        k = nsse.argmin(axis=1)
+        cand = nsse[take, k]
+        better = cand < sse - (1e-12 * np.maximum(sse, 0) + 1e-14 * scale)
+        a = np.where(better, ca[take, k], a)
+        b = np.where(better, cb[take, k], b)
+        l0 = np.where(better, nl0[take, k], l0)
+        b0 = np.where(better, nb0[take, k], b0)
+        sse = np.where(better, cand, sse)
+        step = np.where(better, step, step / 2)
+    return a, b, l0, b0, sse
+
+
 def fit_equal_length(y: np.ndarray) -> np.ndarray:
     """Fit every row of ``y`` (S, n), n >= 2.
 
@@ -245,6 +338,7 @@ def fit_equal_length(y: np.ndarray) -> np.ndarray:
             cand = (ga[take, idx], gb[take, idx], l0[take, idx], b0[take, idx], sse[take, idx])
             better = cand[4] < best[4] - (1e-9 * np.maximum(best[4], 0) + 1e-12 * sc)
             best = tuple(np.where(better, c, p) for c, p in zip(cand, best))
+        best = _polish(yc, best, sc)
         a, b, lv0, tr0 = best[0], best[1], best[2], best[3]
         lv, tr, sse = _run(yc, a, b, lv0, tr0)
         forecast = lv + tr
