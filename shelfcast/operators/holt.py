@@ -29,7 +29,7 @@ COARSE_STEP = 0.025
 REFINE_STEPS = ((0.005, 5),)
 # Pattern-search polish after the grids: first step and number of rounds.
 POLISH_STEP = 0.0025
-POLISH_ROUNDS = 16
+POLISH_ROUNDS = 6
 # Longest series whose coarse errors come from cached matrices (memory is
 # 8 * n * n * grid bytes per length, about 110 MB for all lengths up to
 # 36); longer ones run the recursion.
@@ -102,48 +102,29 @@ def _coarse_terms(n: int):
 
 
 def _zero_start_errors(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
-    """Errors of runs started from a zero state, (S, G, n)."""
+    """Errors of runs started from a zero state, (S, G, n).
+
+    Uses the error form of the recursion: with ``p = l + b`` and
+    ``r = y - p``, the update is ``l = p + alpha r`` and ``b = b + alpha beta r``.
+    """
     s, n = y.shape
     g = alpha.shape[1]
-    r = np.empty((s, g, n))
-    lz = np.zeros((s, g))
-    bz = np.zeros((s, g))
-    one_a, one_b = 1.0 - alpha, 1.0 - beta
+    a = np.broadcast_to(alpha, (s, g))
+    ab = np.broadcast_to(alpha * beta, (s, g))
+    out = np.empty((n, s, g))
+    level = np.zeros((s, g))
+    trend = np.zeros((s, g))
+    pred = np.empty((s, g))
+    step = np.empty((s, g))
     for t in range(n):
-        yt = y[:, t][:, None]
-        pz = lz + bz
-        r[:, :, t] = yt - pz
-        nl = alpha * yt + one_a * pz
-        bz = beta * (nl - lz) + one_b * bz
-        lz = nl
-    return r
-
-
-def _least_squares(r, h1, h2, a11, a12, a22):
-    """Best starting state and its error from the normal equations."""
-    c1 = (h1 * r).sum(-1)
-    c2 = (h2 * r).sum(-1)
-    det = a11 * a22 - a12 * a12
-    regular = np.abs(det) > 1e-10 * np.maximum(a11 * a22, 1e-300)
-    safe = np.where(regular, det, 1.0)
-    l0 = (a22 * c1 - a12 * c2) / safe
-    b0 = (a11 * c2 - a12 * c1) / safe
-    if not np.all(regular):
-        # rank one: M = trace * v v', pinv(M) c = (v . c / trace) v
-        trace = a11 + a22
-        use_first = a11 >= a22
-        v1 = np.where(use_first, a11, a12)
-        v2 = np.where(use_first, a12, a22)
-        norm = np.sqrt(v1 * v1 + v2 * v2)
-        norm = np.where(norm > 0, norm, 1.0)
-        v1, v2 = v1 / norm, v2 / norm
-        proj = (v1 * c1 + v2 * c2) / np.where(trace > 0, trace, 1.0)
-        proj = np.where(trace > 0, proj, 0.0)
-        l0 = np.where(regular, l0, proj * v1)
-        b0 = np.where(regular, b0, proj * v2)
-    resid = r - h1 * l0[..., None] - h2 * b0[..., None]
-    sse = (resid * resid).sum(-1)
-    return l0, b0, sse
+        np.add(level, trend, out=pred)
+        r = out[t]
+        np.subtract(y[:, t][:, None], pred, out=r)
+        np.multiply(a, r, out=step)
+        np.add(pred, step, out=level)
+        np.multiply(ab, r, out=step)
+        np.add(trend, step, out=trend)
+    return np.moveaxis(out, 0, -1)
 
 
 @lru_cache(maxsize=None)
@@ -167,6 +148,30 @@ def _coarse_matrices(n: int):
     return u1.T.copy(), u2.T.copy(), flat, a11[0], a12[0], a22[0]
 
 
+def _coarse_loop_sums(y: np.ndarray, h1: np.ndarray, h2: np.ndarray):
+    """``sum h1 r``, ``sum h2 r`` and ``sum r^2`` over the coarse grid, run month by month."""
+    s, n = y.shape
+    g = COARSE_GRID.shape[0]
+    a = COARSE_GRID[None, :, 0]
+    ab = (COARSE_GRID[:, 0] * COARSE_GRID[:, 1])[None, :]
+    level = np.zeros((s, g))
+    trend = np.zeros((s, g))
+    c1 = np.zeros((s, g))
+    c2 = np.zeros((s, g))
+    rr = np.zeros((s, g))
+    r = np.empty((s, g))
+    tmp = np.empty((s, g))
+    for t in range(n):
+        np.add(level, trend, out=tmp)
+        np.subtract(y[:, t][:, None], tmp, out=r)
+        c1 += h1[:, t] * r
+        c2 += h2[:, t] * r
+        rr += r * r
+        level = tmp + a * r
+        trend += ab * r
+    return c1, c2, rr
+
+
 def _solve_coarse(y: np.ndarray):
     """Best starting state and error for every coarse grid point.
 
@@ -184,10 +189,7 @@ def _solve_coarse(y: np.ndarray):
     else:
         h1, h2, a11, a12, a22 = _coarse_terms(n)
         a11, a12, a22 = a11[0], a12[0], a22[0]
-        r = _zero_start_errors(y, COARSE_GRID[None, :, 0], COARSE_GRID[None, :, 1])
-        c1 = np.einsum("gn,sgn->sg", h1[0], r)
-        c2 = np.einsum("gn,sgn->sg", h2[0], r)
-        rr = np.einsum("sgn,sgn->sg", r, r)
+        c1, c2, rr = _coarse_loop_sums(y, h1[0], h2[0])
     det = a11 * a22 - a12 * a12
     regular = np.abs(det) > 1e-10 * np.maximum(a11 * a22, 1e-300)
     safe = np.where(regular, det, 1.0)
@@ -210,24 +212,50 @@ def _solve_coarse(y: np.ndarray):
     return l0, b0, sse
 
 
-def _solve(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
-    """Best starting state and error for each series and parameter pair.
+def _normal_sums(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
+    """Least-squares sums for every series and parameter pair, (S, G) each.
 
-    Solves the 2x2 normal equations in closed form; when they are singular
-    (the two columns are parallel) the minimum-norm solution is used.
+    Runs the data recursion from a zero state and the two data-free unit
+    recursions in error form, accumulating ``sum h1^2, h1 h2, h2^2``,
+    ``sum h1 r, h2 r`` and ``sum r^2`` on the fly: nothing of size
+    series x grid x months is kept.
     """
-    r, h1, h2 = _terms(y, alpha, beta)
-    a11 = (h1 * h1).sum(-1)
-    a12 = (h1 * h2).sum(-1)
-    a22 = (h2 * h2).sum(-1)
-    c1 = (h1 * r).sum(-1)
-    c2 = (h2 * r).sum(-1)
+    s, n = y.shape
+    shape = np.broadcast_shapes((s, 1), alpha.shape)
+    a = np.broadcast_to(alpha, shape)
+    ab = np.broadcast_to(alpha * beta, shape)
+    lz, bz = np.zeros(shape), np.zeros(shape)
+    l1, b1 = np.ones(shape), np.zeros(shape)
+    l2, b2 = np.zeros(shape), np.ones(shape)
+    sums = {k: np.zeros(shape) for k in ("a11", "a12", "a22", "c1", "c2", "rr")}
+    for t in range(n):
+        r = y[:, t][:, None] - (lz + bz)
+        p1 = l1 + b1
+        p2 = l2 + b2
+        sums["a11"] += p1 * p1
+        sums["a12"] += p1 * p2
+        sums["a22"] += p2 * p2
+        sums["c1"] += p1 * r
+        sums["c2"] += p2 * r
+        sums["rr"] += r * r
+        lz = lz + bz + a * r
+        bz = bz + ab * r
+        l1 = p1 - a * p1
+        b1 = b1 - ab * p1
+        l2 = p2 - a * p2
+        b2 = b2 - ab * p2
+    return sums
+
+
+def _from_sums(sums):
+    """Best starting state and its error from the normal-equation sums."""
+    a11, a12, a22, c1, c2, rr = (sums[k] for k in ("a11", "a12", "a22", "c1", "c2", "rr"))
     det = a11 * a22 - a12 * a12
     regular = np.abs(det) > 1e-10 * np.maximum(a11 * a22, 1e-300)
     safe = np.where(regular, det, 1.0)
     l0 = (a22 * c1 - a12 * c2) / safe
     b0 = (a11 * c2 - a12 * c1) / safe
-    if not regular.all():
+    if not np.all(regular):
         # rank one: M = trace * v v', pinv(M) c = (v . c / trace) v
         trace = a11 + a22
         use_first = a11 >= a22
@@ -240,9 +268,13 @@ def _solve(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
         proj = np.where(trace > 0, proj, 0.0)
         l0 = np.where(regular, l0, proj * v1)
         b0 = np.where(regular, b0, proj * v2)
-    resid = r - h1 * l0[..., None] - h2 * b0[..., None]
-    sse = (resid * resid).sum(-1)
-    return l0, b0, sse
+    sse = rr - 2 * (l0 * c1 + b0 * c2) + l0 * l0 * a11 + 2 * l0 * b0 * a12 + b0 * b0 * a22
+    return l0, b0, np.maximum(sse, 0.0)
+
+
+def _solve(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
+    """Best starting state and error for each series and parameter pair."""
+    return _from_sums(_normal_sums(y, alpha, beta))
 
 
 def _pick(sse: np.ndarray, scale: np.ndarray) -> np.ndarray:
@@ -307,11 +339,19 @@ def _polish(y: np.ndarray, best, scale: np.ndarray):
     return a, b, l0, b0, sse
 
 
+def _chunks(total: int, per_row: int):
+    rows = max(1, CHUNK_ELEMENTS // max(1, per_row))
+    for lo in range(0, total, rows):
+        yield slice(lo, min(total, lo + rows))
+
+
 def fit_equal_length(y: np.ndarray) -> np.ndarray:
     """Fit every row of ``y`` (S, n), n >= 2.
 
     Returns an (S, 6) array: alpha, beta, level0, trend0, sse, forecast,
     where forecast is level + trend after the last month, floored at 0.
+    Work arrays are bounded by ``CHUNK_ELEMENTS``; each stage picks its own
+    chunk size.
     """
     y = np.asarray(y, dtype=float)
     s, n = y.shape
@@ -319,31 +359,40 @@ def fit_equal_length(y: np.ndarray) -> np.ndarray:
     if s == 0:
         return out
     scale = 1.0 + np.einsum("sn,sn->s", y, y)
-    g = COARSE_GRID.shape[0]
-    rows = max(1, CHUNK_ELEMENTS // max(1, g * n))
-    for lo in range(0, s, rows):
-        yc = y[lo:lo + rows]
-        sc = scale[lo:lo + rows]
-        k = yc.shape[0]
-        alpha = COARSE_GRID[None, :, 0]
-        beta = COARSE_GRID[None, :, 1]
-        l0, b0, sse = _solve_coarse(yc)
-        idx = _pick(sse, sc)
-        take = np.arange(k)
-        best = (alpha[0, idx], beta[0, idx], l0[take, idx], b0[take, idx], sse[take, idx])
-        for step, span in REFINE_STEPS:
-            ga, gb = _local_grid(best[0], best[1], step, span)
+    a = np.empty(s)
+    b = np.empty(s)
+    for part in _chunks(s, COARSE_GRID.shape[0] * n):
+        _, _, sse = _solve_coarse(y[part])
+        idx = _pick(sse, scale[part])
+        a[part] = COARSE_GRID[idx, 0]
+        b[part] = COARSE_GRID[idx, 1]
+    # exact starting state and error at the coarse choice
+    l0, b0, sse = _solve(y, a[:, None], b[:, None])
+    best = (a, b, l0[:, 0], b0[:, 0], sse[:, 0])
+    for step, span in REFINE_STEPS:
+        width = (2 * span + 1) ** 2
+        merged = [np.empty(s) for _ in range(5)]
+        for part in _chunks(s, 3 * width * n):
+            yc, sc = y[part], scale[part]
+            ga, gb = _local_grid(best[0][part], best[1][part], step, span)
             l0, b0, sse = _solve(yc, ga, gb)
             idx = _pick(sse, sc)
+            take = np.arange(yc.shape[0])
             cand = (ga[take, idx], gb[take, idx], l0[take, idx], b0[take, idx], sse[take, idx])
-            better = cand[4] < best[4] - (1e-9 * np.maximum(best[4], 0) + 1e-12 * sc)
-            best = tuple(np.where(better, c, p) for c, p in zip(cand, best))
-        best = _polish(yc, best, sc)
-        a, b, lv0, tr0 = best[0], best[1], best[2], best[3]
-        lv, tr, sse = _run(yc, a, b, lv0, tr0)
-        forecast = lv + tr
-        forecast = np.where(np.isnan(forecast), np.nan, np.maximum(forecast, 0.0))
-        out[lo:lo + k] = np.column_stack([a, b, lv0, tr0, sse, forecast])
+            prev = tuple(v[part] for v in best)
+            better = cand[4] < prev[4] - (1e-9 * np.maximum(prev[4], 0) + 1e-12 * sc)
+            for k in range(5):
+                merged[k][part] = np.where(better, cand[k], prev[k])
+        best = tuple(merged)
+    polished = [np.empty(s) for _ in range(5)]
+    for part in _chunks(s, 3 * 4 * n):
+        for k, v in enumerate(_polish(y[part], tuple(v[part] for v in best), scale[part])):
+            polished[k][part] = v
+    a, b, lv0, tr0 = polished[0], polished[1], polished[2], polished[3]
+    lv, tr, sse = _run(y, a, b, lv0, tr0)
+    forecast = lv + tr
+    forecast = np.where(np.isnan(forecast), np.nan, np.maximum(forecast, 0.0))
+    out[:] = np.column_stack([a, b, lv0, tr0, sse, forecast])
     return out
 
 
