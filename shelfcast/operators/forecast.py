@@ -100,14 +100,18 @@ def holt_fit(series: pd.Series) -> pd.DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all shuffle partitions before CPU-heavy Python work.
+    """Spread rows over all shuffle partitions before the Holt fits.
 
     Small item tables are otherwise coalesced into one task by adaptive
-    execution, which would run every fit on one core.  A fixed-number
-    repartition is kept as is.
+    execution, which would run every fit on one core (a fixed-number
+    repartition is kept as is).  Rows are range-partitioned on series
+    length and item, so each task sees a few lengths in large groups -- the
+    fit is vectorised per length -- while a length shared by very many
+    items still splits over several tasks.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n)
+    length = F.col("months") if "months" in df.columns else F.size("series")
+    return df.repartitionByRange(n, length, F.col("item_id"))
 
 
 def forecast_holt_fitted(series: DataFrame) -> DataFrame:
