@@ -37,7 +37,7 @@ def method_backtest(analysis: DataFrame, series: DataFrame) -> DataFrame:
 def holt_backtest(analysis: DataFrame, series: DataFrame) -> DataFrame:
     """Fitted Holt (floored at 0) against naive on the held-out month."""
     ship_package(analysis.sparkSession)
-    held = spread(_held_out(analysis, series))
+    held = spread(_held_out(analysis, series), F.size("history"))
     holt = holt_fit(F.col("history"))["forecast"]
     naive = naive_forecast(F.col("history"))
     return (held.withColumn("holt_forecast", holt)

@@ -99,7 +99,7 @@ def holt_fit(series: pd.Series) -> pd.DataFrame:
     return frame.astype("float64")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, length: Column | None = None) -> DataFrame:
     """Spread rows over all shuffle partitions before the Holt fits.
 
     Small item tables are otherwise coalesced into one task by adaptive
@@ -110,7 +110,8 @@ def spread(df: DataFrame) -> DataFrame:
     items still splits over several tasks.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    length = F.col("months") if "months" in df.columns else F.size("series")
+    if length is None:
+        length = F.col("months") if "months" in df.columns else F.size("series")
     return df.repartitionByRange(n, length, F.col("item_id"))
 
 
