@@ -94,3 +94,23 @@ def test_fitted_udf_and_fixed_in_spark(spark):
     line = [10.0, 20.0, 30.0, 40.0]
     level, trend, _ = run_holt(line, 0.5, 0.25, line[0], line[1] - line[0])
     assert fixed["a"]["forecast"] == pytest.approx(max(0.0, level + trend))
+
+
+def test_holt_backtest_matches_direct_fit(spark, data_root):
+    import os
+
+    from shelfcast import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = {r["item_id"]: r for r in jobs.holt_backtest(spark, folder).collect()}
+    naive = {r["item_id"]: r for r in jobs.method_backtest(spark, folder).collect()}
+    assert set(got) == set(naive) and got
+    series = {r["item_id"]: r["series"] for r in jobs.attach_series(spark, folder).collect()}
+    items = sorted(got)
+    fits = fit_many([series[i][:-1] for i in items])
+    for item, fit in zip(items, fits):
+        row = got[item]
+        assert row["actual"] == series[item][-1]
+        assert row["holt_forecast"] == pytest.approx(fit[5], rel=1e-9, abs=1e-9)
+        assert row["holt_error"] == pytest.approx(abs(fit[5] - row["actual"]), abs=1e-9)
+        assert row["naive_error"] == naive[item]["naive_error"]
