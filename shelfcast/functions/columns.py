@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -37,6 +39,13 @@ def round2(c: Column | str) -> Column:
     return F.rint(_col(c) * F.lit(100.0)) / F.lit(100.0)
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A timestamp without time zone as a literal, independent of session and host zones."""
+    seconds = value.second + value.microsecond / 1e6
+    return F.make_timestamp_ntz(F.lit(value.year), F.lit(value.month), F.lit(value.day),
+                                F.lit(value.hour), F.lit(value.minute), F.lit(seconds).cast("decimal(8,6)"))
+
+
 def month_end(c: Column | str) -> Column:
     """Calendar month of a timestamp, labelled by its last day."""
     return F.last_day(F.to_date(_col(c)))

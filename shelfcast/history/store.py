@@ -26,6 +26,8 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import ntz
+
 BUCKET = "bucket"
 DELETED = "deleted_at"
 KEYS = {"runs": "run_id", "projects": "project_id", "datasets": "dataset_id",
@@ -112,7 +114,7 @@ class HistoryStore:
     def delete(self, table: str, keys: DataFrame, when: dt.datetime | None = None) -> None:
         """Mark the live rows whose key is in ``keys`` as deleted."""
         when = when or dt.datetime.now().replace(microsecond=0)
-        self.update(table, keys, {DELETED: F.lit(when).cast("timestamp_ntz")})
+        self.update(table, keys, {DELETED: ntz(when)})
 
     # -- runs -----------------------------------------------------------------
 
@@ -158,7 +160,7 @@ class HistoryStore:
         """Replace a run's stored settings and update time; unknown ids change nothing."""
         keys = self.spark.createDataFrame([(int(run_id),)], "run_id bigint")
         self.update("runs", keys, {"config_json": F.lit(config_json),
-                                   "updated_at": F.lit(when).cast("timestamp_ntz")})
+                                   "updated_at": ntz(when)})
 
     # -- cascading deletes ------------------------------------------------------
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import ScenarioConfig, service_level_z
+from shelfcast.functions.columns import ntz
 from shelfcast.history import export
 from shelfcast.operators import approx, backtest, cleaning, demand, forecast, reports, revenue, stock
 from shelfcast.plans import per_dataset, periods, scenario, upsert
@@ -276,7 +277,7 @@ def monthly_demand_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly demand stored from lines loaded before 2024, then merged with the rest."""
     lines = read_ledger(spark, folder, LEDGER_COLUMNS + ("loaded_at",))
     tx = cleaning.ledger_transactions(lines, "zeros", keep=("line_id", "loaded_at"))
-    cut = F.lit(dt.datetime(2024, 1, 1))
+    cut = ntz(dt.datetime(2024, 1, 1))
     store = upsert.MonthlyDemandStore(spark, work_dir(spark, "monthly_store"))
     store.build(tx.filter(F.col("loaded_at") < cut))
     newer = tx.filter(F.col("loaded_at") >= cut)

@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import ntz
 from shelfcast.plans.scenario import analyse
 
 
 def window(tx: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Dated lines with ``start <= ts < end``; undated lines are out."""
-    return tx.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    return tx.filter((F.col("ts") >= ntz(start)) & (F.col("ts") < ntz(end)))
 
 
 def period_analysis(tx: DataFrame, start: dt.datetime, end: dt.datetime,
