@@ -158,8 +158,8 @@ def run_and_save(spark: SparkSession, ledger: DataFrame, config: ScenarioConfig,
     """Run the scenario on raw lines with a validated config and save it as a run."""
     tx = cleaning.clean(cleaning.map_columns(ledger, config.mapping), config.fill_voids)
     frames, result = scenario.run_scenario(tx, config)
-    return store.save_run(result, scenario.summary(frames), config.to_json(), user_id, project_id,
-                          dataset_id)
+    return store.save_run(result, lambda items: scenario.summary_from_results(frames.abc, items),
+                          config.to_json(), user_id, project_id, dataset_id)
 
 
 def inventory_scenario(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,14 +118,15 @@ class HistoryStore:
 
     # -- runs -----------------------------------------------------------------
 
-    def save_run(self, results: DataFrame, summary: DataFrame, config_json: str, user_id: int,
+    def save_run(self, results: DataFrame, summary, config_json: str, user_id: int,
                  project_id: int, dataset_id: int, scenario_id: int = 2,
                  run_id: int | None = None, now: dt.datetime | None = None) -> int:
         """Save one run: per-item results first, the settings row last.
 
         ``results`` holds the per-item result (analysis and report columns);
         it is written once and the analysis table and forecast report are
-        derived from that written copy.
+        derived from that written copy.  ``summary`` is a one-row DataFrame,
+        or a function that builds it from the written per-item rows.
         """
         run_id = new_run_id() if run_id is None else int(run_id)
         now = now or dt.datetime.now()
@@ -139,6 +140,8 @@ class HistoryStore:
         (items.select("item_id", F.col("final_category").alias("category"), "forecast", "safety_stock",
                       "total_need", "run_id")
          .write.mode("append").partitionBy("run_id").parquet(self.path("forecast_report")))
+        if callable(summary):
+            summary = summary(items.drop("run_id"))
         summary.withColumn("run_id", tag).write.mode("append").partitionBy("run_id").parquet(
             self.path("summary"))
         row = self.spark.createDataFrame(

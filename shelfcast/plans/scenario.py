@@ -129,6 +129,18 @@ def forecast_report(result: DataFrame) -> DataFrame:
                          "safety_stock", "total_need")
 
 
+def summary_from_results(abc: DataFrame, results: DataFrame) -> DataFrame:
+    """The summary row from the ABC frame and per-item results.
+
+    Every item with a dated line also has revenue, so the items of the XYZ
+    classification are exactly the analysed items: XYZ and combined counts
+    come from ``results``; only ABC counts (which include items with
+    undated lines only) need the ABC frame.
+    """
+    counts = reports.class_counts(abc, results, results)
+    return reports.summary_row(counts, reports.total_items(results))
+
+
 def summary(frames: AnalysisFrames) -> DataFrame:
     """One row: analysed items and the ABC, XYZ and combined class counts."""
     counts = reports.class_counts(frames.abc, frames.profile, frames.analysis)

@@ -59,3 +59,14 @@ def test_replace_then_prune_and_dataset_refusal(spark, store):
     assert store.current("projects").count() == 1
     with pytest.raises(ValueError):
         store.delete_dataset(5)
+
+
+def test_summary_from_results_equals_full_summary(spark):
+    config = ScenarioConfig.default()
+    rows = GOLDEN + [("U1", None, 1, 5)]  # made-up item with an undated line only
+    tx = cleaning.clean(cleaning.map_columns(_sales(spark, rows), config.mapping), config.fill_voids)
+    frames, result = scenario.run_scenario(tx, config, partitions=2)
+    full = scenario.summary(frames).first().asDict()
+    quick = scenario.summary_from_results(frames.abc, result).first().asDict()
+    assert quick == full
+    assert full["abc_counts"]["C"] == 4 and full["total_items"] == 7
