@@ -44,3 +44,11 @@ def sf0001(data_root) -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="shelfcast-scratch-")
+
+
+def data_folder(data_root: str, name: str) -> str:
+    """A folder of tables under the test-data root; skip when it is not there."""
+    folder = os.path.join(data_root, name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables under {data_root}")
+    return folder

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+
+from tests.conftest import data_folder
 from pyspark.sql import functions as F
 
 from shelfcast import jobs
@@ -14,7 +16,7 @@ from shelfcast.sources.tables import read_ledger
 
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
 def test_approx_shares_within_bound(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
+    folder = data_folder(data_root, folder_name)
     items = revenue.item_revenue(jobs._tx(spark, folder))
     exact = {r["item_id"]: r["cum_share"] for r in revenue.cumulative_share(items).collect()}
     got = approx.approx_abc_analysis(items).collect()
@@ -29,7 +31,7 @@ def test_approx_shares_within_bound(spark, data_root, folder_name):
 
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
 def test_pareto_share_within_bound(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
+    folder = data_folder(data_root, folder_name)
     items = revenue.item_revenue(jobs._tx(spark, folder))
     shares = [r["cum_share"] for r in revenue.cumulative_share(items).collect()]
     exact = sum(1 for s in shares if s is not None and s <= 0.8) / len(shares)

@@ -9,6 +9,8 @@ import os
 
 import pytest
 
+from tests.conftest import data_folder
+
 from shelfcast import jobs
 from shelfcast.history import equivalent_sql as history_sql
 from shelfcast.history import jobs as history
@@ -64,7 +66,7 @@ CASES = [
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_sql(spark, data_root, folder_name, job, sql, keys):
-    folder = os.path.join(data_root, folder_name)
+    folder = data_folder(data_root, folder_name)
     assert_same(job(spark, folder), duck(folder, sql), keys)
 
 
@@ -74,7 +76,7 @@ def test_job_equals_sql(spark, data_root, folder_name, job, sql, keys):
     (history.load_user_dataset, history_sql.LOAD_USER_DATASET_SQL),
 ], ids=["fill_zeros", "skip_missing", "load_user_dataset"])
 def test_row_multisets_equal_sql(spark, data_root, job, sql):
-    folder = os.path.join(data_root, "odd")
+    folder = data_folder(data_root, "odd")
     got = sorted(tuple("None" if v is None else str(v) for v in r) for r in job(spark, folder).collect())
     want = duck(folder, sql)
     want_rows = sorted(tuple("None" if (v is None or v != v) else str(v.to_pydatetime() if hasattr(v, "to_pydatetime") else v)
