@@ -83,3 +83,18 @@ def test_row_multisets_equal_sql(spark, data_root, job, sql):
                              for v in r) for r in want.itertuples(index=False))
     assert len(got) == len(want_rows)
     assert got == want_rows
+
+
+@pytest.mark.parametrize("job,sql,keys", [
+    (jobs.period_analysis_table, ledger_sql.PERIOD_ANALYSIS_TABLE_SQL, ["item_id"]),
+    (jobs.monthly_demand_upsert, ledger_sql.MONTHLY_DEMAND_SQL, ["item_id", "month"]),
+    (history.replace_run, history_sql.REPLACE_RUN_SQL, ["run_id"]),
+], ids=["period_analysis_table", "monthly_demand_upsert", "replace_run"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, job, sql, keys):
+    folder = data_folder(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, folder), duck(folder, sql), keys)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
