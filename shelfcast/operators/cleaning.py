@@ -145,31 +145,32 @@ def sort_by_date(tx: DataFrame, partitions: int | None = None) -> DataFrame:
 def data_quality_profile(ledger: DataFrame) -> DataFrame:
     """Counts of the dirty ledger lines that change scenario results.
 
-    One pass of conditional counts plus one exact distinct for repeated
-    rows; the result has one row per check.
+    One scan: lines are grouped by all their columns (the exact
+    distinct, with map-side combining), and every check is then a count
+    weighted by the number of copies of each distinct line.
     """
     sku = F.col("sku")
     late = F.col("loaded_at") > F.col("sold_at") + F.expr("INTERVAL 30 DAYS")
-    counts = ledger.agg(
-        F.count(F.lit(1)).alias("all_rows"),
-        F.count_if(sku.isNull()).alias("null_sku"),
-        F.count_if(F.col("sold_at").isNull()).alias("null_sold_at"),
-        F.count_if(F.col("qty").isNull()).alias("null_qty"),
-        F.count_if(F.col("amount").isNull()).alias("null_amount"),
-        F.count_if(F.col("qty") < 0).alias("negative_qty"),
-        F.count_if(F.col("amount") == 0).alias("zero_amount"),
-        F.count_if(sku != F.trim(sku)).alias("padded_sku"),
-        F.count_if(sku.rlike("[a-z]")).alias("lower_case_sku"),
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
-    )
-    distinct_rows = ledger.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    both = counts.crossJoin(distinct_rows)  # one row on each side
-    names = ["all_rows", "null_sku", "null_sold_at", "null_qty", "null_amount", "negative_qty",
-             "zero_amount", "repeated_rows", "padded_sku", "lower_case_sku", "late_rows"]
-    values = {n: F.col(n) for n in names if n != "repeated_rows"}
-    values["repeated_rows"] = F.col("all_rows") - F.col("distinct_rows")
+    copies = ledger.groupBy(*[F.col(f"`{c}`") for c in ledger.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+
+    def weighted(condition):
+        return F.sum(F.when(F.coalesce(condition, F.lit(False)), F.col("_copies")).otherwise(0))
+
+    checks = {
+        "all_rows": F.sum("_copies"),
+        "null_sku": weighted(sku.isNull()),
+        "null_sold_at": weighted(F.col("sold_at").isNull()),
+        "null_qty": weighted(F.col("qty").isNull()),
+        "null_amount": weighted(F.col("amount").isNull()),
+        "negative_qty": weighted(F.col("qty") < 0),
+        "zero_amount": weighted(F.col("amount") == 0),
+        "repeated_rows": F.sum("_copies") - F.count(F.lit(1)),
+        "padded_sku": weighted(sku != F.trim(sku)),
+        "lower_case_sku": weighted(sku.rlike("[a-z]")),
+        "late_rows": weighted(late),
+    }
+    totals = copies.agg(*[F.coalesce(v, F.lit(0)).cast("bigint").alias(k) for k, v in checks.items()])
     stacked = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("check_name"), values[n].cast("bigint").alias("row_count"))
-        for n in names
+        F.struct(F.lit(k).alias("check_name"), F.col(k).alias("row_count")) for k in checks
     ]))
-    return both.select(stacked.alias("c")).select("c.check_name", "c.row_count")
+    return totals.select(stacked.alias("c")).select("c.check_name", "c.row_count")
