@@ -83,18 +83,16 @@ def abc_refresh_stream(lines: DataFrame, root: str, checkpoint: str, threshold:
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial = item_months(_clean(batch))
-        previous = sinks.read_batches(spark, snapshots)
-        if previous is not None:
-            older = previous.filter(F.col(sinks.BATCH) < batch_id)
-            newest = older.agg(F.max(sinks.BATCH).alias("_m"))
-            previous = (older.join(F.broadcast(newest), F.col(sinks.BATCH) == F.col("_m"))
-                        .drop("_m", sinks.BATCH))
-            partial = partial.unionByName(previous)
+        # The previous snapshot is the newest one below this batch (a replayed
+        # batch ignores its own earlier output); only its folder is read.
+        older = [b for b in sinks.batch_ids(spark, snapshots) if b < batch_id]
+        if older:
+            partial = partial.unionByName(sinks.read_batch(spark, snapshots, older[-1]))
         totals = (partial.groupBy("item_id", "month")
                   .agg(F.sum("revenue_exact").alias("revenue_exact"),
                        F.sum("volume_exact").alias("volume_exact")))
         sinks.write_batch(totals, snapshots, batch_id)
-        months = spark.read.parquet(snapshots).filter(F.col(sinks.BATCH) == batch_id).drop(sinks.BATCH)
+        months = sinks.read_batch(spark, snapshots, batch_id)
         table = analyse_months(months, threshold).analysis_table()
         sinks.write_batch(table, published, batch_id)
 

@@ -22,13 +22,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current rows of a changelog: for each key, the row of its latest batch."""
     log = spark.read.parquet(path)
@@ -37,8 +30,29 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Committed batch ids under ``path``, from the folder listing (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(BATCH + "="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The rows one batch wrote, read from its own folder only."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{BATCH}={int(batch_id)}")
+
+
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the newest batch of a table republished after each batch."""
-    table = spark.read.parquet(path)
-    newest = table.agg(F.max(BATCH).alias("_m"))
-    return table.join(F.broadcast(newest), F.col(BATCH) == F.col("_m")).drop("_m", BATCH)
+    ids = batch_ids(spark, path)
+    if not ids:
+        raise FileNotFoundError(f"nothing published under {path}")
+    return read_batch(spark, path, ids[-1])
