@@ -46,43 +46,53 @@ def _store(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> History
 
 
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved runs with their settings as columns."""
     return queries.run_history(_t(spark, folder, "scenario_runs"), _t(spark, folder, "run_results"))
 
 
 def load_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved forecast-report elements, one row per item."""
     return queries.load_saved_reports(_t(spark, folder, "run_results"))
 
 
 def load_saved_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved analysis-table elements keyed by each run's own column names."""
     return queries.load_saved_analysis(_t(spark, folder, "run_results"), _t(spark, folder, "scenario_runs"))
 
 
 def saved_summary_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Class counts read from every saved summary."""
     return queries.saved_summary_counts(_t(spark, folder, "run_results"))
 
 
 def latest_result_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The current saved result of each run."""
     return queries.latest_result_per_run(_t(spark, folder, "run_results"))
 
 
 def incomplete_saves(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose settings were saved without results."""
     return queries.incomplete_saves(_t(spark, folder, "scenario_runs"), _t(spark, folder, "run_results"))
 
 
 def project_history_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, results, datasets and last change per project."""
     return queries.project_history_summary(_t(spark, folder, "projects"), _t(spark, folder, "scenario_runs"),
                                            _t(spark, folder, "run_results"))
 
 
 def saved_result_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose category changed between a run's first and latest result."""
     return queries.saved_result_diff(_t(spark, folder, "run_results"))
 
 
 def config_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks of every saved config before it is re-run."""
     return queries.config_validation(_t(spark, folder, "scenario_runs"))
 
 
 def owner_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dataset with its landed lines and distinct items."""
     ledger = read_ledger(spark, folder, ("dataset_id", "sku"))
     return queries.owner_datasets(_t(spark, folder, "datasets"), ledger)
 
@@ -93,6 +103,7 @@ def item_class_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_delete_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which datasets may be deleted."""
     return queries.dataset_delete_check(_t(spark, folder, "datasets"), _t(spark, folder, "scenario_runs"))
 
 

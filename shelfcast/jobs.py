@@ -71,24 +71,29 @@ def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- revenue and ABC ------------------------------------------------------
 
 def item_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact revenue per item over the cleaned ledger."""
     return revenue.item_revenue(_tx(spark, folder)).select("item_id", "revenue")
 
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Grand total of revenue and the number of items."""
     return revenue.total_revenue(revenue.item_revenue(_tx(spark, folder)))
 
 
 def cumulative_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Running revenue share of each item, best seller first."""
     shares = revenue.cumulative_share(revenue.item_revenue(_tx(spark, folder)))
     return shares.select("item_id", "revenue", "position", "cum_revenue", "cum_share")
 
 
 def abc_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """ABC class of each item at the default threshold of 80 percent."""
     return revenue.abc_analysis(_tx(spark, folder), DEFAULT_CONFIG.abc_threshold).select(
         "item_id", "revenue", "cum_share", "abc_category")
 
 
 def abc_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Item counts per ABC class for thresholds 0, 5, ..., 100 percent."""
     shares = revenue.cumulative_share(revenue.item_revenue(_tx(spark, folder)))
     return revenue.abc_threshold_sweep(shares)
 
@@ -96,30 +101,37 @@ def abc_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 # --- demand and XYZ -------------------------------------------------------
 
 def monthly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact volume per item and calendar month of sale."""
     return demand.monthly_demand(_tx(spark, folder))
 
 
 def fill_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's months from its first to its last sale, gaps as zero."""
     return demand.fill_month_gaps(_series(spark, folder))
 
 
 def attach_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's gap-filled monthly volumes as one ordered series."""
     return _series(spark, folder).select("item_id", "first_month", "last_month", "months", "series")
 
 
 def demand_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and sample deviation of each item's monthly volume."""
     return demand.demand_stats(_series(spark, folder))
 
 
 def demand_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficient of variation of each item's monthly demand."""
     return demand.xyz_analysis(demand.demand_stats(_series(spark, folder))).select("item_id", "xyz_cv")
 
 
 def xyz_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """XYZ class of each item by demand stability."""
     return demand.xyz_analysis(demand.demand_stats(_series(spark, folder)))
 
 
 def analysis_table(spark: SparkSession, folder: str) -> DataFrame:
+    """ABC and XYZ classes of every analysed item."""
     return _frames(spark, folder).analysis_table()
 
 
@@ -138,24 +150,29 @@ def class_migration(spark: SparkSession, folder: str) -> DataFrame:
 # --- forecasts and stock --------------------------------------------------
 
 def assign_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast method of each analysed item, with the short-history fallback."""
     frames = _frames(spark, folder)
     return forecast.assign_method(frames.analysis, frames.series, DEFAULT_CONFIG.methods)
 
 
 def forecast_naive(spark: SparkSession, folder: str) -> DataFrame:
+    """Last monthly volume of each item."""
     return _series(spark, folder).select("item_id", forecast.naive_forecast().alias("forecast"))
 
 
 def forecast_sma(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each item's last three monthly volumes."""
     return (_series(spark, folder).filter(F.col("months") >= forecast.MIN_HISTORY)
             .select("item_id", forecast.sma_forecast().alias("forecast")))
 
 
 def forecast_holt_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Holt forecast with alpha 0.5 and beta 0.25."""
     return forecast.forecast_holt_fixed(_series(spark, folder), 0.5, 0.25)
 
 
 def forecast_holt_fitted(spark: SparkSession, folder: str) -> DataFrame:
+    """Holt forecast with parameters fitted per item by least squares."""
     return forecast.forecast_holt_fitted(_series(spark, folder))
 
 
@@ -164,62 +181,75 @@ DISPATCH_METHODS = {"A": "sma", "B": "ets"}
 
 
 def forecast_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast by a user's method map with an unknown and a missing class."""
     frames = _frames(spark, folder)
     return forecast.forecast_dispatch(frames.analysis, frames.series, DISPATCH_METHODS)
 
 
 def safety_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Safety stock per item at service level 0.95 and one month of lead time."""
     frames = _frames(spark, folder)
     return stock.safety_stock(frames.analysis, service_level_z(0.95), 1.0)
 
 
 def total_need(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded forecast, safety stock and total need per item."""
     frames = _frames(spark, folder)
     forecasts = forecast.forecast_dispatch(frames.analysis, frames.series, DISPATCH_METHODS)
     return stock.total_need(forecasts, stock.safety_stock(frames.analysis, 1.65, 1.0))
 
 
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The scenario's forecast report at default settings."""
     _, result = scenario.run_scenario(_tx(spark, folder), DEFAULT_CONFIG)
     return scenario.forecast_report(result)
 
 
 def service_level_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Total safety stock for every service level and several lead times."""
     return stock.service_level_sweep(_frames(spark, folder).analysis)
 
 
 # --- summaries ------------------------------------------------------------
 
 def total_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of analysed items."""
     return reports.total_items(_frames(spark, folder).analysis)
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Item counts per ABC, XYZ and combined class."""
     f = _frames(spark, folder)
     return reports.class_counts(f.abc, f.profile, f.analysis)
 
 
 def summary_row(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: item total and the three class-count maps."""
     return scenario.summary(_frames(spark, folder))
 
 
 def matrix_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Item counts per ABC and XYZ class pair."""
     return reports.matrix_counts(_frames(spark, folder).analysis)
 
 
 def matrix_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed three-by-three ABC-XYZ matrix."""
     return reports.matrix_pivot(reports.matrix_counts(_frames(spark, folder).analysis))
 
 
 def abc_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of analysed items in each ABC class."""
     return reports.abc_distribution(_frames(spark, folder).analysis)
 
 
 def sort_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysed items numbered by revenue, best seller first."""
     return reports.sort_by_revenue(_frames(spark, folder).analysis)
 
 
 def top_recommendation(spark: SparkSession, folder: str) -> DataFrame:
+    """Safety stock of the top-revenue analysed item."""
     f = _frames(spark, folder)
     return reports.top_recommendation(f.analysis, stock.safety_stock(f.analysis, 1.65, 1.0))
 
@@ -246,24 +276,29 @@ def dataset_matrix_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- hold-out checks and approximate dashboards ------------------------------
 
 def method_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive and moving-average errors on each item's held-out last month."""
     f = _frames(spark, folder)
     return backtest.method_backtest(f.analysis, f.series)
 
 
 def holt_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted Holt against naive on each item's held-out last month."""
     f = _frames(spark, folder)
     return backtest.holt_backtest(f.analysis, f.series)
 
 
 def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct items and exact lines per month."""
     return approx.distinct_items_per_month(_tx(spark, folder))
 
 
 def approx_pareto_item_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated share of items that bring 80 percent of revenue."""
     return approx.pareto_item_share(revenue.item_revenue(_tx(spark, folder)))
 
 
 def approx_abc_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """ABC classes from running shares with a bounded error."""
     return approx.approx_abc_analysis(revenue.item_revenue(_tx(spark, folder)), DEFAULT_CONFIG.abc_threshold)
 
 

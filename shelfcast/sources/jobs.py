@@ -15,34 +15,42 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Accept or reject each upload by extension and a test read."""
     return up.validate_files(_uploads(spark, folder)).select("file_id", "file_name", "ok", "error")
 
 
 def detect_delimiter(spark: SparkSession, folder: str) -> DataFrame:
+    """Separator and header width of each accepted CSV upload."""
     return up.detect_delimiter(_uploads(spark, folder))
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of accepted CSV uploads keyed by header name."""
     return up.csv_scan(_uploads(spark, folder))
 
 
 def excel_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled cells below the header row of accepted workbooks."""
     return up.excel_scan(_uploads(spark, folder))
 
 
 def map_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The four analysis roles of each accepted upload, as raw texts."""
     return up.map_columns(_uploads(spark, folder))
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Strictly parsed dates of uploads whose every date reads."""
     return up.parse_dates(_uploads(spark, folder))
 
 
 def parse_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Strictly parsed volumes and revenues of uploads whose every number reads."""
     return up.parse_numbers(_uploads(spark, folder))
 
 
 def quarantine_bad_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted uploads that cannot be analysed, and why."""
     return up.quarantine(_uploads(spark, folder))
 
 
