@@ -98,3 +98,18 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root, job, sql,
         assert_same(job(spark, folder), duck(folder, sql), keys)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_date_export_files_are_in_position_order(spark, data_root):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    folder = data_folder(data_root, "sf0.001")
+    written = jobs.sort_by_date(spark, folder)
+    path = written.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    positions = []
+    for part in sorted(glob.glob(path + "/part-*.parquet")):
+        positions.extend(pq.read_table(part, columns=["position"]).column("position").to_pylist())
+    assert positions == list(range(1, len(positions) + 1))
+    assert len(positions) == written.count()
