@@ -29,12 +29,18 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", none).otherwise(F.split(trimmed, SPACE_RUN))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, row_id: str | None = None) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
+    ``row_id`` names a column to add with a number for each row.  It is
+    written with the row, so it stays the same however often it is read, and
+    tells rows apart whose own ids are null or repeated.
+
     The written table cuts the lineage: a lost executor costs a re-read, not
     a new run of the job.  Tables stay in the folder after the job.
     """
+    if row_id is not None:
+        df = df.withColumn(row_id, F.monotonically_increasing_id())
     path = work_dir(df.sparkSession, "corpus", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

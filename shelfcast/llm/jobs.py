@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.llm import quality
+from shelfcast.llm import quality, simhash
 from shelfcast.sources.tables import read_table
 
 
@@ -14,3 +15,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rated = quality.rate_documents(docs, keep_columns=["doc_id"])
     return rated.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "kept", "p_good", "votes")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    found = simhash.near_duplicates(docs, shingle=3, distance=2, keep_columns=["doc_id"])
+    return found.select("doc.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        "component_id")
