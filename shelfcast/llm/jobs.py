@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import quality, simhash
+from shelfcast.llm import packing, quality, simhash
 from shelfcast.sources.tables import read_table
 
 
+def default_tokenizer() -> str:
+    """Path of the lower-case word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
@@ -23,3 +30,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(docs, shingle=3, distance=2, keep_columns=["doc_id"])
     return found.select("doc.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                         "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document placed in training sequences of 2048 tokens.
+
+    ``tokenizer`` is the path of the tokenizer file; by default the lower-case
+    word tokenizer in the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    packed = packing.pack_documents(docs, tokenizer or default_tokenizer(), length=2048, keep_columns=["doc_id"])
+    return packed.select("doc.doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
