@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import packing, quality, simhash
+from shelfcast.llm import packing, passages, quality, simhash
 from shelfcast.sources.tables import read_table
 
 
@@ -41,3 +41,10 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     packed = packing.pack_documents(docs, tokenizer or default_tokenizer(), length=2048, keep_columns=["doc_id"])
     return packed.select("doc.doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur elsewhere."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    cut = passages.remove_repeats(docs, size=35, keep_columns=["doc_id"])
+    return cut.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
