@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import packing, passages, quality, simhash
+from shelfcast.llm import packing, passages, quality, simhash, url_rules
 from shelfcast.sources.tables import read_table
 
 
@@ -48,3 +48,15 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     cut = passages.remove_repeats(docs, size=35, keep_columns=["doc_id"])
     return cut.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+URL_RULES = """
+    SELECT * FROM VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+                         ('net', '/es/', 'block'), ('net', '/fr/', 'block') AS rules(host, path, verdict)
+"""
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the rules on its host and path."""
+    pages = read_table(spark, folder, "pages", ["page_id", "url"])
+    return url_rules.judge(pages, spark.sql(URL_RULES)).select("doc.page_id", "host", "path", "rule", "verdict")
