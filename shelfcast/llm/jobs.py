@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import packing, passages, quality, simhash, url_rules
+from shelfcast.llm import mixing, packing, passages, quality, simhash, url_rules
 from shelfcast.sources.tables import read_table
 
 
@@ -60,3 +60,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by the rules on its host and path."""
     pages = read_table(spark, folder, "pages", ["page_id", "url"])
     return url_rules.judge(pages, spark.sql(URL_RULES)).select("doc.page_id", "host", "path", "rule", "verdict")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from each document, repeats counted."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "source"])
+    mixed = mixing.mix(docs, weights=[3, 1, 2], share=1.5, keep_columns=["doc_id"])
+    return mixed.select("doc.doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"))
