@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import mixing, packing, passages, quality, simhash, url_rules
+from shelfcast.llm import language, mixing, packing, passages, quality, simhash, url_rules
 from shelfcast.sources.tables import read_table
 
 
@@ -68,3 +68,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix(docs, weights=[3, 1, 2], share=1.5, keep_columns=["doc_id"])
     return mixed.select("doc.doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from learning."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    profiles = language.learn_profiles(docs.filter(~F.coalesce(held_out, F.lit(False))))
+    found = language.identify(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")),
+                              profiles, keep_columns=["doc_id", "held_out"])
+    return found.select("doc.*", "lang_pred", "score")
