@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import language, mixing, packing, passages, quality, simhash, url_rules
+from shelfcast.llm import language, mixing, packing, passages, quality, secret_scan, simhash, url_rules
 from shelfcast.sources.tables import read_table
 
 
@@ -78,3 +78,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language.identify(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")),
                               profiles, keep_columns=["doc_id", "held_out"])
     return found.select("doc.*", "lang_pred", "score")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every possible credential in the documents, with the probability that it is one."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "source"])
+    dictionary = secret_scan.frequent_words(docs)
+    model = secret_scan.train(secret_scan.example_findings(spark, dictionary), dictionary)
+    found = secret_scan.scan(docs, model, dictionary, path="source", keep_columns=["doc_id"])
+    return found.select("doc.doc_id", "start", F.length("value").cast("bigint").alias("length"),
+                        F.sha2("value", 256).alias("value_sha256"), "probability", "secret")
