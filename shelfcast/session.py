@@ -78,6 +78,17 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return path
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds written data; a missing folder or one left by a stopped write has none.
+
+    Storage errors are raised, so a passing failure is never taken for an
+    empty table.
+    """
+    files = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/[^_.]*")
+    found = files.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(files)
+    return found is not None and len(found) > 0
+
+
 _SHIPPED: set[int] = set()
 
 

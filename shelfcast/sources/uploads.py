@@ -32,7 +32,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
                                StructType)
 
 from shelfcast.session import ship_package
-from shelfcast.sources.workbook import WorkbookError, read_first_sheet
+from shelfcast.sources.workbook import WorkbookError, plain_number, read_first_sheet
 
 ACCEPTED_EXTENSIONS = ("csv", "xlsx", "xls")
 WORKBOOK_EXTENSIONS = ("xlsx", "xls")
@@ -63,6 +63,7 @@ CELL_SCHEMA = StructType([
     StructField("col_no", IntegerType()),
     StructField("text_value", StringType()),
     StructField("number_value", DoubleType()),
+    StructField("cell_text", StringType()),
 ])
 
 
@@ -122,10 +123,14 @@ def _count(text: Column, ch: str) -> Column:
 
 
 def _split_fields(line: Column, delimiter: Column) -> Column:
-    """Fields of a line split at delimiters outside double quotes, unquoted."""
+    """Fields of a line split at delimiters outside double quotes, unquoted.
+
+    Each field is matched from the delimiter before it, in one pass without
+    backtracking, so neither long fields nor many quotes are a problem.
+    """
     def split_on(d: str) -> Column:
-        pattern = ("\\" + d if d in "|" else d) + '(?=(?:[^"]*"[^"]*")*[^"]*$)'
-        return F.split(line, pattern, -1)
+        field = rf'[{d}]("[^"]*+(?:""[^"]*+)*+"[^{d}]*+|[^{d}]*+)'
+        return F.regexp_extract_all(F.concat(F.lit(d), line), F.lit(field), F.lit(1))
 
     parts = F.when(delimiter == ",", split_on(","))
     for d in DELIMITERS[1:]:
@@ -209,12 +214,15 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except WorkbookError:
                 continue
             for row, col, text, number in cells:
-                out.append((int(file_id), row - 1, col, text, number))
+                out.append((int(file_id), row - 1, col, text, number,
+                            plain_number(number) if text is None else text))
         yield pd.DataFrame(out, columns=[f.name for f in CELL_SCHEMA.fields])
 
 
 def excel_cells(uploads: DataFrame) -> DataFrame:
-    """``file_id, line_no, col_no, text_value, number_value`` of accepted workbooks.
+    """``file_id, line_no, col_no, text_value, number_value, cell_text`` of accepted workbooks.
+
+    ``cell_text`` is the text or the number in plain decimal notation.
 
     ``line_no`` is the sheet row minus one, so the header row is line 0.
     Decoding is per file on the executors; a file that does not open as a
@@ -226,23 +234,10 @@ def excel_cells(uploads: DataFrame) -> DataFrame:
     return books.mapInPandas(_cells, CELL_SCHEMA)
 
 
-def number_text(number: Column) -> Column:
-    """Shortest decimal text of a number; integral values without a fraction.
-
-    Fractions go through a decimal so that large values are not written in
-    scientific notation.
-    """
-    whole = F.when((number == F.floor(number)) & (F.abs(number) < F.lit(1e20)),
-                   number.cast("decimal(38,0)").cast("string"))
-    fraction = F.regexp_replace(number.cast("decimal(38,12)").cast("string"), "0+$", "")
-    return F.coalesce(whole, F.when(F.abs(number) < F.lit(1e20), fraction), number.cast("string"))
-
-
 def excel_scan(uploads: DataFrame) -> DataFrame:
     """One row per filled cell below the header row, with its column's header."""
     cells = excel_cells(uploads)
-    cell_text = F.coalesce(F.col("text_value"), number_text(F.col("number_value")))
-    headers = cells.filter(F.col("line_no") == 0).select("file_id", "col_no", cell_text.alias("header"))
+    headers = cells.filter(F.col("line_no") == 0).select("file_id", "col_no", F.col("cell_text").alias("header"))
     body = cells.filter(F.col("line_no") > 0)
     return (body.join(headers, ["file_id", "col_no"], "left")
             .select("file_id", "line_no", "col_no", "header", "text_value", "number_value"))
@@ -251,14 +246,12 @@ def excel_scan(uploads: DataFrame) -> DataFrame:
 def excel_lines(uploads: DataFrame) -> DataFrame:
     """Workbook data lines as ``file_id, line_no, header, values`` like :func:`csv_lines`."""
     cells = excel_cells(uploads)
-    text = null_token(F.coalesce(F.col("text_value"), number_text(F.col("number_value"))))
-    head_text = F.coalesce(F.col("text_value"), number_text(F.col("number_value")))
     header = (cells.filter(F.col("line_no") == 0)
               .groupBy("file_id")
-              .agg(F.array_sort(F.collect_list(F.struct("col_no", head_text.alias("h")))).alias("_h")))
+              .agg(F.array_sort(F.collect_list(F.struct("col_no", F.col("cell_text").alias("h")))).alias("_h")))
     lines = (cells.filter(F.col("line_no") > 0)
              .groupBy("file_id", "line_no")
-             .agg(F.map_from_entries(F.collect_list(F.struct("col_no", text.alias("v")))).alias("_v")))
+             .agg(F.map_from_entries(F.collect_list(F.struct("col_no", null_token(F.col("cell_text")).alias("v")))).alias("_v")))
     joined = lines.join(header, "file_id", "inner")
     return joined.select(
         "file_id", "line_no",

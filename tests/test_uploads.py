@@ -9,11 +9,13 @@ import csv
 import datetime as dt
 import io
 import zipfile
+from xml.etree import ElementTree as ET
 
 import pytest
 
 from shelfcast.sources import landing
 from shelfcast.sources import uploads as up
+from shelfcast.sources.workbook import _text
 
 SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -156,3 +158,60 @@ def test_ingest_lands_each_file_once(spark, uploads, scratch):
     assert landing.read_manifest(spark, scratch).count() == 8
     lines = spark.read.parquet(scratch + "/lines")
     assert lines.filter("file_id = 1").count() == 3
+
+
+def _files(spark, contents: dict[str, bytes]):
+    rows = [(k, 1, name, bytearray(data), dt.datetime(2024, 1, 1)) for k, (name, data) in enumerate(contents.items())]
+    return spark.createDataFrame(
+        rows, "file_id bigint, user_id bigint, file_name string, content binary, received_at timestamp_ntz")
+
+
+def test_long_quoted_fields(spark):
+    value = 'a"' * 50_000
+    text = "sku;note;qty\n" + "x;" + '"' + value.replace('"', '""') + ';;";3\n' + '"";"open;4\n' + '"a;b";;"1"'
+    lines = {r["line_no"]: r["values"] for r in up.csv_lines(_files(spark, {"long.csv": text.encode()})).collect()}
+    assert lines == {1: ["x", value + ";;", "3"], 2: [None, '"open', "4"], 3: ["a;b", None, "1"]}
+
+
+def test_damaged_workbooks_are_rejected_alone(spark):
+    """Three workbooks damaged on purpose beside a good one."""
+    good = workbook([[["sku", "qty"], ["k1", 2]]])
+
+    def changed(name: str, edit) -> bytes:
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(out, "w") as new:
+            for part in old.namelist():
+                new.writestr(part, edit(old.read(part)) if part == name else old.read(part))
+        return out.getvalue()
+
+    sheet = "xl/worksheets/sheet1.xml"
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as new:
+        for part in old.namelist():
+            new.writestr(part, old.read(part))
+        start = new.getinfo(sheet).header_offset + 30 + len(sheet)
+    broken = bytearray(packed.getvalue())
+    broken[start:start + 8] = b"\xff" * 8
+    files = _files(spark, {
+        "good.xlsx": good, "packed.xlsx": bytes(broken),
+        "string.xlsx": changed(sheet, lambda x: x.replace(b'<c r="A2" t="s"><v>2', b'<c r="A2" t="s"><v>99')),
+        "number.xlsx": changed(sheet, lambda x: x.replace(b"<v>2</v></c></row>", b"<v>two</v></c></row>"))})
+    verdicts = {r["file_name"]: r["ok"] for r in up.validate_files(files).collect()}
+    assert verdicts == {"good.xlsx": True, "packed.xlsx": False, "string.xlsx": False, "number.xlsx": False}
+    assert {r["file_id"] for r in up.excel_scan(files).collect()} == {0}
+
+
+def test_workbook_numbers_keep_their_value(spark):
+    numbers = [0.30000000000000004, 1e-13, 1e21, -2.0, 1234567.25, 5e-324]
+    files = _files(spark, {"n.xlsx": workbook([[["sku", "date", "qty", "amount"]] + [["k", "2024-01-01", 1, n] for n in numbers]])})
+    found = [r["revenue"] for r in up.canonical_rows(files).orderBy("line_no").collect()]
+    assert found == numbers
+
+
+def test_phonetic_guides_are_no_text():
+    item = ET.fromstring(f'<si xmlns="{SHEET_NS}"><r><t>A</t></r><r><t>B</t></r><rPh sb="0" eb="1"><t>zz</t></rPh></si>')
+    assert _text(item) == "AB"
+
+
+def test_typed_rows_keep_the_id_type(spark, uploads, scratch):
+    assert dict(landing.land_canonical(uploads, scratch + "/rows").dtypes)["file_id"] == "bigint"
