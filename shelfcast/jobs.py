@@ -293,13 +293,17 @@ def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_pareto_item_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated share of items that bring 80 percent of revenue."""
+    """Share of items that bring 80 percent of revenue."""
     return approx.pareto_item_share(revenue.item_revenue(_tx(spark, folder)))
 
 
 def approx_abc_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """ABC classes from running shares with a bounded error."""
-    return approx.approx_abc_analysis(revenue.item_revenue(_tx(spark, folder)), DEFAULT_CONFIG.abc_threshold)
+    """ABC classes of very many items.
+
+    The shares are exact: a bounded error would save nothing over the running
+    sum by range partitions.
+    """
+    return revenue.abc_analysis(_tx(spark, folder), DEFAULT_CONFIG.abc_threshold).drop("revenue_exact")
 
 
 def export_json_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,28 +1,19 @@
-"""Approximate answers for dashboards over very large ledgers.
+"""Answers for dashboards over very large ledgers.
 
 * :func:`distinct_items_per_month` -- HyperLogLog++ distinct counts per month
   (``approx_count_distinct``) with exact row counts, one aggregation.
 * :func:`pareto_item_share` -- the fraction of items that brings 80 % of
-  revenue, from a revenue histogram instead of a global sort: approximate
-  quantiles cut the items into value buckets, each bucket is summed (one
-  row per bucket reaches the driver, a bound set by the bucket count), and
-  the crossing bucket is interpolated.
-* :func:`approx_cumulative_share` -- running shares whose error is bounded
-  by a given share: items are bucketed by revenue value; buckets lighter
-  than the error bound take the bucket's midpoint, and only items of heavy
-  buckets are ordered exactly, by a range-partitioned running sum per
-  bucket.
+  revenue, counted from the running shares.  Their running sum is spread over
+  range partitions, which is faster than estimating it from value buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import EXACT, abc_label, month_end
-from shelfcast.operators.ordering import with_positions
-
-PARETO_BUCKETS = 2000
+from shelfcast.functions.columns import month_end
+from shelfcast.operators.revenue import cumulative_share
 
 
 def distinct_items_per_month(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -33,98 +24,11 @@ def distinct_items_per_month(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.count(F.lit(1)).alias("row_count")))
 
 
-def _cut_points(items: DataFrame, buckets: int) -> list[float]:
-    probs = [i / buckets for i in range(1, buckets)]
-    # ``buckets - 1`` numbers reach the driver.
-    cuts = items.approxQuantile("revenue", probs, 1.0 / (4 * buckets))
-    return sorted(set(float(c) for c in cuts))
-
-
-def _with_bucket(items: DataFrame, cuts: list[float], name: str) -> DataFrame:
-    """Add the value-bucket number of ``revenue`` (ties share a bucket).
-
-    ``Bucketizer`` does a binary search over the cut points in the JVM.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    splits = [float("-inf")] + cuts + [float("inf")]
-    out = Bucketizer(splits=splits, inputCol="revenue", outputCol=name, handleInvalid="keep").transform(items)
-    return out.withColumn(name, F.col(name).cast("int"))
-
+def pareto_item_share(items: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``item_share, items``: the share of items with ``cum_share`` up to ``threshold``.
 
-def pareto_item_share(items: DataFrame, threshold: float = 0.8, buckets: int = PARETO_BUCKETS) -> DataFrame:
-    """``item_share, items``: estimated share of items with cum_share <= threshold.
-
-    ``items`` holds ``item_id, revenue, revenue_exact`` per item.  Items are
-    counted into value buckets; walking buckets from the highest value down
-    gives the revenue above each bucket, and inside the bucket that crosses
-    the limit the count is interpolated by the bucket's mean revenue.
+    0 without items or revenue.  ``items`` holds ``item_id, revenue, revenue_exact``.
     """
-    spark = items.sparkSession
-    totals = items.agg(F.count(F.lit(1)).alias("n"), F.sum("revenue_exact").alias("t")).first()
-    n, total = int(totals["n"]), totals["t"]
-    if n == 0 or total is None or total == 0:
-        return spark.createDataFrame([(0.0, n)], "item_share double, items bigint")
-    if total < 0:
-        raise ValueError("total revenue is negative; shares are not meaningful")
-    cuts = _cut_points(items, buckets)
-    stats = (_with_bucket(items.select("revenue", "revenue_exact"), cuts, "bucket")
-             .groupBy("bucket").agg(F.count(F.lit(1)).alias("cnt"), F.sum("revenue_exact").alias("mass")))
-    # At most len(cuts) + 1 rows: one per value bucket.
-    rows = sorted(stats.collect(), key=lambda r: -r["bucket"])
-    limit = float(total) * threshold
-    above = 0.0
-    count = 0.0
-    for r in rows:
-        mass, cnt = float(r["mass"]), int(r["cnt"])
-        if above + mass <= limit:
-            above += mass
-            count += cnt
-            continue
-        if mass > 0 and cnt > 0:
-            mean = mass / cnt
-            count += min(cnt, max(0.0, (limit - above) / mean))
-        break
-    return spark.createDataFrame([(min(1.0, count / n), n)], "item_share double, items bigint")
-
-
-def approx_cumulative_share(items: DataFrame, max_error: float = 0.002,
-                            buckets: int = PARETO_BUCKETS) -> DataFrame:
-    """``item_id, revenue, revenue_exact, cum_share`` with |error| <= ``max_error``.
-
-    The share error of an item in a light bucket is at most half of the
-    bucket's absolute revenue mass over the total; buckets whose mass could
-    exceed the bound are ordered exactly.
-    """
-    total = items.agg(F.sum("revenue_exact").alias("_t"), F.sum(F.abs("revenue_exact")).alias("_a"))
-    cuts = _cut_points(items, buckets)
-    bucketed = _with_bucket(items, cuts, "_b")
-    stats = bucketed.groupBy("_b").agg(F.sum("revenue_exact").alias("_mass"),
-                                       F.sum(F.abs("revenue_exact")).alias("_abs"))
-    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per value bucket (at most ``buckets``): broadcast.
-    offsets = F.broadcast(stats.crossJoin(total).select(
-        "_b", "_mass", "_abs", "_t", "_a",
-        F.coalesce(F.sum("_mass").over(above), F.lit(0).cast(EXACT)).alias("_above")))
-    joined = bucketed.join(offsets, "_b", "inner")
-    heavy = F.col("_abs").cast("double") > F.lit(2 * max_error) * F.abs(F.col("_t").cast("double"))
-    light_rows = joined.filter(~heavy).withColumn(
-        "_cum", F.col("_above").cast("double") + F.col("revenue_exact").cast("double")
-        + (F.col("_mass") - F.col("revenue_exact")).cast("double") / 2)
-    # Heavy buckets are ordered exactly with the range-partitioned running
-    # sum keyed by bucket, which also splits a large group of equal revenues.
-    heavy_rows = with_positions(joined.filter(heavy), [F.col("revenue_exact").desc(), F.col("item_id").asc()],
-                                value="revenue_exact", keys=("_b",), running_col="_run")
-    heavy_rows = heavy_rows.withColumn(
-        "_cum", F.col("_above").cast("double") + F.col("_run").cast("double")).drop("_run", "position")
-    rows = light_rows.unionByName(heavy_rows)
-    share = F.when(F.col("_t") == 0, F.lit(None).cast("double")).otherwise(
-        F.col("_cum") / F.col("_t").cast("double"))
-    return rows.select("item_id", "revenue", "revenue_exact", share.alias("cum_share"))
-
-
-def approx_abc_analysis(items: DataFrame, threshold: float = 80.0, max_error: float = 0.002) -> DataFrame:
-    """ABC classes from :func:`approx_cumulative_share`."""
-    shares = approx_cumulative_share(items, max_error)
-    return shares.select("item_id", "revenue", "cum_share",
-                         abc_label("cum_share", threshold).alias("abc_category"))
+    counted = cumulative_share(items).agg(F.count_if(F.col("cum_share") <= threshold).alias("n"),
+                                          F.count(F.lit(1)).alias("items"))
+    return counted.select((F.col("n") / F.greatest("items", F.lit(1))).alias("item_share"), "items")

@@ -20,8 +20,6 @@ arrays of equal-length series at once.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 COARSE_STEP = 0.025
@@ -30,10 +28,6 @@ REFINE_STEPS = ((0.005, 5),)
 # Pattern-search polish after the grids: first step and number of rounds.
 POLISH_STEP = 0.0025
 POLISH_ROUNDS = 6
-# Longest series whose coarse errors come from cached matrices (memory is
-# 8 * n * n * grid bytes per length, about 110 MB for all lengths up to
-# 36); longer ones run the recursion.
-MATRIX_MAX_MONTHS = 36
 # Elements per temporary array (series x grid points x months).
 CHUNK_ELEMENTS = 4_000_000
 
@@ -47,187 +41,22 @@ def _grid(step: float) -> np.ndarray:
 COARSE_GRID = _grid(COARSE_STEP)
 
 
-def _terms(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
-    """Prediction pieces for series ``y`` (S, n) and parameters (P, G).
-
-    ``P`` is 1 (one grid shared by all series) or S.  Returns ``r`` (S, G, n):
-    the errors of a run started from a zero state, and ``h1``, ``h2``
-    (P, G, n): the predictions of a run with no data started from state
-    (1, 0) and (0, 1).  Errors of a run started from (level0, trend0) are
-    ``r - h1 * level0 - h2 * trend0``.
-    """
-    s, n = y.shape
-    p, g = alpha.shape
-    r = np.empty((s, g, n))
-    h1 = np.empty((p, g, n))
-    h2 = np.empty((p, g, n))
-    one_a = 1.0 - alpha
-    one_b = 1.0 - beta
-    lz = np.zeros((s, g))
-    bz = np.zeros((s, g))
-    l1 = np.ones((p, g))
-    b1 = np.zeros((p, g))
-    l2 = np.zeros((p, g))
-    b2 = np.ones((p, g))
-    for t in range(n):
-        yt = y[:, t][:, None]
-        pz = lz + bz
-        r[:, :, t] = yt - pz
-        nl = alpha * yt + one_a * pz
-        bz = beta * (nl - lz) + one_b * bz
-        lz = nl
-        p1 = l1 + b1
-        h1[:, :, t] = p1
-        nl = one_a * p1
-        b1 = beta * (nl - l1) + one_b * b1
-        l1 = nl
-        p2 = l2 + b2
-        h2[:, :, t] = p2
-        nl = one_a * p2
-        b2 = beta * (nl - l2) + one_b * b2
-        l2 = nl
-    return r, h1, h2
-
-
-@lru_cache(maxsize=256)
-def _coarse_terms(n: int):
-    """Data-free pieces of the coarse grid for series of length ``n`` (cached)."""
-    alpha = COARSE_GRID[None, :, 0]
-    beta = COARSE_GRID[None, :, 1]
-    _, h1, h2 = _terms(np.zeros((1, n)), alpha, beta)
-    a11 = (h1 * h1).sum(-1)
-    a12 = (h1 * h2).sum(-1)
-    a22 = (h2 * h2).sum(-1)
-    return h1, h2, a11, a12, a22
-
-
-def _zero_start_errors(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
-    """Errors of runs started from a zero state, (S, G, n).
-
-    Uses the error form of the recursion: with ``p = l + b`` and
-    ``r = y - p``, the update is ``l = p + alpha r`` and ``b = b + alpha beta r``.
-    """
-    s, n = y.shape
-    g = alpha.shape[1]
-    a = np.broadcast_to(alpha, (s, g))
-    ab = np.broadcast_to(alpha * beta, (s, g))
-    out = np.empty((n, s, g))
-    level = np.zeros((s, g))
-    trend = np.zeros((s, g))
-    pred = np.empty((s, g))
-    step = np.empty((s, g))
-    for t in range(n):
-        np.add(level, trend, out=pred)
-        r = out[t]
-        np.subtract(y[:, t][:, None], pred, out=r)
-        np.multiply(a, r, out=step)
-        np.add(pred, step, out=level)
-        np.multiply(ab, r, out=step)
-        np.add(trend, step, out=trend)
-    return np.moveaxis(out, 0, -1)
-
-
-@lru_cache(maxsize=None)
-def _coarse_matrices(n: int):
-    """Linear maps giving the coarse-grid least-squares terms of any series of length n.
-
-    With zero-start predictions ``P = y T`` (``T`` from unit impulses), the
-    terms are ``c_i = y . (h_i - T h_i)`` and ``r.r = |y|^2 + y' B y`` with
-    ``B = T T' - T - T'`` per grid point.
-    """
-    h1, h2, a11, a12, a22 = _coarse_terms(n)
-    eye = np.eye(n)
-    r = _zero_start_errors(eye, COARSE_GRID[None, :, 0], COARSE_GRID[None, :, 1])
-    t = eye[:, None, :] - r                      # (k, g, t): response at t to a unit at k
-    tg = np.ascontiguousarray(np.transpose(t, (1, 0, 2)))   # (g, k, t)
-    u1 = h1[0] - (tg @ h1[0][:, :, None])[:, :, 0]
-    u2 = h2[0] - (tg @ h2[0][:, :, None])[:, :, 0]
-    tt = tg @ np.transpose(tg, (0, 2, 1))        # (g, k, l)
-    b = tt - tg - np.transpose(tg, (0, 2, 1))
-    flat = np.ascontiguousarray(np.transpose(b, (1, 0, 2)).reshape(n, -1))
-    return u1.T.copy(), u2.T.copy(), flat, a11[0], a12[0], a22[0]
-
-
-def _coarse_loop_sums(y: np.ndarray, h1: np.ndarray, h2: np.ndarray):
-    """``sum h1 r``, ``sum h2 r`` and ``sum r^2`` over the coarse grid, run month by month."""
-    s, n = y.shape
-    g = COARSE_GRID.shape[0]
-    a = COARSE_GRID[None, :, 0]
-    ab = (COARSE_GRID[:, 0] * COARSE_GRID[:, 1])[None, :]
-    level = np.zeros((s, g))
-    trend = np.zeros((s, g))
-    c1 = np.zeros((s, g))
-    c2 = np.zeros((s, g))
-    rr = np.zeros((s, g))
-    r = np.empty((s, g))
-    tmp = np.empty((s, g))
-    for t in range(n):
-        np.add(level, trend, out=tmp)
-        np.subtract(y[:, t][:, None], tmp, out=r)
-        c1 += h1[:, t] * r
-        c2 += h2[:, t] * r
-        rr += r * r
-        level = tmp + a * r
-        trend += ab * r
-    return c1, c2, rr
-
-
-def _solve_coarse(y: np.ndarray):
-    """Best starting state and error for every coarse grid point.
-
-    The error uses the closed form of the least-squares fit and is only
-    used to pick where to refine (refinements use exact residuals).
-    """
-    s, n = y.shape
-    if n <= MATRIX_MAX_MONTHS:
-        u1, u2, flat, a11, a12, a22 = _coarse_matrices(n)
-        c1 = y @ u1
-        c2 = y @ u2
-        g = a11.shape[0]
-        z = (y @ flat).reshape(s, g, n)
-        rr = np.einsum("sgl,sl->sg", z, y) + np.einsum("sl,sl->s", y, y)[:, None]
-    else:
-        h1, h2, a11, a12, a22 = _coarse_terms(n)
-        a11, a12, a22 = a11[0], a12[0], a22[0]
-        c1, c2, rr = _coarse_loop_sums(y, h1[0], h2[0])
-    det = a11 * a22 - a12 * a12
-    regular = np.abs(det) > 1e-10 * np.maximum(a11 * a22, 1e-300)
-    safe = np.where(regular, det, 1.0)
-    l0 = (a22 * c1 - a12 * c2) / safe
-    b0 = (a11 * c2 - a12 * c1) / safe
-    if not np.all(regular):
-        # rank-one grid points: minimum-norm starting state
-        trace = a11 + a22
-        use_first = a11 >= a22
-        v1 = np.where(use_first, a11, a12)
-        v2 = np.where(use_first, a12, a22)
-        norm = np.sqrt(v1 * v1 + v2 * v2)
-        norm = np.where(norm > 0, norm, 1.0)
-        v1, v2 = v1 / norm, v2 / norm
-        proj = (v1 * c1 + v2 * c2) / np.where(trace > 0, trace, 1.0)
-        proj = np.where(trace > 0, proj, 0.0)
-        l0 = np.where(regular, l0, proj * v1)
-        b0 = np.where(regular, b0, proj * v2)
-    sse = np.maximum(rr - (l0 * c1 + b0 * c2), 0.0)
-    return l0, b0, sse
-
-
 def _normal_sums(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
     """Least-squares sums for every series and parameter pair, (S, G) each.
 
     Runs the data recursion from a zero state and the two data-free unit
     recursions in error form, accumulating ``sum h1^2, h1 h2, h2^2``,
     ``sum h1 r, h2 r`` and ``sum r^2`` on the fly: nothing of size
-    series x grid x months is kept.
+    series x grid x months is kept.  Where all series share the parameters
+    (``alpha`` of one row), the unit recursions run once for all of them.
     """
-    s, n = y.shape
-    shape = np.broadcast_shapes((s, 1), alpha.shape)
-    a = np.broadcast_to(alpha, shape)
-    ab = np.broadcast_to(alpha * beta, shape)
+    n = y.shape[1]
+    shape = np.broadcast_shapes((y.shape[0], 1), alpha.shape)
+    a, ab = alpha, alpha * beta
     lz, bz = np.zeros(shape), np.zeros(shape)
-    l1, b1 = np.ones(shape), np.zeros(shape)
-    l2, b2 = np.zeros(shape), np.ones(shape)
-    sums = {k: np.zeros(shape) for k in ("a11", "a12", "a22", "c1", "c2", "rr")}
+    l1, b1 = np.ones(alpha.shape), np.zeros(alpha.shape)
+    l2, b2 = np.zeros(alpha.shape), np.ones(alpha.shape)
+    sums = {k: np.zeros(alpha.shape) for k in ("a11", "a12", "a22")} | {k: np.zeros(shape) for k in ("c1", "c2", "rr")}
     for t in range(n):
         r = y[:, t][:, None] - (lz + bz)
         p1 = l1 + b1
@@ -361,8 +190,8 @@ def fit_equal_length(y: np.ndarray) -> np.ndarray:
     scale = 1.0 + np.einsum("sn,sn->s", y, y)
     a = np.empty(s)
     b = np.empty(s)
-    for part in _chunks(s, COARSE_GRID.shape[0] * n):
-        _, _, sse = _solve_coarse(y[part])
+    for part in _chunks(s, 8 * COARSE_GRID.shape[0]):
+        _, _, sse = _solve(y[part], COARSE_GRID[None, :, 0], COARSE_GRID[None, :, 1])
         idx = _pick(sse, scale[part])
         a[part] = COARSE_GRID[idx, 0]
         b[part] = COARSE_GRID[idx, 1]

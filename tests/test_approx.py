@@ -1,4 +1,4 @@
-"""Approximate shares and counts stay within their stated error."""
+"""Dashboard shares and counts stay within their stated error."""
 
 from __future__ import annotations
 
@@ -14,21 +14,6 @@ from shelfcast.operators import approx, revenue
 from shelfcast.sources.tables import read_ledger
 
 
-@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
-def test_approx_shares_within_bound(spark, data_root, folder_name):
-    folder = data_folder(data_root, folder_name)
-    items = revenue.item_revenue(jobs._tx(spark, folder))
-    exact = {r["item_id"]: r["cum_share"] for r in revenue.cumulative_share(items).collect()}
-    got = approx.approx_abc_analysis(items).collect()
-    assert len(got) == len(exact)
-    for r in got:
-        assert abs(r["cum_share"] - exact[r["item_id"]]) <= 0.002 + 1e-12
-        e = exact[r["item_id"]]
-        if abs(e - 0.8) > 0.002 and abs(e - 0.9500000000000001) > 0.002:
-            want = "A" if e <= 0.8 else ("B" if e <= 0.9500000000000001 else "C")
-            assert r["abc_category"] == want
-
-
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
 def test_pareto_share_within_bound(spark, data_root, folder_name):
     folder = data_folder(data_root, folder_name)
@@ -50,11 +35,14 @@ def test_distinct_items_within_five_percent(spark, data_root):
     assert read_ledger(spark, folder).count() > 0
 
 
-def test_large_tie_of_equal_revenues(spark):
-    # made-up items: a third share one revenue value
-    rows = [(f"t{k:03d}", 10.0) for k in range(300)] + [(f"u{k:03d}", float(k % 37) + 0.5) for k in range(600)]
-    items = revenue.item_revenue(spark.createDataFrame(rows, "item_id string, revenue double"))
-    exact = {r["item_id"]: r["cum_share"] for r in revenue.cumulative_share(items, partitions=4).collect()}
-    got = approx.approx_cumulative_share(items).collect()
-    assert len(got) == len(exact)
-    assert max(abs(r["cum_share"] - exact[r["item_id"]]) for r in got) <= 0.002 + 1e-12
+def test_pareto_share_by_hand(spark):
+    """Made-up items, one table with more returns than sales."""
+    def share(*revenues):
+        rows = [(f"i{k}", float(r)) for k, r in enumerate(revenues)]
+        return tuple(approx.pareto_item_share(revenue.item_revenue(
+            spark.createDataFrame(rows, "item_id string, revenue double"))).first())
+
+    assert share(50, 30, 20) == (2 / 3, 3)
+    assert share(10, -30) == (0.5, 2)  # shares -0.5 and 1
+    assert share(5, -5) == (0.0, 2)
+    assert share() == (0.0, 0)
