@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import ntz
+from shelfcast.session import has_data
 
 BUCKET = "bucket"
 DELETED = "deleted_at"
@@ -176,11 +177,7 @@ class HistoryStore:
         self.delete("runs", run_keys, when)
 
     def _exists(self, table: str) -> bool:
-        try:
-            self.raw(table)
-            return True
-        except Exception:
-            return False
+        return has_data(self.spark, self.path(table))
 
     def delete_project(self, project_id: int, when: dt.datetime | None = None) -> None:
         """Delete a project, its runs and, by cascade, their results."""

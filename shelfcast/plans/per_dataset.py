@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import reports
 from shelfcast.plans.scenario import analyse
+from shelfcast.session import has_data
 
 KEYS = ("dataset_id",)
 
@@ -25,10 +26,12 @@ def analysis_per_dataset(tx: DataFrame, threshold: float = 80.0) -> DataFrame:
 
 
 def _finished(spark: SparkSession, out: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(out).select("dataset_id").distinct()
-    except Exception:
-        return None
+    return _written(spark, out).select("dataset_id").distinct() if has_data(spark, out) else None
+
+
+def _written(spark: SparkSession, out: str) -> DataFrame:
+    # Spark guesses the type of a partition column from its folder names.
+    return spark.read.parquet(out).withColumn("dataset_id", F.col("dataset_id").cast("bigint"))
 
 
 def run_per_dataset(tx: DataFrame, out: str, threshold: float = 80.0) -> DataFrame:
@@ -40,7 +43,7 @@ def run_per_dataset(tx: DataFrame, out: str, threshold: float = 80.0) -> DataFra
     result = analysis_per_dataset(todo, threshold).repartition("dataset_id")
     (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset_id").parquet(out))
-    return spark.read.parquet(out)
+    return _written(spark, out)
 
 
 def matrix_per_dataset(analysis: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import EXACT, month_end
+from shelfcast.session import has_data
 
 
 def _monthly(tx: DataFrame) -> DataFrame:
@@ -44,11 +45,9 @@ class MonthlyDemandStore:
         self.spark.createDataFrame([(load_id,)], "load_id string").write.mode("append").parquet(self.log)
 
     def merged(self, load_id: str) -> bool:
-        try:
-            log = self.spark.read.parquet(self.log)
-        except Exception:
+        if not has_data(self.spark, self.log):
             return False
-        return log.filter(F.col("load_id") == load_id).limit(1).count() > 0
+        return self.spark.read.parquet(self.log).filter(F.col("load_id") == load_id).limit(1).count() > 0
 
     def merge(self, tx: DataFrame, load_id: str) -> bool:
         """Upsert cleaned lines by item and month; False when the load was merged before."""
