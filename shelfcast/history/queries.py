@@ -95,18 +95,18 @@ def load_saved_analysis(results: DataFrame, runs: DataFrame) -> DataFrame:
 
 def saved_summary_counts(results: DataFrame) -> DataFrame:
     """Class counts of every saved result from its stored summary, plus a total row."""
-    summary = F.from_json("result_json", SUMMARY_TYPE)["summary"]
-    base = results.select("results_id", "run_id", summary.alias("_s"))
+    summary = F.col("_s")
 
-    def dim(name: str, field: str) -> DataFrame:
-        return base.select("results_id", "run_id", F.lit(name).alias("dimension"),
-                           F.explode(F.col("_s")[field]).alias("category", "items"))
+    def counts(name: str, field: str):
+        return F.transform(F.map_entries(summary[field]), lambda e: F.struct(
+            F.lit(name).alias("dimension"), e["key"].alias("category"), e["value"].alias("items")))
 
-    total = base.filter(F.col("_s").isNotNull() & F.col("_s.total_items").isNotNull()).select(
-        "results_id", "run_id", F.lit("total").alias("dimension"), F.lit("all").alias("category"),
-        F.col("_s.total_items").alias("items"))
-    return (dim("abc", "abc_counts").unionByName(dim("xyz", "xyz_counts"))
-            .unionByName(dim("final", "final_categories")).unionByName(total))
+    total = F.when(summary["total_items"].isNotNull(), F.array(F.struct(
+        F.lit("total").alias("dimension"), F.lit("all").alias("category"), summary["total_items"].alias("items"))))
+    parts = F.array(counts("abc", "abc_counts"), counts("xyz", "xyz_counts"), counts("final", "final_categories"), total)
+    return (results.select("results_id", "run_id", F.from_json("result_json", SUMMARY_TYPE)["summary"].alias("_s"))
+            .select("results_id", "run_id", F.explode(F.flatten(F.filter(parts, lambda p: p.isNotNull()))).alias("_c"))
+            .select("results_id", "run_id", "_c.*"))
 
 
 def latest_result_per_run(results: DataFrame) -> DataFrame:
@@ -147,20 +147,15 @@ def saved_result_diff(results: DataFrame) -> DataFrame:
     ends = (results.groupBy("run_id")
             .agg(F.min(key).alias("_first"), F.max(key).alias("_last"), F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") >= 2))
-    chosen = ends.select(F.col("run_id").alias("_run"), F.col("_first.results_id").alias("_first_id"),
-                         F.col("_last.results_id").alias("_last_id"))
-    reports = load_saved_reports(results).select("results_id", "run_id", "item_id", "category")
-
-    def side(id_col: str, name: str) -> DataFrame:
-        cond = (F.col("run_id") == F.col("_run")) & (F.col("results_id") == F.col(id_col))
-        return reports.join(chosen, cond, "inner").select("run_id", "item_id",
-                                                          F.col("category").alias(name))
-
-    old = side("_first_id", "old_category")
-    new = side("_last_id", "new_category")
-    both = old.join(new, ["run_id", "item_id"], "full_outer")
-    return both.filter(~F.col("old_category").eqNullSafe(F.col("new_category"))).select(
-        "run_id", "item_id", "old_category", "new_category")
+    # Only the two reports of each such run are parsed.
+    sides = ends.select(F.explode(F.array(
+        F.struct(F.col("_first.results_id").alias("results_id"), F.lit(True).alias("_old")),
+        F.struct(F.col("_last.results_id").alias("results_id"), F.lit(False).alias("_old")))).alias("_e")).select("_e.*")
+    reports = load_saved_reports(results.join(sides.select("results_id"), "results_id", "left_semi"))
+    listed = reports.join(sides, "results_id").groupBy("run_id", "item_id").agg(
+        F.max(F.when(F.col("_old"), F.col("category"))).alias("old_category"),
+        F.max(F.when(~F.col("_old"), F.col("category"))).alias("new_category"))
+    return listed.filter(~F.col("old_category").eqNullSafe(F.col("new_category")))
 
 
 def config_validation(runs: DataFrame) -> DataFrame:

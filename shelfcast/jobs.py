@@ -151,8 +151,7 @@ def class_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_method(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast method of each analysed item, with the short-history fallback."""
-    frames = _frames(spark, folder)
-    return forecast.assign_method(frames.analysis, frames.series, DEFAULT_CONFIG.methods)
+    return forecast.assign_method(_frames(spark, folder).analysis, DEFAULT_CONFIG.methods)
 
 
 def forecast_naive(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,8 +181,7 @@ DISPATCH_METHODS = {"A": "sma", "B": "ets"}
 
 def forecast_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast by a user's method map with an unknown and a missing class."""
-    frames = _frames(spark, folder)
-    return forecast.forecast_dispatch(frames.analysis, frames.series, DISPATCH_METHODS)
+    return forecast.forecast_dispatch(_frames(spark, folder).analysis, DISPATCH_METHODS)
 
 
 def safety_stock(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,9 +192,7 @@ def safety_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_need(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded forecast, safety stock and total need per item."""
-    frames = _frames(spark, folder)
-    forecasts = forecast.forecast_dispatch(frames.analysis, frames.series, DISPATCH_METHODS)
-    return stock.total_need(forecasts, stock.safety_stock(frames.analysis, 1.65, 1.0))
+    return stock.total_need(forecast.with_forecast(_frames(spark, folder).analysis, DISPATCH_METHODS), 1.65, 1.0)
 
 
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:

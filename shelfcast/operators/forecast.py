@@ -140,14 +140,11 @@ def effective_method(method: Column, months: Column) -> Column:
     return F.when((months < MIN_HISTORY) | ~method.isin(*KNOWN_METHODS), F.lit("naive")).otherwise(method)
 
 
-def assign_method(analysis: DataFrame, series: DataFrame,
-                  methods: Mapping[str, str] | None = None) -> DataFrame:
+def assign_method(analysis: DataFrame, methods: Mapping[str, str] | None = None) -> DataFrame:
     """``item_id, abc_category, months, method, effective_method``."""
-    joined = analysis.select("item_id", "abc_category").join(
-        series.select("item_id", "months"), "item_id", "inner")
     method = method_of("abc_category", methods)
-    return joined.select("item_id", "abc_category", "months", method.alias("method"),
-                         effective_method(method, F.col("months")).alias("effective_method"))
+    return analysis.select("item_id", "abc_category", "months", method.alias("method"),
+                           effective_method(method, F.col("months")).alias("effective_method"))
 
 
 def dispatch(method_col: Column, series_col: Column) -> tuple[Column, Column]:
@@ -168,14 +165,23 @@ def dispatch(method_col: Column, series_col: Column) -> tuple[Column, Column]:
     return used, value
 
 
-def forecast_dispatch(analysis: DataFrame, series: DataFrame,
-                      methods: Mapping[str, str] | None = None) -> DataFrame:
+def with_forecast(analysis: DataFrame, methods: Mapping[str, str] | None = None) -> DataFrame:
+    """Add ``method_used`` and the unrounded ``forecast`` to analysed items.
+
+    Items go through Python only if some class may use the Holt fit.
+    """
+    chosen = DEFAULT_METHODS if methods is None else methods
+    rows = analysis.withColumn("_m", effective_method(method_of("abc_category", chosen), F.col("months")))
+    if "holt" in chosen.values():
+        ship_package(analysis.sparkSession)
+        used, value = dispatch(F.col("_m"), F.col("series"))
+        rows = spread(rows)
+    else:
+        used = F.col("_m")
+        value = F.when(used == "sma", sma_forecast("series")).otherwise(naive_forecast("series"))
+    return rows.withColumns({"method_used": used, "forecast": value}).drop("_m")
+
+
+def forecast_dispatch(analysis: DataFrame, methods: Mapping[str, str] | None = None) -> DataFrame:
     """``item_id, abc_category, method_used, forecast`` for analysed items."""
-    ship_package(analysis.sparkSession)
-    joined = analysis.select("item_id", "abc_category").join(
-        series.select("item_id", "months", "series"), "item_id", "inner")
-    method = effective_method(method_of("abc_category", methods), F.col("months"))
-    with_method = spread(joined.withColumn("_m", method))
-    used, value = dispatch(F.col("_m"), F.col("series"))
-    return with_method.select("item_id", "abc_category", used.alias("method_used"),
-                              value.alias("forecast"))
+    return with_forecast(analysis, methods).select("item_id", "abc_category", "method_used", "forecast")

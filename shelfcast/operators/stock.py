@@ -36,11 +36,11 @@ def safety_stock(stats: DataFrame, z: float = 1.65, lead_time: float = 1.0) -> D
     return stats.select("item_id", safety_stock_value("std", z, lead_time).alias("safety_stock"))
 
 
-def total_need(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
-    """``item_id, forecast, safety_stock, total_need`` (forecast rounded)."""
-    joined = forecasts.select("item_id", "forecast").join(stock, "item_id", "inner")
-    return joined.select("item_id", round2("forecast").alias("forecast"), "safety_stock",
-                         total_need_value("forecast", "safety_stock").alias("total_need"))
+def total_need(forecasts: DataFrame, z: float = 1.65, lead_time: float = 1.0) -> DataFrame:
+    """``item_id, forecast, safety_stock, total_need`` of items with ``forecast`` and ``std`` (forecast rounded)."""
+    safety = safety_stock_value("std", z, lead_time)
+    return forecasts.select("item_id", round2("forecast").alias("forecast"), safety.alias("safety_stock"),
+                            total_need_value(F.col("forecast"), safety).alias("total_need"))
 
 
 def service_level_sweep(stats: DataFrame, levels=None, lead_times=SWEEP_LEAD_TIMES) -> DataFrame:

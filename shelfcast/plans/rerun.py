@@ -30,7 +30,7 @@ from shelfcast.functions.columns import EXACT, abc_label, final_category, month_
 from shelfcast.history.queries import CONFIG_TYPE, config_validation
 from shelfcast.operators import forecast
 from shelfcast.plans.scenario import analyse_months
-from shelfcast.session import ship_package
+from shelfcast.session import checkpoint_dir, ship_package
 
 VARIANT = ("dataset_id", "zero_fill")
 
@@ -73,6 +73,9 @@ def rerun(runs: DataFrame, ledger: DataFrame) -> DataFrame:
         "item_id", F.coalesce("item_id", F.lit("0")))
     months = (sums.groupBy(*VARIANT, "item_id", "month")
               .agg(F.sum("revenue_exact").alias("revenue_exact"), F.sum("volume_exact").alias("volume_exact")))
+    # Shares, series and Holt fits all start from these sums: one scan of the ledger serves them all.
+    checkpoint_dir(runs.sparkSession)
+    months = months.checkpoint(eager=True)
     frames = analyse_months(months, keys=VARIANT)
     on = [*VARIANT, "item_id"]
     shared = frames.abc.select(*on, "revenue", "cum_share").join(

@@ -119,10 +119,10 @@ def test_cv_limits_and_negative_mean(spark):
 def test_dispatch_fallbacks(spark):
     df = _series_frame(spark, [[4, 8], [1, 2, 9], [-10, -20, -30]]).withColumn(
         "abc_category", F.lit("A"))
-    got = {r["item_id"]: r for r in forecast.forecast_dispatch(df, df, {"A": "ets"}).collect()}
+    got = {r["item_id"]: r for r in forecast.forecast_dispatch(df, {"A": "ets"}).collect()}
     assert got["i0"]["forecast"] == 8 and got["i0"]["method_used"] == "naive"
     assert got["i1"]["forecast"] == 9
-    sma = {r["item_id"]: r for r in forecast.forecast_dispatch(df, df, {"A": "sma"}).collect()}
+    sma = {r["item_id"]: r for r in forecast.forecast_dispatch(df, {"A": "sma"}).collect()}
     assert sma["i0"]["forecast"] == 8 and sma["i0"]["method_used"] == "naive"
     assert sma["i2"]["forecast"] == pytest.approx(-20)
 
