@@ -23,10 +23,10 @@ from shelfcast.config import ScenarioConfig, service_level_z
 from shelfcast.functions.columns import ntz
 from shelfcast.history import export
 from shelfcast.operators import approx, backtest, cleaning, demand, forecast, reports, revenue, stock
-from shelfcast.plans import per_dataset, periods, scenario, upsert
+from shelfcast.plans import datasets, per_dataset, periods, scenario, spellings, upsert
 from shelfcast.session import work_dir
 from shelfcast.sources.tables import LEDGER_ANALYSIS_COLUMNS as LEDGER_COLUMNS
-from shelfcast.sources.tables import read_ledger
+from shelfcast.sources.tables import read_ledger, read_table
 
 DEFAULT_CONFIG = ScenarioConfig.default()
 
@@ -269,6 +269,25 @@ def dataset_matrix_counts(spark: SparkSession, folder: str) -> DataFrame:
     return per_dataset.matrix_per_dataset(per_dataset.analysis_per_dataset(tx, DEFAULT_CONFIG.abc_threshold))
 
 
+def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset, the items to reorder and how much of each."""
+    tx = cleaning.ledger_transactions(read_ledger(spark, folder, ("dataset_id",) + LEDGER_COLUMNS),
+                                      "zeros", keep=("dataset_id", "line_id"))
+    return datasets.reorder_plan(datasets.needs(tx, DEFAULT_CONFIG), read_table(spark, folder, "stock_on_hand"))
+
+
+def upload_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every upload landed as a dataset and analysed on its own."""
+    return datasets.upload_reports(spark, read_table(spark, folder, "upload_files"), work_dir(spark, "landing"),
+                                   DEFAULT_CONFIG)
+
+
+def merge_code_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Item codes that differ only in letter case or outer blanks, and their classes once merged."""
+    return spellings.merge_code_spellings(_tx(spark, folder), read_ledger(spark, folder, ("sku",)),
+                                          DEFAULT_CONFIG.abc_threshold)
+
+
 # --- hold-out checks and approximate dashboards ------------------------------
 
 def method_backtest(spark: SparkSession, folder: str) -> DataFrame:

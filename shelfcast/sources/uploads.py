@@ -13,12 +13,11 @@ with the raw bytes in ``content``.  The pipeline:
 3. :func:`excel_cells` -- decode workbooks on the executors, one file per
    row, into one row per filled cell.
 4. :func:`map_columns` -- bind the four analysis roles by exact header name.
-5. :func:`typed_lines` -- strict dates and numbers; one unreadable value
+5. :func:`typed_files` -- strict dates and numbers; one unreadable value
    rejects its whole file.
 
-Only workbook decoding runs Python (``mapInPandas`` / a pandas UDF); the
-rest is built-in functions.  Per-file decisions are aggregations keyed by
-``file_id``.
+Only workbook decoding runs Python; the rest is built-in functions.  Each file
+stays one row until it is judged as a whole.
 """
 
 from __future__ import annotations
@@ -26,9 +25,10 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
 from shelfcast.session import ship_package
@@ -90,19 +90,21 @@ def workbook_check(content: pd.Series, file_name: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"ok": ok, "error": errors, "data_rows": pd.array(rows, dtype="Int64")})
 
 
+def _text_error(ext: Column) -> Column:
+    """Why a file is rejected without opening it as a workbook; null if nothing speaks against it."""
+    csv = ext == "csv"
+    return (F.when(ext.isNull() | ~ext.isin(*ACCEPTED_EXTENSIONS), F.lit("unsupported file type; use csv, xlsx or xls"))
+            .when(csv & (F.octet_length("content") == 0), F.lit("empty file"))
+            .when(csv & ~F.is_valid_utf8(F.col("content").cast("string")), F.lit("file is not valid UTF-8 text")))
+
+
 def validate_files(uploads: DataFrame) -> DataFrame:
     """``file_id, file_name, ok, error`` (plus ``ext``, ``data_rows`` for workbooks)."""
     ship_package(uploads.sparkSession)
     ext = extension("file_name")
     is_book = ext.isin(*WORKBOOK_EXTENSIONS)
     book = workbook_check(F.when(is_book, F.col("content")), F.col("file_name"))
-    size = F.octet_length("content")
-    utf8 = F.is_valid_utf8(F.col("content").cast("string"))
-    error = (F.when(ext.isNull() | ~ext.isin(*ACCEPTED_EXTENSIONS),
-                    F.lit("unsupported file type; use csv, xlsx or xls"))
-             .when((ext == "csv") & (size == 0), F.lit("empty file"))
-             .when((ext == "csv") & ~utf8, F.lit("file is not valid UTF-8 text"))
-             .when(is_book & ~F.col("_book.ok"), F.col("_book.error")))
+    error = F.coalesce(_text_error(ext), F.when(is_book & ~F.col("_book.ok"), F.col("_book.error")))
     return (uploads.withColumn("_book", book)
             .select("file_id", "file_name", error.isNull().alias("ok"), error.alias("error"),
                     ext.alias("ext"), F.col("_book.data_rows").alias("book_rows")))
@@ -170,6 +172,13 @@ def detect_delimiter(uploads: DataFrame) -> DataFrame:
     return csv_files(uploads).select("file_id", "delimiter", F.size("header").cast("int").alias("header_fields"))
 
 
+def _data_lines(text: Column) -> Column:
+    """The lines below the header; a final line break adds none."""
+    lines = F.split(text, "\r?\n", -1)
+    last = F.when(F.element_at(lines, -1) == "", 2).otherwise(1)
+    return F.slice(lines, 2, F.greatest(F.size(lines) - last, F.lit(0)))
+
+
 def csv_lines(uploads: DataFrame) -> DataFrame:
     """``file_id, line_no, values`` -- data lines split into null-handled fields.
 
@@ -177,12 +186,8 @@ def csv_lines(uploads: DataFrame) -> DataFrame:
     break adds no line.
     """
     files = csv_files(uploads)
-    lines = F.split(F.col("text"), "\r?\n", -1)
-    body = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    trimmed = F.when(F.element_at(lines, -1) == "",
-                     F.slice(lines, 2, F.greatest(F.size(lines) - 2, F.lit(0)))).otherwise(body)
     exploded = files.select("file_id", "user_id", "file_name", "delimiter", "header",
-                            F.posexplode(trimmed).alias("_i", "_line"))
+                            F.posexplode(_data_lines(F.col("text"))).alias("_i", "_line"))
     values = F.transform(_split_fields(F.col("_line"), F.col("delimiter")), null_token)
     return exploded.select("file_id", "user_id", "file_name", "header",
                            (F.col("_i") + 1).cast("int").alias("line_no"), values.alias("values"))
@@ -243,27 +248,67 @@ def excel_scan(uploads: DataFrame) -> DataFrame:
             .select("file_id", "line_no", "col_no", "header", "text_value", "number_value"))
 
 
-def excel_lines(uploads: DataFrame) -> DataFrame:
-    """Workbook data lines as ``file_id, line_no, header, values`` like :func:`csv_lines`."""
-    cells = excel_cells(uploads)
-    header = (cells.filter(F.col("line_no") == 0)
-              .groupBy("file_id")
-              .agg(F.array_sort(F.collect_list(F.struct("col_no", F.col("cell_text").alias("h")))).alias("_h")))
-    lines = (cells.filter(F.col("line_no") > 0)
-             .groupBy("file_id", "line_no")
-             .agg(F.map_from_entries(F.collect_list(F.struct("col_no", null_token(F.col("cell_text")).alias("v")))).alias("_v")))
-    joined = lines.join(header, "file_id", "inner")
-    return joined.select(
-        "file_id", "line_no",
-        F.transform("_h", lambda e: e["h"]).alias("header"),
-        F.transform("_h", lambda e: F.element_at(F.col("_v"), e["col_no"])).alias("values"),
-    )
+BOOK_TYPE = StructType([
+    StructField("error", StringType()), StructField("header", ArrayType(StringType())),
+    StructField("data_rows", LongType()),
+    StructField("lines", ArrayType(StructType([
+        StructField("line_no", IntegerType()), StructField("values", ArrayType(StringType()))])))])
+BOOK_ARROW = pa.struct([
+    ("error", pa.string()), ("header", pa.list_(pa.string())), ("data_rows", pa.int64()),
+    ("lines", pa.list_(pa.struct([("line_no", pa.int32()), ("values", pa.list_(pa.string()))])))])
+
+
+@F.arrow_udf(BOOK_TYPE)
+def book_content(content: pa.Array, file_name: pa.Array) -> pa.Array:
+    """Header and data lines of each workbook, or the reason why it can't be read."""
+    found = []
+    for data, name in zip(content, file_name):
+        try:
+            cells = read_first_sheet(data.as_py(), name.as_py() or "")
+        except WorkbookError as exc:
+            found.append({"error": str(exc)})
+            continue
+        rows: dict[int, dict[int, str]] = {}
+        for row, col, text, number in cells:
+            rows.setdefault(row, {})[col] = plain_number(number) if text is None else text
+        header = dict(sorted(rows.pop(1, {}).items()))
+        lines = [{"line_no": row - 1, "values": [None if (v := line.get(col)) in NULL_TOKENS else v for col in header]}
+                 for row, line in sorted(rows.items()) if header]
+        found.append({"header": list(header.values()), "data_rows": len(rows), "lines": lines})
+    return pa.array(found, BOOK_ARROW)
+
+
+def upload_files(uploads: DataFrame) -> DataFrame:
+    """Every upload decoded once: ``file_id, user_id, file_name, error, header, data_rows, lines``.
+
+    ``error`` says why a file is rejected; then the other columns are null.
+    ``lines`` holds ``line_no`` and the values in header order.
+    """
+    ship_package(uploads.sparkSession)
+    who = ["file_id", "user_id", "file_name"]
+    ext = F.coalesce(extension("file_name"), F.lit(""))
+    csv = csv_files(uploads)
+    lines = F.transform(_data_lines(F.col("text")), lambda line, i: F.struct(
+        (i + 1).cast("int").alias("line_no"),
+        F.transform(_split_fields(line, F.col("delimiter")), null_token).alias("values")))
+    csv = csv.select(*who, F.lit(None).cast("string").alias("error"), "header",
+                     F.size(_data_lines(F.col("text"))).cast("bigint").alias("data_rows"), lines.alias("lines"))
+    books = (uploads.filter(ext.isin(*WORKBOOK_EXTENSIONS)).withColumn("_b", book_content("content", "file_name"))
+             .select(*who, "_b.error", "_b.header", "_b.data_rows", "_b.lines"))
+    refused = (uploads.withColumn("error", _text_error(ext)).filter(F.col("error").isNotNull())
+               .select(*who, "error", *[F.lit(None).cast(t).alias(c) for c, t in csv.dtypes[4:]]))
+    return csv.unionByName(books).unionByName(refused)
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """``file_id, line_no, header, values`` of every accepted CSV and workbook upload."""
-    csv = csv_lines(uploads).select("file_id", "line_no", "header", "values")
-    return csv.unionByName(excel_lines(uploads))
+    return _exploded(upload_files(uploads), "header", lines="lines")
+
+
+def _exploded(files: DataFrame, *keep: str, lines: str) -> DataFrame:
+    # The outer form spares a check for empty arrays, which would decode each file twice.
+    return (files.select("file_id", *keep, F.explode_outer(lines).alias("_l")).filter(F.col("_l").isNotNull())
+            .select("file_id", *keep, "_l.*"))
 
 
 def _role_column(header: Column, role: str) -> Column:
@@ -271,11 +316,20 @@ def _role_column(header: Column, role: str) -> Column:
     return F.try_element_at(F.filter(candidates, lambda c: F.array_contains(header, c)), F.lit(1))
 
 
-def file_roles(lines: DataFrame) -> DataFrame:
-    """Per file: the header name bound to each role (null when none matches)."""
-    headers = lines.select("file_id", "header").dropDuplicates(["file_id"])
-    return headers.select("file_id", *[_role_column(F.col("header"), r).alias(f"{r}_col")
-                                       for r in ROLE_HEADERS])
+def mapped_files(files: DataFrame) -> DataFrame:
+    """Add ``missing_role`` and ``mapped`` to decoded files.
+
+    ``mapped`` holds each line's ``line_no, item_id, date_text, volume_text,
+    revenue_text``; it is empty for a file that lacks a role.
+    """
+    at = {r: F.array_position("header", _role_column(F.col("header"), r)).cast("int") for r in ROLE_HEADERS}
+    files = files.withColumns({f"_{r}": place for r, place in at.items()})
+    missing = F.greatest(*[F.col(f"_{r}").isNull() for r in ROLE_HEADERS])
+    names = {"id": "item_id", "date": "date_text", "volume": "volume_text", "revenue": "revenue_text"}
+    lines = F.transform("lines", lambda line: F.struct(line["line_no"].alias("line_no"), *[
+        F.try_element_at(line["values"], F.col(f"_{r}")).alias(n) for r, n in names.items()]))
+    return (files.withColumn("missing_role", missing)
+            .withColumn("mapped", F.when(~F.col("missing_role"), lines)).drop(*[f"_{r}" for r in ROLE_HEADERS]))
 
 
 def map_columns(uploads: DataFrame) -> DataFrame:
@@ -283,24 +337,7 @@ def map_columns(uploads: DataFrame) -> DataFrame:
 
     Files lacking a role give no rows; other columns are dropped.
     """
-    return map_lines(upload_lines(uploads))
-
-
-def map_lines(lines: DataFrame) -> DataFrame:
-    """:func:`map_columns` over already decoded lines."""
-    pos = {r: F.array_position(F.col("header"), F.col(f"_{r}")) for r in ROLE_HEADERS}
-    with_roles = lines.select(
-        "file_id", "line_no", "header", "values",
-        *[_role_column(F.col("header"), r).alias(f"_{r}") for r in ROLE_HEADERS])
-    complete = with_roles.filter(F.col("_id").isNotNull() & F.col("_date").isNotNull()
-                                 & F.col("_volume").isNotNull() & F.col("_revenue").isNotNull())
-
-    def value(role: str) -> Column:
-        return F.try_element_at(F.col("values"), pos[role].cast("int"))
-
-    return complete.select("file_id", "line_no", value("id").alias("item_id"),
-                           value("date").alias("date_text"), value("volume").alias("volume_text"),
-                           value("revenue").alias("revenue_text"))
+    return _exploded(mapped_files(upload_files(uploads)), lines="mapped")
 
 
 def parse_date_text(text: Column) -> Column:
@@ -319,57 +356,50 @@ def parse_number_text(text: Column) -> Column:
     return F.when(text.rlike(NUMBER), text.cast("double"))
 
 
-def _typed(mapped: DataFrame) -> DataFrame:
-    ts = parse_date_text(F.col("date_text"))
-    vol = parse_number_text(F.col("volume_text"))
-    rev = parse_number_text(F.col("revenue_text"))
-    bad_date = F.col("date_text").isNotNull() & ts.isNull()
-    bad_num = (F.col("volume_text").isNotNull() & vol.isNull()) | (F.col("revenue_text").isNotNull() & rev.isNull())
-    return mapped.select("file_id", "line_no", "item_id", "date_text", "volume_text", "revenue_text",
-                         ts.alias("ts"), vol.alias("volume"), rev.alias("revenue"),
-                         bad_date.alias("bad_date"), bad_num.alias("bad_number"))
-
-
-def _files_without(typed: DataFrame, flag: str) -> DataFrame:
-    """Lines of files in which no line has ``flag`` set.
+def typed_files(uploads: DataFrame) -> DataFrame:
+    """Decoded files with each line's typed values in ``typed``.
 
-    The flag is folded per file with a window, so the decoded lines are
-    produced once; a file's lines already come from one upload row.
+    A file is checked as a whole before its lines are taken apart, so no
+    shuffle is needed to reject it for one bad value.
     """
-    per_file = Window.partitionBy("file_id")
-    return (typed.withColumn("_file_bad", F.max(F.col(flag).cast("int")).over(per_file))
-            .filter(F.col("_file_bad") == 0).drop("_file_bad"))
+    def line(m: Column) -> Column:
+        ts, volume, revenue = (parse_date_text(m["date_text"]), parse_number_text(m["volume_text"]),
+                               parse_number_text(m["revenue_text"]))
+        bad_number = ((m["volume_text"].isNotNull() & volume.isNull())
+                      | (m["revenue_text"].isNotNull() & revenue.isNull()))
+        return F.struct(m["line_no"].alias("line_no"), m["item_id"].alias("item_id"), ts.alias("ts"),
+                        volume.alias("volume"), revenue.alias("revenue"),
+                        (m["date_text"].isNotNull() & ts.isNull()).alias("bad_date"), bad_number.alias("bad_number"))
+
+    return mapped_files(upload_files(uploads)).withColumn("typed", F.transform("mapped", line)).drop("mapped")
 
 
 def parse_dates(uploads: DataFrame) -> DataFrame:
     """``file_id, line_no, ts`` of files whose every date text parses."""
-    return _files_without(_typed(map_columns(uploads)), "bad_date").select("file_id", "line_no", "ts")
+    good = typed_files(uploads).filter(~F.exists("typed", lambda t: t["bad_date"]))
+    return _exploded(good, lines="typed").select("file_id", "line_no", "ts")
 
 
 def parse_numbers(uploads: DataFrame) -> DataFrame:
     """``file_id, line_no, volume, revenue`` of files whose every number parses."""
-    return _files_without(_typed(map_columns(uploads)), "bad_number").select(
-        "file_id", "line_no", "volume", "revenue")
+    good = typed_files(uploads).filter(~F.exists("typed", lambda t: t["bad_number"]))
+    return _exploded(good, lines="typed").select("file_id", "line_no", "volume", "revenue")
+
+
+def _bad(line: Column) -> Column:
+    return line["bad_date"] | line["bad_number"]
 
 
 def canonical_rows(uploads: DataFrame) -> DataFrame:
     """Typed ``file_id, line_no, item_id, ts, volume, revenue`` of fully readable files."""
-    typed = _typed(map_columns(uploads)).withColumn("_bad", F.col("bad_date") | F.col("bad_number"))
-    return _files_without(typed, "_bad").select("file_id", "line_no", "item_id", "ts", "volume", "revenue")
+    good = typed_files(uploads).filter(~F.exists("typed", _bad))
+    return _exploded(good, lines="typed").select("file_id", "line_no", "item_id", "ts", "volume", "revenue")
 
 
 def quarantine(uploads: DataFrame) -> DataFrame:
-    """Accepted uploads that cannot be analysed: a missing role or unreadable values."""
-    lines = upload_lines(uploads)
-    roles = lines.select("file_id", "header").dropDuplicates(["file_id"]).select(
-        "file_id", *[_role_column(F.col("header"), r).alias(f"_{r}") for r in ROLE_HEADERS])
-    missing = roles.select("file_id", (F.col("_id").isNull() | F.col("_date").isNull()
-                                       | F.col("_volume").isNull() | F.col("_revenue").isNull())
-                           .alias("missing_role"))
-    typed = _typed(map_lines(lines))
-    bad = typed.filter(F.col("bad_date") | F.col("bad_number")).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("bad_lines"), F.min("line_no").alias("first_bad_line"))
-    out = missing.join(bad, "file_id", "left").select(
-        "file_id", "missing_role", F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
-        F.col("first_bad_line").cast("int"))
-    return out.filter(F.col("missing_role") | (F.col("bad_lines") > 0))
+    """Accepted uploads with data lines that cannot be analysed: a missing role or unreadable values."""
+    bad = F.filter(F.coalesce("typed", F.array()), _bad)
+    files = typed_files(uploads).filter(F.size("lines") > 0)
+    return (files.withColumn("_bad", bad).filter(F.col("missing_role") | (F.size("_bad") > 0))
+            .select("file_id", "missing_role", F.size("_bad").cast("bigint").alias("bad_lines"),
+                    F.array_min(F.transform("_bad", lambda t: t["line_no"])).alias("first_bad_line")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import os
 import zipfile
 from xml.etree import ElementTree as ET
 
@@ -215,3 +216,22 @@ def test_phonetic_guides_are_no_text():
 
 def test_typed_rows_keep_the_id_type(spark, uploads, scratch):
     assert dict(landing.land_canonical(uploads, scratch + "/rows").dtypes)["file_id"] == "bigint"
+
+
+def test_every_upload_is_landed_or_rejected_with_a_reason(spark, scratch):
+    files = _files(spark, {"a (1), b.csv": b"sku,date,qty,amount\nk,2024-01-01,2,5\nk,2024-02-01,3,7\n",
+                           "header only.csv": b"sku,date,qty,amount\n", "bad.csv": b"sku,date,qty,amount\nk,soon,1,1",
+                           "roles.csv": b"sku,date\nk,2024-01-01", "notes.txt": b"x", "empty.csv": b""})
+    landing.ingest(files, scratch)
+    datasets = {r["file_name"]: r for r in landing.read_manifest(spark, scratch).collect()}
+    assert {n: r["problem"] for n, r in datasets.items()} == {
+        "a (1), b.csv": None, "header only.csv": "no data lines", "bad.csv": "unreadable value in line 1",
+        "roles.csv": "no column for every role"}
+    for name, r in datasets.items():
+        assert name in r["file_path"] and os.path.isdir(r["file_path"])
+    assert datasets["header only.csv"]["data_rows"] == 0
+    reasons = {r["file_name"]: r["reason"] for r in landing.read_rejected(spark, scratch).collect()}
+    assert reasons == {"notes.txt": "unsupported file type; use csv, xlsx or xls", "empty.csv": "empty file"}
+    assert landing.ingest(files, scratch).count() == 0 and landing.read_rejected(spark, scratch).count() == 2
+    rows = landing.open_datasets(spark, scratch).orderBy("line_no").collect()
+    assert [(r["item_id"], r["volume"], r["revenue"]) for r in rows] == [("k", 2.0, 5.0), ("k", 3.0, 7.0)]
