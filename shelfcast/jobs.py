@@ -59,7 +59,7 @@ def sort_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned lines numbered by date, written as an ordered export and read back."""
     out = work_dir(spark, "exports", "by_date")
     ordered = cleaning.sort_by_date(_tx(spark, folder))
-    ordered.orderBy("position").write.mode("error").parquet(out)
+    ordered.write.mode("error").parquet(out)
     return spark.read.parquet(out)
 
 

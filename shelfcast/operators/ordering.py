@@ -33,6 +33,27 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _numbered(df: DataFrame, order: Sequence[Column], n: int, keys: Sequence[str], position_col: str) -> DataFrame:
+    """Positions without a window: one range shuffle, then a row's place in its sorted partition.
+
+    ``monotonically_increasing_id`` counts the rows of a partition in order;
+    the number of rows in earlier partitions is added.  The rows stay where the
+    range shuffle put them, so written files are in order too.
+    """
+    part, row = F.shiftright("_id", 33), F.col("_id")
+    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+              .sortWithinPartitions(*[F.col(k) for k in keys], *order)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True).withColumn(_PART, part))
+    sizes = ranged.groupBy(_PART, *keys).agg(F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_from"))
+    before = (Window.partitionBy(*keys) if keys else Window).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PART, *keys, "_from", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows0"))
+    if not keys:
+        # One row per range partition: a size bound known before the job runs.
+        offsets = F.broadcast(offsets)
+    return (ranged.join(offsets, [_PART, *keys]).withColumn(position_col, row - F.col("_from") + F.col("_rows0") + 1)
+            .drop(_PART, "_id", "_from", "_rows0"))
+
+
 def with_positions(df: DataFrame, order: Sequence[Column], value: str | None = None,
                    partitions: int | None = None, position_col: str = "position",
                    running_col: str = "running", keys: Sequence[str] = (),
@@ -52,6 +73,8 @@ def with_positions(df: DataFrame, order: Sequence[Column], value: str | None = N
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = _partition_count(df, partitions)
+    if value is None and materialize:
+        return _numbered(df, order, n, keys, position_col)
     key_cols = [F.col(k) for k in keys]
     ranged = df.repartitionByRange(n, *key_cols, *order).withColumn(_PART, F.spark_partition_id())
     if materialize:
