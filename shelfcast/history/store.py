@@ -2,16 +2,14 @@
 
 Layout under the store root::
 
-    runs/ projects/ datasets/ saved_results/   one folder per hash bucket of the key
+    runs/ projects/ datasets/ saved_results/   versions of each row
     items/ analysis_table/ forecast_report/ summary/   one folder per run_id
+    commits/   the changes that are complete
 
-Metadata tables are partitioned by a hash bucket of their id.  A change
-(replacing a run's settings, deleting a project) rewrites only the buckets
-that hold affected rows: the new contents go to a staging folder first and
-then replace those buckets with a dynamic partition overwrite, so a job
-never overwrites a path it is reading.  Deleted rows are kept with a
-``deleted_at`` time and hidden from readers; a bucket therefore never has
-to disappear, and a reader sees either the old or the new bucket.
+Nothing is ever rewritten.  A change appends new versions of just the rows it
+touches (a deleted row gets a last version marked as such) and then its number to
+``commits``.  Readers take the latest committed version of each row, so a change to
+several tables shows at once or, if it was stopped halfway, not at all.
 
 Results of a run are written before the run's settings row, so a reader
 that lists runs never finds one whose results are missing.
@@ -20,8 +18,8 @@ that lists runs never finds one whose results are missing.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
-from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +27,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import ntz
 from shelfcast.session import has_data
 
-BUCKET = "bucket"
-DELETED = "deleted_at"
+CHANGE, DELETED = "_change", "_deleted"
 KEYS = {"runs": "run_id", "projects": "project_id", "datasets": "dataset_id",
         "saved_results": "results_id"}
 
@@ -43,79 +40,66 @@ def new_run_id() -> int:
 class HistoryStore:
     """Run history kept as Parquet tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = int(buckets)
 
     # -- paths and reading --------------------------------------------------
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _bucket(self, key: Column | str) -> Column:
-        k = F.col(key) if isinstance(key, str) else key
-        return F.pmod(F.xxhash64(k), F.lit(self.buckets)).cast("int")
-
     def raw(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def _exists(self, table: str) -> bool:
+        return has_data(self.spark, self.path(table))
+
     def current(self, table: str) -> DataFrame:
         """Live rows of a metadata table, without store columns."""
-        return self.raw(table).filter(F.col(DELETED).isNull()).drop(BUCKET, DELETED)
+        key = KEYS[table]
+        rows = self.raw(table).join(self.raw("commits"), CHANGE, "left_semi")
+        last = rows.groupBy(key).agg(F.max(CHANGE).alias("_last"))
+        return (rows.join(last, key).filter((F.col(CHANGE) == F.col("_last")) & ~F.col(DELETED))
+                .select(*[c for c in rows.columns if c not in (CHANGE, DELETED)]))
 
     # -- writing ------------------------------------------------------------
 
+    def _append(self, table: str, rows: DataFrame, change: int, deleted: bool = False) -> None:
+        (rows.withColumns({CHANGE: F.lit(change).cast("bigint"), DELETED: F.lit(deleted)})
+         .write.mode("append").parquet(self.path(table)))
+
+    def _commit(self, change: int) -> None:
+        self.spark.range(change, change + 1).select(F.col("id").alias(CHANGE)).write.mode("append").parquet(
+            self.path("commits"))
+
     def land(self, table: str, rows: DataFrame) -> None:
         """Initial load of a metadata table (fails if it already exists)."""
-        key = KEYS[table]
-        out = rows.withColumn(DELETED, F.lit(None).cast("timestamp_ntz")).withColumn(
-            BUCKET, self._bucket(key))
-        out.write.mode("error").partitionBy(BUCKET).parquet(self.path(table))
+        if self._exists(table):
+            raise ValueError(f"{table} is already in the history under {self.root}")
+        self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        key = KEYS[table]
-        out = rows.withColumn(DELETED, F.lit(None).cast("timestamp_ntz")).withColumn(
-            BUCKET, self._bucket(key))
-        out.write.mode("append").partitionBy(BUCKET).parquet(self.path(table))
-
-    def _affected_buckets(self, table: str, keys: DataFrame) -> list[int]:
-        key = KEYS[table]
-        # At most ``self.buckets`` small integers reach the driver.
-        return sorted(r[0] for r in keys.select(self._bucket(key).alias("b")).distinct().collect())
-
-    def _rewrite(self, table: str, buckets: Iterable[int], change) -> None:
-        """Replace the given buckets with ``change(rows_of_those_buckets)``."""
-        buckets = list(buckets)
-        if not buckets:
-            return
-        current = self.raw(table).filter(F.col(BUCKET).isin(buckets))
-        staged_path = f"{self.root}/_staging/{table}/{uuid.uuid4().hex[:12]}"
-        change(current).write.mode("error").partitionBy(BUCKET).parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        (staged.select(*self.raw(table).columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path(table)))
+        """Add rows with new keys."""
+        change = time.time_ns()
+        self._append(table, rows, change)
+        self._commit(change)
 
     def update(self, table: str, keys: DataFrame, changes: dict[str, Column]) -> None:
-        """Set ``changes`` on the live rows whose key is in ``keys``."""
-        key = KEYS[table]
-        targets = keys.select(F.col(key).alias("_k")).distinct()
+        """Set ``changes`` on the live rows whose key is in ``keys``; unknown keys change nothing."""
+        change = time.time_ns()
+        self._append(table, self._rows(table, keys).withColumns(changes), change)
+        self._commit(change)
 
-        def change(rows: DataFrame) -> DataFrame:
-            # The key list can be large (all runs of a big project): no broadcast hint.
-            marked = rows.join(targets.withColumn("_hit", F.lit(True)), F.col(key) == F.col("_k"), "left")
-            hit = F.coalesce(F.col("_hit"), F.lit(False)) & F.col(DELETED).isNull()
-            out = marked
-            for col, value in changes.items():
-                out = out.withColumn(col, F.when(hit, value).otherwise(F.col(col)))
-            return out.drop("_k", "_hit")
+    def _rows(self, table: str, keys: DataFrame) -> DataFrame:
+        return self.current(table).join(keys.select(KEYS[table]), KEYS[table], "left_semi")
 
-        self._rewrite(table, self._affected_buckets(table, targets.withColumnRenamed("_k", key)), change)
-
-    def delete(self, table: str, keys: DataFrame, when: dt.datetime | None = None) -> None:
-        """Mark the live rows whose key is in ``keys`` as deleted."""
-        when = when or dt.datetime.now().replace(microsecond=0)
-        self.update(table, keys, {DELETED: ntz(when)})
+    def delete(self, keys: dict[str, DataFrame]) -> None:
+        """Delete the live rows with these keys from all given tables at once."""
+        change = time.time_ns()
+        for table, gone in keys.items():
+            self._append(table, self._rows(table, gone), change, deleted=True)
+        self._commit(change)
 
     # -- runs -----------------------------------------------------------------
 
@@ -168,30 +152,24 @@ class HistoryStore:
 
     # -- cascading deletes ------------------------------------------------------
 
-    def _delete_runs(self, runs: DataFrame, when: dt.datetime) -> None:
-        run_keys = runs.select("run_id").distinct()
+    def _with_results(self, runs: DataFrame) -> dict[str, DataFrame]:
+        """The given runs and, by cascade, their saved results."""
+        keys = {"runs": runs}
         if self._exists("saved_results"):
-            live = self.current("saved_results")
-            self.delete("saved_results", live.join(run_keys, "run_id", "left_semi").select("results_id"),
-                        when)
-        self.delete("runs", run_keys, when)
-
-    def _exists(self, table: str) -> bool:
-        return has_data(self.spark, self.path(table))
+            keys["saved_results"] = self.current("saved_results").join(runs, "run_id", "left_semi")
+        return keys
 
-    def delete_project(self, project_id: int, when: dt.datetime | None = None) -> None:
+    def delete_project(self, project_id: int) -> None:
         """Delete a project, its runs and, by cascade, their results."""
-        when = when or dt.datetime.now().replace(microsecond=0)
-        runs = self.runs().filter(F.col("project_id") == project_id)
-        self._delete_runs(runs, when)
-        keys = self.spark.createDataFrame([(int(project_id),)], "project_id bigint")
-        self.delete("projects", keys, when)
+        runs = self.runs().filter(F.col("project_id") == project_id).select("run_id")
+        project = self.current("projects").filter(F.col("project_id") == project_id)
+        self.delete(self._with_results(runs) | {"projects": project})
 
     def dataset_in_use(self, dataset_ids: DataFrame, kept_runs: DataFrame | None = None) -> bool:
         runs = self.runs() if kept_runs is None else kept_runs
         return runs.join(dataset_ids, "dataset_id", "left_semi").limit(1).count() > 0
 
-    def delete_dataset(self, dataset_id: int, when: dt.datetime | None = None) -> None:
+    def delete_dataset(self, dataset_id: int) -> None:
         """Delete a dataset's manifest row; refused while a saved run uses it.
 
         The check runs before anything is touched, and the user's landed
@@ -200,9 +178,9 @@ class HistoryStore:
         keys = self.spark.createDataFrame([(int(dataset_id),)], "dataset_id bigint")
         if self.dataset_in_use(keys):
             raise ValueError(f"dataset {dataset_id} is used by a saved run and cannot be deleted")
-        self.delete("datasets", keys, when)
+        self.delete({"datasets": keys})
 
-    def delete_owner(self, user_id: int, when: dt.datetime | None = None) -> bool:
+    def delete_owner(self, user_id: int) -> bool:
         """Delete everything a user owns; return False (changing nothing) when refused.
 
         Cascades to the user's projects and datasets, to every run of the
@@ -210,7 +188,6 @@ class HistoryStore:
         not cascade to datasets: if a run that would be kept uses one of the
         user's datasets, nothing is deleted.
         """
-        when = when or dt.datetime.now().replace(microsecond=0)
         projects = self.current("projects").filter(F.col("user_id") == user_id).select("project_id")
         datasets = self.current("datasets").filter(F.col("user_id") == user_id).select("dataset_id")
         runs = self.runs()
@@ -219,7 +196,5 @@ class HistoryStore:
         kept = runs.join(doomed, "run_id", "left_anti")
         if self.dataset_in_use(datasets, kept):
             return False
-        self._delete_runs(doomed, when)
-        self.delete("projects", projects, when)
-        self.delete("datasets", datasets, when)
+        self.delete(self._with_results(doomed) | {"projects": projects, "datasets": datasets})
         return True

@@ -17,7 +17,7 @@ from tests.test_scenario_fixtures import GOLDEN, _sales
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("history"))
-    store = HistoryStore(spark, root, buckets=4)
+    store = HistoryStore(spark, root)
     config = ScenarioConfig.default()
     tx = cleaning.clean(cleaning.map_columns(_sales(spark, GOLDEN), config.mapping), config.fill_voids)
     frames, result = scenario.run_scenario(tx, config, partitions=2)
@@ -70,3 +70,26 @@ def test_summary_from_results_equals_full_summary(spark):
     quick = scenario.summary_from_results(frames.abc, result).first().asDict()
     assert quick == full
     assert full["abc_counts"]["C"] == 4 and full["total_items"] == 7
+
+
+def test_a_change_is_seen_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    """Made-up rows; the deletion stops before it is committed, then runs again."""
+    store = HistoryStore(spark, str(tmp_path))
+    store.land("projects", spark.createDataFrame([(1, 7), (2, 8)], "project_id long, user_id long"))
+    store.land("runs", spark.createDataFrame([(10, 1), (11, 1), (20, 2)], "run_id long, project_id long"))
+    store.land("saved_results", spark.createDataFrame([(100, 10), (200, 20)], "results_id long, run_id long"))
+
+    def live():
+        return [sorted(r[0] for r in store.current(t).collect()) for t in ("projects", "runs", "saved_results")]
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_commit", lambda change: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            store.delete_project(1)
+    assert live() == [[1, 2], [10, 11, 20], [100, 200]]
+    store.delete_project(1)
+    assert live() == [[2], [20], [200]]
+    files = set(tmp_path.rglob("*.parquet"))
+    store.update("runs", spark.createDataFrame([(20,)], "run_id long"), {"project_id": F.lit(5).cast("bigint")})
+    assert files < set(tmp_path.rglob("*.parquet"))
+    assert [tuple(r) for r in store.runs().collect()] == [(20, 5)]
