@@ -130,6 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int, text: str
     rows = as_rows(docs).withColumn("pieces", pieces(F.col("doc")[text], tokenizer_path, length, end_id))
     if keep_columns is not None:
         rows = rows.withColumn("doc", F.struct(*[F.col("doc")[c].alias(c) for c in keep_columns]))
-    cut = stored(rows.select("doc", F.posexplode("pieces").alias("piece", "at")), "pieces", row_id="item")
+    # Every text has a piece.  The outer form spares the check for none, which would tokenize each text twice.
+    cut = stored(rows.select("doc", F.posexplode_outer("pieces").alias("piece", "at")), "pieces", row_id="item")
     placed = pack(cut.select("item", F.col("at.length").alias("size")), length)
     return cut.join(placed, "item").select("doc", "piece", "at.*", F.col("sequence").alias("sequence_id"), "offset")
