@@ -25,12 +25,13 @@ def targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     """
     limit = most * F.col("source_size")
     tightest = Window.orderBy(F.try_divide(limit, F.col("weight")).asc_nulls_last(), "source_no")
-    before, rest = tightest.rowsBetween(Window.unboundedPreceding, -1), tightest.rowsBetween(0, Window.unboundedFollowing)
+    before = tightest.rowsBetween(Window.unboundedPreceding, -1)
+    rest = tightest.rowsBetween(0, Window.unboundedFollowing)
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Were all sources before this one at their limit, the others would get so much per weight.  This rises as long
     # as sources do reach their limit and falls afterwards.
-    level = F.try_divide(F.sum(share * F.col("source_size")).over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0.0)),
-                         F.sum("weight").over(rest))
+    left = F.sum(share * F.col("source_size")).over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0.0))
+    level = F.try_divide(left, F.sum("weight").over(rest))
     return (sources.withColumn("_level", level).withColumn("_level", F.max("_level").over(everything))
             .withColumn("target", F.coalesce(F.least(limit, F.col("_level") * F.col("weight")), F.lit(0.0)))
             .drop("_level"))

@@ -50,8 +50,10 @@ def _digest(payload: bytes) -> str:
 def _record(row: dict, date: str) -> bytes:
     """A compressed record; a revisit keeps the headers of the response, not its payload."""
     payload = row["payload"] or b""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if row['refers_to'] else 'response'}", f"WARC-Record-ID: {row['record_id'] or uuid.uuid4().urn}",
+    http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+            f"Content-Length: {len(payload)}\r\n\r\n").encode()
+    kind = "revisit" if row["refers_to"] else "response"
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {row['record_id'] or uuid.uuid4().urn}",
              f"WARC-Date: {date}", "Content-Type: application/http; msgtype=response",
              f"WARC-Payload-Digest: sha1:{_digest(payload)}"]
     if row["url"]:
@@ -183,5 +185,6 @@ def read_archives(spark: SparkSession, archives: DataFrame, with_payload: bool =
     """
     ship_package(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = (archives.select("path").repartition(tasks).mapInArrow(_locate, "path string, start bigint, lengths array<bigint>"))
+    runs = archives.select("path").repartition(tasks).mapInArrow(
+        _locate, "path string, start bigint, lengths array<bigint>")
     return runs.repartition(tasks).mapInArrow(_read(with_payload), RECORD)
