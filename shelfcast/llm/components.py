@@ -18,7 +18,8 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     if larger_only:
         near = near.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("root").alias("b"))
     else:
-        near = near.select(F.explode(F.array(F.struct("b", "root"), F.struct(F.col("a").alias("b"), "root"))).alias("x"))
+        both = F.array(F.struct("b", "root"), F.struct(F.col("a").alias("b"), "root"))
+        near = near.select(F.explode(both).alias("x"))
         near = near.select(F.col("x.b").alias("a"), F.col("x.root").alias("b"))
     return near.filter(F.col("a") != F.col("b")).distinct()
 

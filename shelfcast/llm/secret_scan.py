@@ -79,8 +79,10 @@ def example_findings(spark: SparkSession, dictionary: list[str], size: int = 300
     mixed = F.translate(F.base64(F.unhex(hexed)), "=", "")
     digits = F.translate(hexed, "abcdef", "")
     keys = F.array(F.substring(hexed, 1, 40), F.substring(hexed, 1, 32), F.upper(F.substring(hexed, 1, 40)),
-                   F.concat(F.substring(mixed, 1, 39), F.lit("7")), F.concat(F.upper(F.substring(hexed, 1, 20)), F.lit("7")))
-    places = ['token = "', 'TOKEN = "', "api_key: ", 'password="', "secret = '", "Authorization: Bearer ", "access_key="]
+                   F.concat(F.substring(mixed, 1, 39), F.lit("7")),
+                   F.concat(F.upper(F.substring(hexed, 1, 20)), F.lit("7")))
+    places = ['token = "', 'TOKEN = "', "api_key: ", 'password="', "secret = '", "Authorization: Bearer ",
+              "access_key="]
 
     def other(value: Column, before: Column | str) -> Column:
         return F.struct(value.alias("value"), (F.lit(before) if isinstance(before, str) else before).alias("before"))
@@ -130,7 +132,8 @@ def scan(docs: DataFrame, model: PipelineModel, dictionary: list[str], text: str
     content = F.coalesce(F.col("doc")[text], F.lit(""))
     found, rest = _parts(content)
     rows = as_rows(docs).withColumns({"_found": found, "_rest": rest})
-    rows = rows.filter(F.size("_found") > 0).withColumn("path", F.col("doc")[path] if path else F.lit(None).cast("string"))
+    source = F.col("doc")[path] if path else F.lit(None).cast("string")
+    rows = rows.filter(F.size("_found") > 0).withColumn("path", source)
     if keep_columns is not None:
         rows = rows.withColumn("doc", F.struct(*[F.col("doc")[c].alias(c) for c in keep_columns]))
     start = F.length(F.array_join(F.slice("_rest", 1, F.col("_at") + 1), "")) + F.length(
@@ -152,7 +155,8 @@ def redact(docs: DataFrame, model: PipelineModel, dictionary: list[str], text: s
     Texts without secrets stay as they are, null ones too.
     """
     rows = stored(as_rows(docs), "texts", row_id="row")
-    given = rows.select("row", F.col("doc")[text].alias("text"), (F.col("doc")[path] if path else F.lit("")).alias("path"))
+    source = F.col("doc")[path] if path else F.lit("")
+    given = rows.select("row", F.col("doc")[text].alias("text"), source.alias("path"))
     found = scan(given, model, dictionary, path="path", threshold=threshold, keep_columns=["row"]).filter("secret")
     spans = found.groupBy(F.col("doc.row").alias("row")).agg(
         F.sort_array(F.collect_list(F.struct("start", F.length("value").cast("bigint").alias("n")))).alias("spans"))

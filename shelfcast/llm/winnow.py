@@ -41,7 +41,8 @@ def with_fingerprint(df: DataFrame, text: str, to: str) -> DataFrame:
     steps = [1 << i for i in range(WINDOW.bit_length() - 1)]
     steps += [WINDOW - (1 << len(steps))] * (WINDOW != 1 << len(steps))
     for step in steps:  # least of 2, 4, 8, ... hashes from each on
-        df = df.withColumn(keyed, F.zip_with(keyed, F.slice(keyed, step + 1, F.size(keyed)), lambda x, y: F.least(x, y)))
+        later = F.slice(keyed, step + 1, F.size(keyed))
+        df = df.withColumn(keyed, F.zip_with(keyed, later, lambda x, y: F.least(x, y)))
     whole = F.slice(keyed, 1, F.greatest(F.size(keyed) - WINDOW + 1, F.lit(1)))
     df = df.withColumn(chosen, F.transform(F.array_distinct(whole),
                                            lambda x: (F.col(low) - x.bitwiseAND(F.col(low))).cast("int")))
