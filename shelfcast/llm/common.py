@@ -8,7 +8,10 @@ with the columns an operator adds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import work_dir
@@ -29,6 +32,27 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", none).otherwise(F.split(trimmed, SPACE_RUN))
 
 
+#: Lists that take note of the tables written now, innermost last.
+_noted: list[list[str]] = []
+
+
+@contextmanager
+def noting_tables(paths: list[str]) -> Iterator[None]:
+    """Add the folders of all tables that :func:`stored` writes meanwhile to ``paths``."""
+    _noted.append(paths)
+    try:
+        yield
+    finally:
+        _noted.pop()
+
+
+def remove_noted(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables noted before, once nothing will read them any more."""
+    while paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str, row_id: str | None = None) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
@@ -42,5 +66,7 @@ def stored(df: DataFrame, name: str, row_id: str | None = None) -> DataFrame:
     if row_id is not None:
         df = df.withColumn(row_id, F.monotonically_increasing_id())
     path = work_dir(df.sparkSession, "corpus", name)
+    if _noted:
+        _noted[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
