@@ -4,29 +4,53 @@ Each stage takes the documents that the one before kept and returns those it
 keeps, with the same columns; the last returns where each piece of a document
 lies in the training sequences.  :func:`run` writes every stage's result to the
 shared work folder and reads it back, so a failure repeats one stage at most.
+When a stage begins, the result before it has been written; the intermediate tables
+of that stage are then removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import mixing, packing, quality, secret_scan, simhash
-from shelfcast.llm.common import stored
+from shelfcast.llm.common import noting_tables, remove_noted, stored
 from shelfcast.llm.jobs import default_tokenizer
 from shelfcast.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Intermediate tables of the latest stage.
+_tables: list[str] = []
+
+
+def stage(step: Stage) -> Stage:
+    """Remove the former stage's intermediate tables, then take note of those of this one."""
+    @wraps(step)
+    def begun(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        remove_noted(spark, _tables)
+        with noting_tables(_tables):
+            return step(spark, docs, folder)
+
+    return begun
+
+
+@stage
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     return quality.rate_documents(docs).filter("kept").select("doc.*")
 
 
+@stage
 def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     return simhash.near_duplicates(docs, shingle=3, distance=2).filter("first").select("doc.*")
 
 
+@stage
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts by a mark and count the characters anew."""
     dictionary = secret_scan.frequent_words(docs)
@@ -35,12 +59,14 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return clean.select("doc.*").withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@stage
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share."""
     mixed = mixing.mix(docs, weights=[3, 1, 2], share=1.5)
     return mixed.select(F.explode(F.array_repeat("doc", F.col("copies").cast("int"))).alias("doc")).select("doc.*")
 
 
+@stage
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the documents in training sequences of 2048 tokens."""
     placed = packing.pack_documents(docs, default_tokenizer(), length=2048, keep_columns=["doc_id"])
@@ -59,6 +85,6 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    for name, apply in STAGES:
+        docs = stored(apply(spark, docs, folder), name.replace(" ", "-"))
     return docs
