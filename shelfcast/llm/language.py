@@ -70,8 +70,12 @@ def learn_profiles(labelled: DataFrame, per_language: int = 5000, text: str = "t
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna().withColumn("place", F.rand(7))
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
-    counts = (rows.join(sizes, "lang").filter(F.col("place") * F.col("size") < per_language).select("lang", "text")
+    # A number per language, like the profiles themselves; as a literal it spares a join that would move the texts.
+    sizes = rows.groupBy("lang").count().collect()
+    if not sizes:
+        return {}
+    size = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], r["count"])])[F.col("lang")]
+    counts = (rows.filter(F.col("place") * size < per_language).select("lang", "text")
               .mapInArrow(_count, "lang string, sequence bigint, n bigint")
               .groupBy("lang", "sequence").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "sequence")
