@@ -1,8 +1,9 @@
 """Finding credentials in texts, with a random forest against false alarms.
 
 A pattern finds every run of characters that could be a key, token or password
-hash.  Most such runs are harmless: numbers, identifiers, checksums, addresses.  A
-random forest tells them apart by the run's length, its changes between kinds of
+hash, and every value assigned to a credential name, however short.  Most of them are
+harmless: numbers, identifiers, checksums, addresses, placeholders.  A
+random forest tells them apart by the value's length, its changes between kinds of
 characters, the part of it that dictionary words cover, the path it stands in, and
 the words around it.  The forest learns from labelled findings.
 """
@@ -19,14 +20,27 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.common import as_rows, stored, words
 
-#: Runs of 16 or more characters of keys and hashes, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
 #: Characters of context on each side.
 CONTEXT = 40
-NAMES = r"(?i)(token|secret|passw|pwd|credential|bearer|auth|api.?key|access.?key|private.?key)"
+NAMES = (r"(?i)(token|secret|pass(?:w|phrase|code)|pwd|credential|bearer|auth(?!ors?\b|orit)|api.?key|access.?key|"
+         r"private.?key)")
+#: Runs of 16 or more characters of keys and hashes, with a digit.
+RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+#: The end of an assignment; quick to refute, so it is looked for before the name.
+ASSIGNED = r"[=:]>?[ \t]{0,20}(?i:(?:bearer|basic)[ \t])?[\"'`]?"
+#: A value assigned to a credential name: all between its quotes, or up to a space or the next parameter of an address.
+NAMED = (rf"(?<=[\s=:>\"'`])(?=[^\s\"'`])(?<={ASSIGNED})"
+         rf"(?<=(?:{NAMES})[\w.-]{{0,20}}[\"'`\])]{{0,2}}(?:[ \t]?:[ \t]?\w{{1,20}})?[ \t]{{0,20}}[=:]?{ASSIGNED})"
+         r"(?!(?i:bearer|basic)[ \t]|\w{1,20}[ \t]=[ \t])"  # a scheme or a type, with the value behind it
+         r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|(?<=`)[^`\r\n]+(?=`)|"
+         r"[^\s\"'`.,;)\]}][^\s\"'`&]*(?:&(?!\w+=)[^\s\"'`&]*){0,20}(?<![.,;)\]}]))")
+CANDIDATE = f"{NAMED}|{RUN}"
+#: Values that stand for a credential kept elsewhere or yet to be filled in.
+PLACEHOLDER = (r"(?i)^(none|null|nil|true|false|undefined|required|optional|str|string|text|bearer|basic|changeme|"
+               r"redacted|hidden|(.)\2*)$|^your\b|^[$%]?[{<%\[]|^\$[A-Z_]+$|\w[(\[]|^[a-z_]+\.[a-z_.]+$")
 HARMLESS = r"(?i)(commit|sha\d|checksum|digest|md5|uuid|hash|revision|example|test|card|phone|account)"
 FEATURES = ["length", "changes", "digits", "capitals", "variety", "covered", "slashes", "named", "harmless",
-            "assigned", "quoted"]
+            "assigned", "quoted", "placeholder"]
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = 500) -> list[str]:
@@ -57,15 +71,16 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "covered": 1 - F.length(F.regexp_replace(F.lower(value), known, "")) / n,
         "slashes": F.regexp_count(F.concat(F.regexp_extract(before, r"(\S*)$", 1), value), F.lit("/")).cast("double"),
         "named": holds(before, NAMES), "harmless": holds(F.concat(before, F.lit(" "), path), HARMLESS),
-        "assigned": holds(before, r"[=:]\s*[\"'`]?$"), "quoted": holds(before, r"[\"'`]$")})
+        "assigned": holds(before, r"[=:]\s*[\"'`]?$"), "quoted": holds(before, r"[\"'`]$"),
+        "placeholder": holds(value, PLACEHOLDER)})
 
 
 def example_findings(spark: SparkSession, dictionary: list[str], size: int = 3000) -> DataFrame:
     """Labelled findings to start with: ``value``, ``before``, ``after``, ``path`` and ``secret`` (0 or 1).
 
-    All of them are made up.  Half are keys of usual forms where code and
-    configuration keep them; the others are numbers, checksums, identifiers,
-    addresses and placeholders.
+    All of them are made up.  Half are keys, passwords and passphrases of usual
+    forms where code and configuration keep them; the others are numbers, checksums,
+    identifiers, addresses, placeholders and ordinary words.
     """
     number = F.col("id")
 
@@ -78,16 +93,28 @@ def example_findings(spark: SparkSession, dictionary: list[str], size: int = 300
     hexed = F.sha2(number.cast("string"), 256)
     mixed = F.translate(F.base64(F.unhex(hexed)), "=", "")
     digits = F.translate(hexed, "abcdef", "")
-    keys = F.array(F.substring(hexed, 1, 40), F.substring(hexed, 1, 32), F.upper(F.substring(hexed, 1, 40)),
-                   F.concat(F.substring(mixed, 1, 39), F.lit("7")),
-                   F.concat(F.upper(F.substring(hexed, 1, 20)), F.lit("7")))
+    letters = F.translate(hexed, "0123456789", "ghiklmnprt")
+    some = F.pmod(F.xxhash64(number, F.lit(10)), F.lit(8)).cast("int")
+
+    def part(text: Column, start: int, least: int) -> Column:
+        return F.substring(text, F.lit(start), F.lit(least) + some)
+
+    keys = [F.substring(hexed, 1, 40), F.substring(hexed, 1, 32), F.upper(F.substring(hexed, 1, 40)),
+            F.concat(F.substring(mixed, 1, 39), F.lit("7")),
+            F.concat(F.upper(F.substring(hexed, 1, 20)), F.lit("7")),
+            part(mixed, 1, 6), part(letters, 1, 6), F.concat(part(letters, 1, 4), F.substring(digits, 1, 2)),
+            F.concat(part(mixed, 1, 5), pick(["!", "$", "@", "#1"], 11), F.substring(letters, 20, 2)),
+            F.concat_ws("-", part(letters, 1, 3), F.substring(letters, 12, 5), part(letters, 20, 4),
+                        F.substring(letters, 35, 6)),
+            F.concat_ws(" ", part(letters, 1, 3), F.substring(letters, 12, 5), part(letters, 20, 4)),
+            F.concat_ws("-", *word)]
     places = ['token = "', 'TOKEN = "', "api_key: ", 'password="', "secret = '", "Authorization: Bearer ",
-              "access_key="]
+              "Authorization: Basic ", "access_key="]
 
     def other(value: Column, before: Column | str) -> Column:
         return F.struct(value.alias("value"), (F.lit(before) if isinstance(before, str) else before).alias("before"))
 
-    others = F.array(
+    others = [
         other(F.substring(digits, 1, 16), F.concat(word[0], F.lit(" "))),
         other(F.substring(digits, 1, 16), F.concat(word[0], F.lit(' = "'))),
         other(F.substring(hexed, 1, 40), pick(["commit ", "sha1 ", 'checksum = "', "revision: "], 5)),
@@ -97,12 +124,17 @@ def example_findings(spark: SparkSession, dictionary: list[str], size: int = 300
         other(F.concat(F.lit("/"), F.concat_ws("/", *word), F.lit("/index/"), F.substring(digits, 1, 5)),
               "https://example.org"),
         other(F.concat(F.lit("xxxxxxxxxxxxxxxxxxxxxxx"), F.substring(digits, 1, 1)), pick(places, 7)),
-        other(F.lit("2024-01-31_10-15-00"), F.concat(word[2], F.lit(" "))))
+        other(F.lit("2024-01-31_10-15-00"), F.concat(word[2], F.lit(" "))),
+        other(word[0], pick(places, 12)),
+        other(pick(["None", "null", "true", "required", "optional", "string", "changeme", "********", "xxxxxxxx",
+                    "${PASSWORD", "$TOKEN", "<password>", "{{ secret", "your-password-here", "your token", "get_token(",
+                    'os.environ["KEY', "settings.secret_key", "config.token"], 13), pick(places, 14)),
+        other(F.substring(digits, F.lit(1), 1 + F.pmod(some, F.lit(4))), pick(["tokens: ", "max_tokens=", "token = "], 15))]
     secret = F.pmod(number, F.lit(2)) == 1
     kind = F.xxhash64(number, F.lit(8))
-    harmless = F.get(others, F.pmod(kind, F.lit(8)).cast("int"))
+    harmless = F.get(F.array(*others), F.pmod(kind, F.lit(len(others))).cast("int"))
     return spark.range(size).select(
-        F.when(secret, F.get(keys, F.pmod(kind, F.lit(5)).cast("int"))).otherwise(harmless["value"]).alias("value"),
+        F.when(secret, F.get(F.array(*keys), F.pmod(kind, F.lit(len(keys))).cast("int"))).otherwise(harmless["value"]).alias("value"),
         F.concat(word[3], F.lit(" "), F.when(secret, pick(places, 9)).otherwise(harmless["before"])).alias("before"),
         F.lit('" ').alias("after"), F.lit(None).cast("string").alias("path"), secret.cast("int").alias("secret"))
 

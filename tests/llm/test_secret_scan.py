@@ -39,6 +39,19 @@ def test_found_in_place_and_redacted(spark, model):
     assert [clean[i] for i in range(2, 7)] == texts[2:]
 
 
+def test_short_and_digit_free_values(spark, model):
+    """The credentials here are made up."""
+    secrets = {'password = "hunter2"': "hunter2", "secret: correct-horse-battery-staple": "correct-horse-battery-staple",
+               "DB_PASSWORD=Tr0ub4dor&3\n": "Tr0ub4dor&3", '{"api_key": "kqzvwpfm"}': "kqzvwpfm",
+               'password: str = "vexing gribble plonk"': "vexing gribble plonk",
+               "see https://example.org/?token=zk4v9q&page=2 now": "zk4v9q", "Authorization: Basic dXNlcjpwdw==": "dXNlcjpwdw=="}
+    harmless = ["password = None", "token: ${TOKEN}", 'secret = os.environ["SECRET"]', "max_tokens=512", "author: Vexing",
+                'name = "hunter2"']
+    docs = spark.createDataFrame([(t,) for t in [*secrets, *harmless]], "text string")
+    clean = {r.doc.text for r in secret_scan.redact(docs, *model).collect()}
+    assert clean == {t.replace(value, "[secret]") for t, value in secrets.items()} | set(harmless)
+
+
 def test_odd_documents(spark, model):
     assert secret_scan.redact(made.documents(spark), *model).count() == len(made.texts())
     assert secret_scan.scan(made.empty(spark), *model).count() == 0
