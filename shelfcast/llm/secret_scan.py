@@ -34,11 +34,18 @@ NAMED = (rf"(?<=[\s=:>\"'`])(?=[^\s\"'`])(?<={ASSIGNED})"
          r"(?!(?i:bearer|basic)[ \t]|\w{1,20}[ \t]=[ \t])"  # a scheme or a type, with the value behind it
          r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|(?<=`)[^`\r\n]+(?=`)|"
          r"[^\s\"'`.,;)\]}][^\s\"'`&]*(?:&(?!\w+=)[^\s\"'`&]*){0,20}(?<![.,;)\]}]))")
-CANDIDATE = f"{NAMED}|{RUN}"
+#: A private key in its armour, all lines.
+ARMOURED = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----[\s\S]{1,20000}?"
+            r"-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
+CANDIDATE = f"{ARMOURED}|{NAMED}|{RUN}"
+#: Stands for an earlier candidate in the context of a later one.
+GAP = "\0"
 #: Values that stand for a credential kept elsewhere or yet to be filled in.
 PLACEHOLDER = (r"(?i)^(none|null|nil|true|false|undefined|required|optional|str|string|text|bearer|basic|changeme|"
                r"redacted|hidden|(.)\2*)$|^your\b|^[$%]?[{<%\[]|^\$[A-Z_]+$|\w[(\[]|^[a-z_]+\.[a-z_.]+$")
 HARMLESS = r"(?i)(commit|sha\d|checksum|digest|md5|uuid|hash|revision|example|test|card|phone|account)"
+#: A credential name, unless an earlier candidate has it and this one is called something harmless.
+OWN_NAME = rf"{NAMES}(?![\s\S]*\x00[\s\S]*{HARMLESS})"
 FEATURES = ["length", "changes", "digits", "capitals", "variety", "covered", "slashes", "named", "harmless",
             "assigned", "quoted", "placeholder"]
 
@@ -70,8 +77,9 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "variety": F.size(F.array_distinct(F.split(value, ""))).cast("double"),
         "covered": 1 - F.length(F.regexp_replace(F.lower(value), known, "")) / n,
         "slashes": F.regexp_count(F.concat(F.regexp_extract(before, r"(\S*)$", 1), value), F.lit("/")).cast("double"),
-        "named": holds(before, NAMES), "harmless": holds(F.concat(before, F.lit(" "), path), HARMLESS),
-        "assigned": holds(before, r"[=:]\s*[\"'`]?$"), "quoted": holds(before, r"[\"'`]$"),
+        "named": holds(F.concat(before, F.regexp_extract(value, "^-----BEGIN [A-Z ]+", 0)), OWN_NAME),
+        "harmless": holds(F.concat(before, F.lit(" "), path), HARMLESS),
+        "assigned": holds(before, r"[=:]\s*[\[({]?\s*[\"'`]?$"), "quoted": holds(before, r"[\"'`]$"),
         "placeholder": holds(value, PLACEHOLDER)})
 
 
@@ -107,9 +115,14 @@ def example_findings(spark: SparkSession, dictionary: list[str], size: int = 300
             F.concat_ws("-", part(letters, 1, 3), F.substring(letters, 12, 5), part(letters, 20, 4),
                         F.substring(letters, 35, 6)),
             F.concat_ws(" ", part(letters, 1, 3), F.substring(letters, 12, 5), part(letters, 20, 4)),
-            F.concat_ws("-", *word)]
+            F.concat_ws("-", *word),
+            F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.array_join(F.array_repeat(mixed, 20), "\n"),
+                     F.lit("\n-----END PRIVATE KEY-----")),
+            F.concat(F.lit("eyJ"), F.substring(mixed, 1, 33), F.lit(".eyJ"), mixed, F.lit("."), mixed),
+            F.concat(mixed, F.substring(mixed, 1, 21))]
     places = ['token = "', 'TOKEN = "', "api_key: ", 'password="', "secret = '", "Authorization: Bearer ",
-              "Authorization: Basic ", "access_key="]
+              "Authorization: Basic ", "access_key=",
+              'name@example.org token = "', 'api_keys = ["', "tokens: [", "-----BEGIN PRIVATE KEY-----\n"]
 
     def other(value: Column, before: Column | str) -> Column:
         return F.struct(value.alias("value"), (F.lit(before) if isinstance(before, str) else before).alias("before"))
@@ -125,16 +138,19 @@ def example_findings(spark: SparkSession, dictionary: list[str], size: int = 300
               "https://example.org"),
         other(F.concat(F.lit("xxxxxxxxxxxxxxxxxxxxxxx"), F.substring(digits, 1, 1)), pick(places, 7)),
         other(F.lit("2024-01-31_10-15-00"), F.concat(word[2], F.lit(" "))),
+        other(F.substring(digits, 1, 16), F.concat(F.lit(f'token = "{GAP}" '), word[0], F.lit(" "))),
         other(word[0], pick(places, 12)),
         other(pick(["None", "null", "true", "required", "optional", "string", "changeme", "********", "xxxxxxxx",
                     "${PASSWORD", "$TOKEN", "<password>", "{{ secret", "your-password-here", "your token", "get_token(",
                     'os.environ["KEY', "settings.secret_key", "config.token"], 13), pick(places, 14)),
-        other(F.substring(digits, F.lit(1), 1 + F.pmod(some, F.lit(4))), pick(["tokens: ", "max_tokens=", "token = "], 15))]
+        other(F.substring(digits, F.lit(1), 1 + F.pmod(some, F.lit(4))),
+              pick(["tokens: ", "max_tokens=", "token = "], 15))]
     secret = F.pmod(number, F.lit(2)) == 1
     kind = F.xxhash64(number, F.lit(8))
     harmless = F.get(F.array(*others), F.pmod(kind, F.lit(len(others))).cast("int"))
     return spark.range(size).select(
-        F.when(secret, F.get(F.array(*keys), F.pmod(kind, F.lit(len(keys))).cast("int"))).otherwise(harmless["value"]).alias("value"),
+        F.when(secret, F.get(F.array(*keys), F.pmod(kind, F.lit(len(keys))).cast("int")))
+        .otherwise(harmless["value"]).alias("value"),
         F.concat(word[3], F.lit(" "), F.when(secret, pick(places, 9)).otherwise(harmless["before"])).alias("before"),
         F.lit('" ').alias("after"), F.lit(None).cast("string").alias("path"), secret.cast("int").alias("secret"))
 
@@ -151,6 +167,15 @@ def _parts(text: Column) -> tuple[Column, Column]:
     return F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.split(text, CANDIDATE)
 
 
+def _context(before: Column) -> Column:
+    """The end of the text before a candidate, in which ``GAP`` stands for each earlier one.
+
+    Candidates with only signs and spaces between them are parts of one key or items
+    of one list, so they share what stands before the first.
+    """
+    return F.right(F.regexp_replace(before, r"\x00[^\p{L}\p{N}]*$", ""), F.lit(CONTEXT))
+
+
 def scan(docs: DataFrame, model: PipelineModel, dictionary: list[str], text: str = "text", path: str | None = None,
          threshold: float = 0.5, keep_columns: list[str] | None = None) -> DataFrame:
     """Every candidate in every text, judged.
@@ -172,7 +197,7 @@ def scan(docs: DataFrame, model: PipelineModel, dictionary: list[str], text: str
         F.array_join(F.slice("_found", 1, F.col("_at")), ""))
     listed = rows.select("doc", "path", "_rest", "_found", F.posexplode("_found").alias("_at", "value")).select(
         "doc", "path", "value", start.cast("bigint").alias("start"),
-        F.right(F.get("_rest", F.col("_at")), F.lit(CONTEXT)).alias("before"),
+        _context(F.array_join(F.slice("_rest", 1, F.col("_at") + 1), GAP)).alias("before"),
         F.left(F.get("_rest", F.col("_at") + 1), F.lit(CONTEXT)).alias("after"))
     judged = model.transform(with_features(listed, dictionary))
     probability = F.get(vector_to_array("probability"), F.lit(1))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import random
 
 import pytest
@@ -41,17 +42,36 @@ def test_found_in_place_and_redacted(spark, model):
 
 def test_short_and_digit_free_values(spark, model):
     """The credentials here are made up."""
-    secrets = {'password = "hunter2"': "hunter2", "secret: correct-horse-battery-staple": "correct-horse-battery-staple",
+    secrets = {'password = "hunter2"': "hunter2",
+               "secret: correct-horse-battery-staple": "correct-horse-battery-staple",
                "DB_PASSWORD=Tr0ub4dor&3\n": "Tr0ub4dor&3", '{"api_key": "kqzvwpfm"}': "kqzvwpfm",
                'password: str = "vexing gribble plonk"': "vexing gribble plonk",
-               "see https://example.org/?token=zk4v9q&page=2 now": "zk4v9q", "Authorization: Basic dXNlcjpwdw==": "dXNlcjpwdw=="}
-    harmless = ["password = None", "token: ${TOKEN}", 'secret = os.environ["SECRET"]', "max_tokens=512", "author: Vexing",
-                'name = "hunter2"']
+               "see https://example.org/?token=zk4v9q&page=2 now": "zk4v9q",
+               "Authorization: Basic dXNlcjpwdw==": "dXNlcjpwdw=="}
+    harmless = ["password = None", "token: ${TOKEN}", 'secret = os.environ["SECRET"]', "max_tokens=512",
+                "author: Vexing", 'name = "hunter2"']
     docs = spark.createDataFrame([(t,) for t in [*secrets, *harmless]], "text string")
     clean = {r.doc.text for r in secret_scan.redact(docs, *model).collect()}
     assert clean == {t.replace(value, "[secret]") for t, value in secrets.items()} | set(harmless)
 
 
+def test_keys_of_several_parts(spark, model):
+    """The credentials here are made up."""
+    lines = "\n".join(base64.b64encode(random.Random(i).randbytes(48)).decode() for i in range(12))
+    armoured = f"-----BEGIN RSA PRIVATE KEY-----\n{lines}\n-----END RSA PRIVATE KEY-----"
+    dotted = ".".join(base64.urlsafe_b64encode(random.Random(i).randbytes(60)).decode() for i in range(3))
+    listed = [_hex(i) for i in range(20, 32)]
+    texts = [f"first {armoured} last", f"the bearer token {dotted} ends", 'api_keys = ["' + '", "'.join(listed) + '"]',
+             "commits " + ", ".join(listed), f'token = "{listed[0]}" and then the commit {listed[1]}',
+             f'token = "{listed[0]}" tamo 9807915762804490']
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    clean = {r.doc.doc_id: r.doc.text for r in secret_scan.redact(docs, *model).collect()}
+    assert clean[0] == "first [secret] last" and clean[1] == "the bearer token [secret].[secret].[secret] ends"
+    assert clean[2] == 'api_keys = ["' + '", "'.join(["[secret]"] * 12) + '"]'
+    assert clean[3] == texts[3] and clean[4] == f'token = "[secret]" and then the commit {listed[1]}'
+    assert clean[5] == 'token = "[secret]" tamo 9807915762804490'
+
+
 def test_odd_documents(spark, model):
     assert secret_scan.redact(made.documents(spark), *model).count() == len(made.texts())
     assert secret_scan.scan(made.empty(spark), *model).count() == 0
