@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import language, mixing, packing, passages, quality, secret_scan, simhash, url_rules
+from shelfcast.llm import collocations, language, mixing, packing, passages, quality, secret_scan, simhash, url_rules
 from shelfcast.sources.tables import read_table
 
 
@@ -88,3 +88,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.scan(docs, model, dictionary, path="source", keep_columns=["doc_id"])
     return found.select("doc.doc_id", "start", F.length("value").cast("bigint").alias("length"),
                         F.sha2("value", 256).alias("value_sha256"), "probability", "secret")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    docs = read_table(spark, folder, "documents", ["text", "lang"])
+    return collocations.mine_phrases(docs, top=2000, min_count=30)
