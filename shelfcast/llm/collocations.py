@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.bitmaps import key_map, on_map
 from shelfcast.llm.common import stored
 from shelfcast.llm.windows import window_hashes
 from shelfcast.session import ship_package
@@ -40,8 +41,6 @@ FULL = 1_000_000
 #: Bytes that end a piece of text all become full stops; A-Z become a-z.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 TABLE = bytes(ord(".") if b in ENDS else b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Bits by which the sets of words and phrases sent to the workers are looked up, 16 MB each at most.
-MAP_BITS = 27
 #: Words in one local count.
 CHUNK = 1 << 21
 
@@ -79,25 +78,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    pa.array(list(count.values()), pa.int64())], names=["lang", "word", "n"])
 
 
-def _key_map(keys: DataFrame) -> np.ndarray:
-    """A bitmap of 64-bit keys by their first ``MAP_BITS`` bits.
-
-    Other keys may fall on a set bit.  They only cause some more counting.
-    """
-    cell = F.shiftrightunsigned("key", 64 - MAP_BITS) + 1  # the bitmap functions count from 1
-    parts = keys.groupBy(F.bitmap_bucket_number(cell).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
-    found = np.zeros((1 << MAP_BITS) // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        found[(row["bucket"] - 1) * 4096:row["bucket"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return found
-
-
-def _on_map(marked: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    cell = (keys >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-    return (marked[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _encode(frequent):
     """Texts as codes of their frequent words; 0 for others and where a piece ends."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +91,7 @@ def _encode(frequent):
             codes = {}
             for lang, known in numbers.items():
                 keys = np.fromiter((_key(lang.encode(), w) for w in known), np.uint64, len(known))
-                codes[lang] = np.where(_on_map(marked, keys), keys, np.uint64(0)).view(np.int64)
+                codes[lang] = np.where(on_map(marked, keys), keys, np.uint64(0)).view(np.int64)
                 codes[lang][0] = 0
             coded = [np.r_[codes[lang][row], 0] for lang, row in rows]
             # One gap parts as well as several.
@@ -146,8 +126,8 @@ def _count_phrases(expanded, wanted):
                 continue
             at = np.flatnonzero(whole)
             if expanded is not None:
-                grown = _on_map(expanded.value, shorter)
-                at = at[grown[at] | grown[at + 1] | _on_map(wanted.value, keys[at])]
+                grown = on_map(expanded.value, shorter)
+                at = at[grown[at] | grown[at + 1] | on_map(wanted.value, keys[at])]
             _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
             first = at[first]
             words = [codes[first + i].view(np.int64) if i < size else np.zeros(len(first), np.int64)
@@ -244,7 +224,7 @@ def mine_phrases(docs: DataFrame, top: int, min_count: int, absorb_percent: int
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
     key = F.xxhash64(F.concat("lang", F.lit("\0"), "word"))
     words = stored(counts.filter(F.col("n") >= min_count).withColumn("key", key), "frequent-words")
-    codes = stored(texts.mapInArrow(_encode(share(_key_map(words))), "codes array<bigint>"), "codes")
+    codes = stored(texts.mapInArrow(_encode(share(key_map(words))), "codes array<bigint>"), "codes")
 
     first = words.select(F.col("key").alias("first"), "lang", F.col("n").alias("first_n"))
     singles = words.select(F.array("key").alias("phrase"), "n")
@@ -273,7 +253,7 @@ def mine_phrases(docs: DataFrame, top: int, min_count: int, absorb_percent: int
                         .select(F.explode("missing").alias("phrase")).distinct(), "wanted")
         if chosen.isEmpty() and wanted.isEmpty():
             break
-        maps = [share(_key_map(p.mapInArrow(_keys, "key bigint"))) for p in (chosen, wanted)]
+        maps = [share(key_map(p.mapInArrow(_keys, "key bigint"))) for p in (chosen, wanted)]
         new = _phrases(codes, min_count, *maps).join(known.select("phrase"), "phrase", "left_anti")
         known = stored(known.union(new), "phrases")
         expanded = chosen if expanded is None else expanded.union(chosen)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import collocations, language, mixing, packing, passages, quality, secret_scan, simhash, url_rules
+from shelfcast.llm import collocations, language, mixing, packing, passages, quality, secret_scan, set_join, simhash, url_rules
 from shelfcast.sources.tables import read_table
 
 
@@ -94,3 +94,10 @@ def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     docs = read_table(spark, folder, "documents", ["text", "lang"])
     return collocations.mine_phrases(docs, top=2000, min_count=30)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent or more of their four-word shingles."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    found = set_join.similar_documents(docs, shingle=4, percent=85, keep_columns=["doc_id"])
+    return found.select("doc.doc_id", "n_shingles", "component_id")
