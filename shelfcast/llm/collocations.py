@@ -175,7 +175,8 @@ def _scored(known: DataFrame) -> DataFrame:
         cuts = cuts.join(known.select(F.col("phrase").alias(part), F.col("n").alias(count)), part, "left")
     # A part that was not counted yet occurs at least as often as the phrase.
     score = _quotient("n", "coalesce(l, n) + coalesce(r, n)")
-    missing = F.array_compact(F.array(F.when(F.col("l").isNull(), F.col("head")), F.when(F.col("r").isNull(), F.col("tail"))))
+    missing = F.array_compact(F.array(*[F.when(F.col(count).isNull(), F.col(part))
+                                        for part, count in (("head", "l"), ("tail", "r"))]))
     return cuts.groupBy("phrase").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"),
                                       F.flatten(F.collect_list(missing)).alias("missing"))
 

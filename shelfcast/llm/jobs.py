@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import collocations, language, mixing, packing, passages, quality, secret_scan, set_join, simhash, url_rules
+from shelfcast.llm import (collocations, language, mixing, packing, passages, quality, secret_scan, set_join, simhash,
+                           url_rules)
 from shelfcast.sources.tables import read_table
 
 

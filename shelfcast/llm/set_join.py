@@ -48,7 +48,8 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """
     words = (text or b"").translate(LOWER).split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return np.unique(window_hashes(hashes, min(size, max(len(hashes), 1))))
+    found = np.sort(window_hashes(hashes, min(size, max(len(hashes), 1))))
+    return found[np.r_[True, found[1:] != found[:-1]]] if len(found) else found
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -156,8 +157,8 @@ def similar_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int) ->
     share = texts.sparkSession.sparkContext.broadcast
     shared = (sets.select(F.explode("first").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
               .filter("n > 1").select("key"))
-    entries = stored(sets.mapInArrow(_entries(share(key_map(shared))), "key bigint, set bigint, size bigint, place bigint"),
-                     "entries")
+    shared = share(key_map(shared))
+    entries = stored(sets.mapInArrow(_entries(shared), "key bigint, set bigint, size bigint, place bigint"), "entries")
     # Similar sets are at most one block apart; a little more room than needed makes up for rounding.
     block = F.floor(F.log("size") / log(100 / (percent - 1)))
     left = F.col("size") - F.col("place")
@@ -181,12 +182,12 @@ def similar_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int) ->
     of_set = roots.withColumnsRenamed({"node": "set", "root": "group"})
     of_hub = roots.withColumnsRenamed({"node": "hub", "root": "hub_group"})
     known = answers.withColumnsRenamed({"a": "set", "b": "hub"})
-    seen = stored(seen.join(of_set, "set", "left").join(of_hub, "hub", "left").join(known, ["set", "hub"], "left")
-                  .select("key", "block", "set", "size", left.alias("left"), "hub", "hub_size",
-                          F.coalesce("group", "set").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group"),
-                          F.when(F.col("set") == F.col("hub"), F.col("size")).otherwise(F.col("overlap")).alias("overlap")),
-                  "seen")
-    other = seen.select("key", "block", *[F.col(c).alias(f"other_{c}") for c in ("set", "size", "left", "group", "overlap")])
+    seen = seen.join(of_set, "set", "left").join(of_hub, "hub", "left").join(known, ["set", "hub"], "left")
+    seen = stored(seen.select("key", "block", "set", "size", left.alias("left"), "hub", "hub_size", "overlap",
+                              F.coalesce("group", "set").alias("group"),
+                              F.coalesce("hub_group", "hub").alias("hub_group")), "seen")
+    other = seen.select("key", "block", *[
+        F.col(c).alias(f"other_{c}") for c in ("set", "size", "left", "group", "overlap")])
     both = F.col("size") + F.col("other_size")
     apart = (seen.filter((F.col("group") != F.col("hub_group")) & (F.col("set") != F.col("hub")))
              .join(other, ["key", "block"])
@@ -196,9 +197,10 @@ def similar_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int) ->
     at_most = F.least("overlap", "other_overlap") + F.least(F.col("size") - F.col("overlap"),
                                                             F.col("other_size") - F.col("other_overlap"))
     at_least = F.col("overlap") + F.col("other_overlap") - F.col("hub_size")
+    possible, sure = _similar(at_most, both, percent), _similar(at_least, both, percent)
     pairs = (apart.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"),
-                          both.alias("sizes"), F.coalesce(_similar(at_most, both, percent), F.lit(True)).alias("possible"),
-                          F.coalesce(_similar(at_least, both, percent), F.lit(False)).alias("sure"))
+                          both.alias("sizes"), F.coalesce(possible, F.lit(True)).alias("possible"),
+                          F.coalesce(sure, F.lit(False)).alias("sure"))
              .groupBy("a", "b").agg(F.max("sizes").alias("sizes"), F.bool_and("possible").alias("possible"),
                                     F.bool_or("sure").alias("sure")).filter("possible"))
     pairs = stored(pairs, "other-pairs")
