@@ -42,7 +42,7 @@ FULL = 1_000_000
 ENDS = b".,;:!?\n\x0b\x0c\r"
 TABLE = bytes(ord(".") if b in ENDS else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Words in one local count.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 
 
 def _tokens(text: bytes | None) -> list[bytes]:
