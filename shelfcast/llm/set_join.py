@@ -11,8 +11,8 @@ between sets save most of the work that is left:
 * **Skipping by known answers.** Every set in a block is first compared with one of them,
   the hub, which has the fewest rare n-grams and so lies in the middle of its near copies.
   Sets that the hub answers for are in its group at once.  For any two others, their
-  overlaps with the hub bound their own: many pairs are settled from these answers, and only
-  the rest are compared in full.
+  overlaps with the hub bound their own: many pairs are settled from these answers.  Small
+  bitmaps of the sets rule out most of the others, and only the rest are compared in full.
 
 Near copies meet at the hub, so a group of any size needs about one comparison for each
 member, not one for each pair.
@@ -56,6 +56,23 @@ def _set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes())
 
 
+def _bits(shingles: np.ndarray) -> bytes:
+    """Whether each cell of a hash table holds an odd number of the members; a cell a member or more.
+
+    Every cell in which two sets differ stands for a member that only one of them has.
+    """
+    cells = max(64, 1 << len(shingles).bit_length())
+    odd = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _apart(a: bytes, b: bytes) -> int:
+    """At least so many members are in only one of two sets, by their bits."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
     return batch.column(0).cast(pa.binary()).to_pylist()
 
@@ -72,10 +89,10 @@ def _frequent(size: int):
 
 
 def _described(size: int, percent: int, levels):
-    @F.arrow_udf("struct<set: bigint, size: bigint, first: array<bigint>>")
+    @F.arrow_udf("struct<set: bigint, size: bigint, first: array<bigint>, bits: binary>")
     def describe(texts: pa.Array) -> pa.Array:
-        """Identity and size of each text's set, and its first n-grams in the common order."""
-        ids, sizes, first = [], [], []
+        """Identity, size and bits of each text's set, and its first n-grams in the common order."""
+        ids, sizes, first, bits = [], [], [], []
         for text in texts.cast(pa.binary()).to_pylist():
             found = shingle_set(text, size)
             n = len(found)
@@ -84,9 +101,10 @@ def _described(size: int, percent: int, levels):
             sizes.append(n)
             most = n - -(-percent * n // 100) + 1 if n else 0
             first.append(found[np.argsort(level, kind="stable")[:most]].view(np.int64))
+            bits.append(_bits(found))
         ids = pa.array([None if i is None else i - (1 << 64) if i >> 63 else i for i in ids], pa.int64())
-        return pa.StructArray.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
-                                          ["set", "size", "first"])
+        return pa.StructArray.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(first, pa.list_(pa.int64())),
+                                           pa.array(bits, pa.binary())], ["set", "size", "first", "bits"])
 
     return describe
 
@@ -138,21 +156,29 @@ def _similar(overlap: Column, sizes: Column, percent: int) -> Column:
     return (100 + percent) * overlap >= percent * sizes
 
 
-def _compared(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """``a, b, overlap`` of pairs of sets."""
+@F.arrow_udf(LongType())
+def _differences(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array(map(_apart, a.to_pylist(), b.to_pylist()), pa.int64())
+
+
+def _compared(texts: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``a, b, sizes, overlap`` of those pairs of sets whose bits leave them a chance to be similar."""
+    known = sets.select("set", "size", "bits")
+    pairs = (pairs.join(known.toDF("a", "m", "x"), "a").join(known.toDF("b", "n", "y"), "b")
+             .select("a", "b", (F.col("m") + F.col("n")).alias("sizes"), _differences("x", "y").alias("apart")))
+    pairs = stored(pairs.filter(_similar(F.col("sizes") - F.col("apart"), 2 * F.col("sizes"), percent)), "near-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("key"))
     needed = texts.sparkSession.sparkContext.broadcast(key_map(ids))
-    sets = stored(texts.mapInArrow(_members(size, needed), "set bigint, shingles array<bigint>")
-                  .groupBy("set").agg(F.first("shingles").alias("shingles")), "sets")
-    return (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", _overlap("x", "y").alias("overlap")))
+    whole = stored(texts.mapInArrow(_members(size, needed), "set bigint, shingles array<bigint>")
+                   .groupBy("set").agg(F.first("shingles").alias("shingles")), "sets")
+    return (pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
+            .select("a", "b", "sizes", _overlap("x", "y").alias("overlap")))
 
 
 def similar_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect the same sets as all pairs of similar sets do.
 
-    ``sets`` holds each distinct ``set`` with its ``size`` and ``first`` n-grams.
+    ``sets`` holds each distinct ``set`` with its ``size``, ``bits`` and ``first`` n-grams.
     """
     share = texts.sparkSession.sparkContext.broadcast
     shared = (sets.select(F.explode("first").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
@@ -167,21 +193,18 @@ def similar_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int) ->
             .agg(F.min(F.struct("place", F.col("set").alias("hub"), F.col("size").alias("hub_size"))).alias("h"))
             .select("key", "block", "h.*").withColumnRenamed("place", "hub_place"))
     seen = entries.withColumn("block", F.explode(F.array(block, block - 1))).join(hubs, ["key", "block"])
+    seen = stored(seen, "blocks")
     near = _similar(F.least(left, F.col("hub_size") - F.col("hub_place")), F.col("size") + F.col("hub_size"), percent)
     pairs = stored(seen.filter((F.col("set") != F.col("hub")) & near)
                    .select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
-    answers = stored(_compared(texts, pairs, size), "answers")
-    sizes = sets.select("set", "size")
-    links = (answers.join(sizes.select(F.col("set").alias("a"), F.col("size").alias("m")), "a")
-             .join(sizes.select(F.col("set").alias("b"), F.col("size").alias("n")), "b")
-             .filter(_similar(F.col("overlap"), F.col("m") + F.col("n"), percent)).select("a", "b"))
-    links = stored(links, "links")
+    answers = stored(_compared(texts, sets, pairs, size, percent), "answers")
+    links = answers.filter(_similar(F.col("overlap"), F.col("sizes"), percent)).select("a", "b")
 
     # What is left are pairs from different groups, of which at least one is not in the hub's.
     roots = components(links)
     of_set = roots.withColumnsRenamed({"node": "set", "root": "group"})
     of_hub = roots.withColumnsRenamed({"node": "hub", "root": "hub_group"})
-    known = answers.withColumnsRenamed({"a": "set", "b": "hub"})
+    known = answers.select(F.col("a").alias("set"), F.col("b").alias("hub"), "overlap")
     seen = seen.join(of_set, "set", "left").join(of_hub, "hub", "left").join(known, ["set", "hub"], "left")
     seen = stored(seen.select("key", "block", "set", "size", left.alias("left"), "hub", "hub_size", "overlap",
                               F.coalesce("group", "set").alias("group"),
@@ -199,16 +222,16 @@ def similar_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int) ->
     at_least = F.col("overlap") + F.col("other_overlap") - F.col("hub_size")
     possible, sure = _similar(at_most, both, percent), _similar(at_least, both, percent)
     pairs = (apart.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"),
-                          both.alias("sizes"), F.coalesce(possible, F.lit(True)).alias("possible"),
+                          F.coalesce(possible, F.lit(True)).alias("possible"),
                           F.coalesce(sure, F.lit(False)).alias("sure"))
-             .groupBy("a", "b").agg(F.max("sizes").alias("sizes"), F.bool_and("possible").alias("possible"),
-                                    F.bool_or("sure").alias("sure")).filter("possible"))
+             .groupBy("a", "b").agg(F.bool_and("possible").alias("possible"), F.bool_or("sure").alias("sure"))
+             .filter("possible"))
     pairs = stored(pairs, "other-pairs")
     links = links.union(pairs.filter("sure").select("a", "b"))
     open_pairs = pairs.filter("NOT sure")
     if open_pairs.isEmpty():
         return links
-    compared = _compared(texts, open_pairs.select("a", "b"), size).join(open_pairs, ["a", "b"])
+    compared = _compared(texts, sets, open_pairs.select("a", "b"), size, percent)
     return links.union(compared.filter(_similar(F.col("overlap"), F.col("sizes"), percent)).select("a", "b"))
 
 
@@ -237,7 +260,7 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int, doc_id: str =
     rows = stored(rows.select("doc", "_id", "_s.*"), "described")
     least = F.min(F.struct(F.col("_id").isNull().alias("none"), F.col("_id").alias("id"))).alias("least")
     sets = stored(rows.filter(F.col("set").isNotNull()).groupBy("set")
-                  .agg(F.first("size").alias("size"), F.first("first").alias("first"), least), "distinct-sets")
+                  .agg(*[F.first(c).alias(c) for c in ("size", "first", "bits")], least), "distinct-sets")
     roots = components(similar_sets(texts, sets, shingle, percent)).withColumnRenamed("node", "set")
     rooted = (sets.select("set", "least").join(roots, "set", "left")
               .select("set", "least", F.coalesce("root", "set").alias("root")))
