@@ -154,6 +154,15 @@ def prune_owner_history(spark: SparkSession, folder: str) -> DataFrame:
                                "config_json", "updated_at")
 
 
+def migrate_saved_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring all results stored as JSON into the history that newly saved runs use; their items."""
+    store = HistoryStore(spark, work_dir(spark, "history"))
+    store.migrate(_t(spark, folder, "scenario_runs"), _t(spark, folder, "run_results"))
+    return store.run_results("items").select(
+        "results_id", "run_id", F.col("position").cast("int").alias("position"), "item_id", "revenue", "abc_category",
+        "xyz_category", "xyz_cv", "category", "forecast", "safety_stock", "total_need")
+
+
 def _default_config() -> ScenarioConfig:
     return ScenarioConfig.from_dict({
         "mapping": {"id": "sku", "date": "sold_at", "volume": "qty", "revenue": "amount"},

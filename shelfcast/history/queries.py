@@ -93,6 +93,36 @@ def load_saved_analysis(results: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def saved_items(results: DataFrame, runs: DataFrame) -> DataFrame:
+    """Both stored tables side by side: one row per result and 1-based position in its lists.
+
+    The tables list the items in the same order.  Where one is shorter or absent its
+    columns are null.  ``item_id`` is the report's, else the analysis table's.
+    """
+    mapping = F.from_json("config_json", CONFIG_TYPE)["mapping"]
+    names = runs.select("run_id", mapping["id"].alias("_id_key"), mapping["revenue"].alias("_rev_key"))
+    kind = StructType([*ANALYSIS_TYPE.fields, *REPORT_TYPE.fields])
+    lists = [F.coalesce(F.col(f"_r.{c}"), F.array()).alias(c) for c in kind.names]
+    rows = (results.select("results_id", "run_id", F.from_json("result_json", kind).alias("_r"))
+            .select("results_id", "run_id", F.posexplode(F.arrays_zip(*lists)).alias("_pos", "_e"))
+            .join(names, "run_id"))
+    a, r = F.col("_e.analysis_table"), F.col("_e.forecast_report")
+    return rows.select(
+        "results_id", "run_id", (F.col("_pos") + 1).cast("bigint").alias("position"),
+        F.coalesce(r["item_id"], F.try_element_at(a, F.col("_id_key"))).alias("item_id"),
+        F.try_element_at(a, F.col("_rev_key")).cast("double").alias("revenue"),
+        a["abc_category"].alias("abc_category"), a["xyz_category"].alias("xyz_category"),
+        a["xyz_cv"].cast("double").alias("xyz_cv"), a["final_category"].alias("final_category"),
+        r["category"].alias("category"), r["forecast"].alias("forecast"), r["safety_stock"].alias("safety_stock"),
+        r["total_need"].alias("total_need"))
+
+
+def saved_summaries(results: DataFrame) -> DataFrame:
+    """The stored summary of every result."""
+    summary = F.from_json("result_json", SUMMARY_TYPE)["summary"]
+    return results.select("results_id", "run_id", summary.alias("_s")).select("results_id", "run_id", "_s.*")
+
+
 def saved_summary_counts(results: DataFrame) -> DataFrame:
     """Class counts of every saved result from its stored summary, plus a total row."""
     summary = F.col("_s")
@@ -141,8 +171,11 @@ def project_history_summary(projects: DataFrame, runs: DataFrame, results: DataF
                       "last_update")
 
 
-def saved_result_diff(results: DataFrame) -> DataFrame:
-    """Items whose category changed between a run's first and latest saved report."""
+def saved_result_diff(results: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Items whose category changed between a run's first and latest saved report.
+
+    ``items`` are the saved results' items, if they don't lie in ``results`` as JSON.
+    """
     key = F.struct("created_at", "results_id")
     ends = (results.groupBy("run_id")
             .agg(F.min(key).alias("_first"), F.max(key).alias("_last"), F.count(F.lit(1)).alias("_n"))
@@ -151,7 +184,8 @@ def saved_result_diff(results: DataFrame) -> DataFrame:
     sides = ends.select(F.explode(F.array(
         F.struct(F.col("_first.results_id").alias("results_id"), F.lit(True).alias("_old")),
         F.struct(F.col("_last.results_id").alias("results_id"), F.lit(False).alias("_old")))).alias("_e")).select("_e.*")
-    reports = load_saved_reports(results.join(sides.select("results_id"), "results_id", "left_semi"))
+    reports = items if items is not None else load_saved_reports(
+        results.join(sides.select("results_id"), "results_id", "left_semi"))
     listed = reports.join(sides, "results_id").groupBy("run_id", "item_id").agg(
         F.max(F.when(F.col("_old"), F.col("category"))).alias("old_category"),
         F.max(F.when(~F.col("_old"), F.col("category"))).alias("new_category"))
@@ -199,16 +233,18 @@ def dataset_delete_check(datasets: DataFrame, runs: DataFrame) -> DataFrame:
     return out.select("dataset_id", n.alias("using_runs"), (n == 0).alias("deletable"))
 
 
-def item_class_history(results: DataFrame, runs: DataFrame) -> DataFrame:
+def item_class_history(results: DataFrame, runs: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Per dataset and item: how its saved final category evolved.
 
     Saved analysis tables of every run on a dataset are read in save order
     (``created_at``, then ``results_id``).  ``results`` counts the saved
     results listing the item, ``first_category`` and ``latest_category``
     are its category in the earliest and latest of them, and ``changes``
-    counts consecutive results whose category differs.
+    counts consecutive results whose category differs.  ``items`` are the saved
+    results' items, if they don't lie in ``results`` as JSON.
     """
-    saved = load_saved_analysis(results, runs).select("results_id", "run_id", "item_id", "final_category")
+    saved = (load_saved_analysis(results, runs) if items is None else items).select(
+        "results_id", "run_id", "item_id", "final_category")
     when = results.select("results_id", "created_at")
     on_dataset = runs.select("run_id", "dataset_id")
     rows = (saved.filter(F.col("item_id").isNotNull())

@@ -2,7 +2,7 @@
 
 Layout under the store root::
 
-    runs/ projects/ datasets/ saved_results/   versions of each row
+    runs/ results/ projects/ datasets/ saved_results/   versions of each row
     items/ analysis_table/ forecast_report/ summary/   one folder per run_id
     commits/   the changes that are complete
 
@@ -11,8 +11,11 @@ touches (a deleted row gets a last version marked as such) and then its number t
 ``commits``.  Readers take the latest committed version of each row, so a change to
 several tables shows at once or, if it was stopped halfway, not at all.
 
-Results of a run are written before the run's settings row, so a reader
-that lists runs never finds one whose results are missing.
+A run may have several results, each with a row in ``results`` and its items, best
+seller first, in ``items``.  They are written before that row and the run's settings, which
+show at once, so a reader that lists runs never finds one whose results are missing.
+Results that were stored as JSON documents are brought into the same tables by
+:meth:`HistoryStore.migrate`.
 """
 
 from __future__ import annotations
@@ -20,16 +23,31 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import ntz
+from shelfcast.history.queries import saved_items, saved_summaries
+from shelfcast.operators.ordering import with_positions
 from shelfcast.session import has_data
 
 CHANGE, DELETED = "_change", "_deleted"
-KEYS = {"runs": "run_id", "projects": "project_id", "datasets": "dataset_id",
+KEYS = {"runs": "run_id", "results": "results_id", "projects": "project_id", "datasets": "dataset_id",
         "saved_results": "results_id"}
+# Columns of the result tables; all also have the run, the result and the change that wrote them.
+ANALYSIS = {"item_id": "string", "abc_category": "string", "revenue": "double", "xyz_category": "string",
+            "xyz_cv": "double", "final_category": "string"}
+REPORT = {"item_id": "string", "category": "string", "forecast": "double", "safety_stock": "double",
+          "total_need": "double"}
+COUNTS = "map<string,bigint>"
+RESULT_TABLES = {
+    "items": {"position": "bigint"} | ANALYSIS | REPORT,
+    "analysis_table": {"position": "bigint"} | ANALYSIS,
+    "forecast_report": {"position": "bigint"} | REPORT,
+    "summary": {"total_items": "bigint", "abc_counts": COUNTS, "xyz_counts": COUNTS, "final_categories": COUNTS},
+}
 
 
 def new_run_id() -> int:
@@ -55,10 +73,15 @@ class HistoryStore:
     def _exists(self, table: str) -> bool:
         return has_data(self.spark, self.path(table))
 
+    def _committed(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of complete changes."""
+        commits = self.raw("commits") if self._exists("commits") else self.spark.createDataFrame([], f"{CHANGE} bigint")
+        return rows.join(commits, CHANGE, "left_semi")
+
     def current(self, table: str) -> DataFrame:
         """Live rows of a metadata table, without store columns."""
         key = KEYS[table]
-        rows = self.raw(table).join(self.raw("commits"), CHANGE, "left_semi")
+        rows = self._committed(self.raw(table))
         last = rows.groupBy(key).agg(F.max(CHANGE).alias("_last"))
         return (rows.join(last, key).filter((F.col(CHANGE) == F.col("_last")) & ~F.col(DELETED))
                 .select(*[c for c in rows.columns if c not in (CHANGE, DELETED)]))
@@ -75,7 +98,7 @@ class HistoryStore:
 
     def land(self, table: str, rows: DataFrame) -> None:
         """Initial load of a metadata table (fails if it already exists)."""
-        if self._exists(table):
+        if self._exists(table) and not self._committed(self.raw(table)).isEmpty():
             raise ValueError(f"{table} is already in the history under {self.root}")
         self.append(table, rows)
 
@@ -101,48 +124,99 @@ class HistoryStore:
             self._append(table, self._rows(table, gone), change, deleted=True)
         self._commit(change)
 
-    # -- runs -----------------------------------------------------------------
+    # -- runs and their results ------------------------------------------------
+
+    def _write_results(self, items: DataFrame, summary: Callable[[DataFrame], DataFrame], change: int,
+                       run_id: int | None = None) -> None:
+        """Write the items, both tables made from them, and the summary, each in one folder per run.
 
-    def save_run(self, results: DataFrame, summary, config_json: str, user_id: int,
-                 project_id: int, dataset_id: int, scenario_id: int = 2,
+        ``items`` are written in their given order.  With ``run_id`` they all belong to
+        that run.
+        """
+        for table, columns in RESULT_TABLES.items():
+            if table == "items":
+                rows = items
+            elif table == "summary":
+                rows = summary(written)
+            else:
+                rows = written.orderBy("run_id", "results_id", "position")
+            rows = rows.select("run_id", "results_id", *columns).withColumn(CHANGE, F.lit(change).cast("bigint"))
+            if run_id is None:
+                rows.write.mode("append").partitionBy("run_id").parquet(self.path(table))
+            else:
+                rows.drop("run_id").write.mode("append").parquet(f"{self.path(table)}/run_id={run_id}")
+            if table == "items":
+                written = self.raw("items").filter(F.col(CHANGE) == change)
+                written = written if run_id is None else written.filter(F.col("run_id") == run_id)
+
+    def save_run(self, results: DataFrame, summary: DataFrame | Callable[[DataFrame], DataFrame], config_json: str,
+                 user_id: int, project_id: int, dataset_id: int, scenario_id: int = 2,
                  run_id: int | None = None, now: dt.datetime | None = None) -> int:
-        """Save one run: per-item results first, the settings row last.
+        """Save one run: its results first, best seller first, the settings row last.
 
-        ``results`` holds the per-item result (analysis and report columns);
-        it is written once and the analysis table and forecast report are
-        derived from that written copy.  ``summary`` is a one-row DataFrame,
-        or a function that builds it from the written per-item rows.
+        ``results`` holds the per-item result (analysis and report columns).
+        ``summary`` is a one-row DataFrame, or a function that builds it from the
+        written per-item rows.
         """
         run_id = new_run_id() if run_id is None else int(run_id)
-        now = now or dt.datetime.now()
-        tag = F.lit(run_id).cast("bigint")
-        results.withColumn("run_id", tag).write.mode("append").partitionBy("run_id").parquet(
-            self.path("items"))
-        items = self.raw("items").filter(F.col("run_id") == run_id)
-        (items.select("item_id", "abc_category", "revenue", "xyz_category", "xyz_cv", "final_category",
-                      "run_id")
-         .write.mode("append").partitionBy("run_id").parquet(self.path("analysis_table")))
-        (items.select("item_id", F.col("final_category").alias("category"), "forecast", "safety_stock",
-                      "total_need", "run_id")
-         .write.mode("append").partitionBy("run_id").parquet(self.path("forecast_report")))
-        if callable(summary):
-            summary = summary(items.drop("run_id"))
-        summary.withColumn("run_id", tag).write.mode("append").partitionBy("run_id").parquet(
-            self.path("summary"))
+        change, now = time.time_ns(), now or dt.datetime.now()
+        tags = {"run_id": F.lit(run_id).cast("bigint"), "results_id": F.lit(new_run_id()).cast("bigint")}
+        revenue = "revenue_exact" if "revenue_exact" in results.columns else "revenue"
+        items = with_positions(results, [F.desc(revenue), F.asc("item_id")])
+        self._write_results(items.withColumns(tags | {"category": F.col("final_category")}),
+                            lambda rows: (summary(rows) if callable(summary) else summary).withColumns(tags),
+                            change, run_id)
+        self._append("results", self.spark.range(1).select(
+            *[c.alias(n) for n, c in tags.items()], ntz(now).alias("created_at")), change)
         row = self.spark.createDataFrame(
             [(run_id, int(user_id), int(project_id), int(dataset_id), int(scenario_id), config_json, now)],
             "run_id bigint, user_id bigint, project_id bigint, dataset_id bigint, scenario_id bigint, "
             "config_json string, updated_at timestamp_ntz")
-        self.append("runs", row)
+        self._append("runs", row, change)
+        self._commit(change)
         return run_id
 
+    def _new(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows whose keys the history has never held, deleted ones included."""
+        if not self._exists(table):
+            return rows
+        known = self._committed(self.raw(table)).select(KEYS[table])
+        return rows.join(known, KEYS[table], "left_anti")
+
+    def migrate(self, runs: DataFrame, documents: DataFrame) -> None:
+        """Bring runs and their results, stored as JSON documents, into this history.
+
+        Settings and save times are kept, values stay as stored.  Documents of unknown
+        runs are left out.  What was brought in before is skipped, so running this
+        again, also after a stop, changes nothing and doubles nothing.
+        """
+        new_runs = self._new("runs", runs)
+        documents = self._new("results", documents.join(runs, "run_id", "left_semi"))
+        if new_runs.isEmpty() and documents.isEmpty():
+            return
+        change = time.time_ns()
+        self._write_results(saved_items(documents, runs).repartitionByRange("run_id", "results_id", "position")
+                            .sortWithinPartitions("run_id", "results_id", "position"),
+                            lambda _: saved_summaries(documents), change)
+        self._append("results", documents.select("results_id", "run_id", "created_at"), change)
+        self._append("runs", new_runs, change)
+        self._commit(change)
+
     def runs(self) -> DataFrame:
         return self.current("runs")
 
     def run_results(self, table: str, runs: DataFrame | None = None) -> DataFrame:
-        """Saved per-run results of the listed (by default: all live) runs."""
+        """Saved results of the listed (by default: all live) runs, with ``run_id`` and ``results_id``.
+
+        ``position`` is an item's place in its result, best seller first.
+        """
         runs = self.runs() if runs is None else runs
-        return self.raw(table).join(runs.select("run_id"), "run_id", "left_semi")
+        columns = ", ".join(f"{c} {t}" for c, t in (RESULT_TABLES[table] | {
+            "results_id": "bigint", CHANGE: "bigint", "run_id": "bigint"}).items())
+        # A result that was being written when its job stopped has rows of a change that was never committed.
+        return (self._committed(self.spark.read.schema(columns).parquet(self.path(table)))
+                .join(self.current("results").select("results_id"), "results_id", "left_semi")
+                .join(runs.select("run_id"), "run_id", "left_semi").drop(CHANGE))
 
     def replace_run(self, run_id: int, config_json: str, when: dt.datetime) -> None:
         """Replace a run's stored settings and update time; unknown ids change nothing."""
@@ -154,10 +228,8 @@ class HistoryStore:
 
     def _with_results(self, runs: DataFrame) -> dict[str, DataFrame]:
         """The given runs and, by cascade, their saved results."""
-        keys = {"runs": runs}
-        if self._exists("saved_results"):
-            keys["saved_results"] = self.current("saved_results").join(runs, "run_id", "left_semi")
-        return keys
+        return {"runs": runs} | {table: self.current(table).join(runs, "run_id", "left_semi")
+                                 for table in ("results", "saved_results") if self._exists(table)}
 
     def delete_project(self, project_id: int) -> None:
         """Delete a project, its runs and, by cascade, their results."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.session import work_dir
 from shelfcast.sources import landing
@@ -68,3 +69,18 @@ def canonical_upload_rows(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "canonical")
     return landing.land_canonical(_uploads(spark, folder), path).select(
         "file_id", "line_no", "item_id", "ts", "volume", "revenue")
+
+
+def open_upload(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest dataset of the first user who has one, opened as a table with all its columns.
+
+    All uploads are landed as datasets of their owners first.
+    """
+    root = work_dir(spark, "landing")
+    uploads = _uploads(spark, folder)
+    landing.ingest(uploads, root)
+    first = landing.read_manifest(spark, root).agg(F.min("user_id")).first()[0]
+    mine = landing.user_datasets(spark, root, first)
+    latest = mine.join(uploads.select("file_id", "received_at"), "file_id").agg(
+        F.max_by("dataset_id", F.struct("received_at", "file_id"))).first()[0]
+    return landing.open_dataset(spark, root, first, latest).select("file_id", "line_no", "fields")

@@ -10,11 +10,11 @@ with the raw bytes in ``content``.  The pipeline:
    and fields with JVM string functions: the delimiter is the most frequent
    of comma, tab, semicolon and pipe outside double quotes in the header
    line; quoted fields may hold the delimiter and doubled quotes.
-3. :func:`excel_cells` -- decode workbooks on the executors, one file per
+3. :func:`excel_scan` -- decode workbooks on the executors, one file per
    row, into one row per filled cell.
 4. :func:`map_columns` -- bind the four analysis roles by exact header name.
 5. :func:`typed_files` -- strict dates and numbers; one unreadable value
-   rejects its whole file.
+   rejects its whole file.  Jobs that filter files by it read :func:`stored_files`.
 
 Only workbook decoding runs Python; the rest is built-in functions.  Each file
 stays one row until it is judged as a whole.
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from shelfcast.session import ship_package
+from shelfcast.session import ship_package, work_dir
 from shelfcast.sources.workbook import WorkbookError, plain_number, read_first_sheet
 
 ACCEPTED_EXTENSIONS = ("csv", "xlsx", "xls")
@@ -61,9 +61,9 @@ CELL_SCHEMA = StructType([
     StructField("file_id", LongType()),
     StructField("line_no", IntegerType()),
     StructField("col_no", IntegerType()),
+    StructField("header", StringType()),
     StructField("text_value", StringType()),
     StructField("number_value", DoubleType()),
-    StructField("cell_text", StringType()),
 ])
 
 
@@ -218,20 +218,19 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 cells = read_first_sheet(bytes(data), name or "")
             except WorkbookError:
                 continue
-            for row, col, text, number in cells:
-                out.append((int(file_id), row - 1, col, text, number,
-                            plain_number(number) if text is None else text))
+            headers = {col: plain_number(number) if text is None else text
+                       for row, col, text, number in cells if row == 1}
+            out += [(int(file_id), row - 1, col, headers.get(col), text, number)
+                    for row, col, text, number in cells if row > 1]
         yield pd.DataFrame(out, columns=[f.name for f in CELL_SCHEMA.fields])
 
 
-def excel_cells(uploads: DataFrame) -> DataFrame:
-    """``file_id, line_no, col_no, text_value, number_value, cell_text`` of accepted workbooks.
-
-    ``cell_text`` is the text or the number in plain decimal notation.
+def excel_scan(uploads: DataFrame) -> DataFrame:
+    """One row per filled cell below the header row of accepted workbooks, with its column's header.
 
-    ``line_no`` is the sheet row minus one, so the header row is line 0.
-    Decoding is per file on the executors; a file that does not open as a
-    workbook gives no cells, exactly as validation rejects it.
+    ``line_no`` is the sheet row minus one.  Each file is decoded once, on the
+    executors; a file that does not open as a workbook gives no cells, exactly
+    as validation rejects it.
     """
     ship_package(uploads.sparkSession)
     books = uploads.filter(extension("file_name").isin(*WORKBOOK_EXTENSIONS)).select(
@@ -239,15 +238,6 @@ def excel_cells(uploads: DataFrame) -> DataFrame:
     return books.mapInPandas(_cells, CELL_SCHEMA)
 
 
-def excel_scan(uploads: DataFrame) -> DataFrame:
-    """One row per filled cell below the header row, with its column's header."""
-    cells = excel_cells(uploads)
-    headers = cells.filter(F.col("line_no") == 0).select("file_id", "col_no", F.col("cell_text").alias("header"))
-    body = cells.filter(F.col("line_no") > 0)
-    return (body.join(headers, ["file_id", "col_no"], "left")
-            .select("file_id", "line_no", "col_no", "header", "text_value", "number_value"))
-
-
 BOOK_TYPE = StructType([
     StructField("error", StringType()), StructField("header", ArrayType(StringType())),
     StructField("data_rows", LongType()),
@@ -374,15 +364,26 @@ def typed_files(uploads: DataFrame) -> DataFrame:
     return mapped_files(upload_files(uploads)).withColumn("typed", F.transform("mapped", line)).drop("mapped")
 
 
+def stored_files(uploads: DataFrame) -> DataFrame:
+    """:func:`typed_files`, written to the shared work folder and read back.
+
+    A filter on decoded files would be pushed below the decoding, with all its
+    expressions, and work the header out again for every line.
+    """
+    path = work_dir(uploads.sparkSession, "uploads")
+    typed_files(uploads).write.parquet(path)
+    return uploads.sparkSession.read.parquet(path)
+
+
 def parse_dates(uploads: DataFrame) -> DataFrame:
     """``file_id, line_no, ts`` of files whose every date text parses."""
-    good = typed_files(uploads).filter(~F.exists("typed", lambda t: t["bad_date"]))
+    good = stored_files(uploads).filter(~F.exists("typed", lambda t: t["bad_date"]))
     return _exploded(good, lines="typed").select("file_id", "line_no", "ts")
 
 
 def parse_numbers(uploads: DataFrame) -> DataFrame:
     """``file_id, line_no, volume, revenue`` of files whose every number parses."""
-    good = typed_files(uploads).filter(~F.exists("typed", lambda t: t["bad_number"]))
+    good = stored_files(uploads).filter(~F.exists("typed", lambda t: t["bad_number"]))
     return _exploded(good, lines="typed").select("file_id", "line_no", "volume", "revenue")
 
 
@@ -392,14 +393,14 @@ def _bad(line: Column) -> Column:
 
 def canonical_rows(uploads: DataFrame) -> DataFrame:
     """Typed ``file_id, line_no, item_id, ts, volume, revenue`` of fully readable files."""
-    good = typed_files(uploads).filter(~F.exists("typed", _bad))
+    good = stored_files(uploads).filter(~F.exists("typed", _bad))
     return _exploded(good, lines="typed").select("file_id", "line_no", "item_id", "ts", "volume", "revenue")
 
 
 def quarantine(uploads: DataFrame) -> DataFrame:
     """Accepted uploads with data lines that cannot be analysed: a missing role or unreadable values."""
     bad = F.filter(F.coalesce("typed", F.array()), _bad)
-    files = typed_files(uploads).filter(F.size("lines") > 0)
+    files = stored_files(uploads).filter(F.size("lines") > 0)
     return (files.withColumn("_bad", bad).filter(F.col("missing_role") | (F.size("_bad") > 0))
             .select("file_id", "missing_role", F.size("_bad").cast("bigint").alias("bad_lines"),
                     F.array_min(F.transform("_bad", lambda t: t["line_no"])).alias("first_bad_line")))

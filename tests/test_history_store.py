@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.config import ScenarioConfig
+from shelfcast.history import queries
 from shelfcast.history.store import HistoryStore
 from shelfcast.operators import cleaning
 from shelfcast.plans import scenario
@@ -93,3 +94,83 @@ def test_a_change_is_seen_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     store.update("runs", spark.createDataFrame([(20,)], "run_id long"), {"project_id": F.lit(5).cast("bigint")})
     assert files < set(tmp_path.rglob("*.parquet"))
     assert [tuple(r) for r in store.runs().collect()] == [(20, 5)]
+
+
+def _documents(spark):
+    """Made-up runs and results stored as JSON: repeated saves, short and missing lists, odd names."""
+    config = ('{"mapping": {"id": "Артикул", "date": "d", "volume": "v", "revenue": "Сумма, руб"}, '
+              '"ss_params": {"lead_time": 1}}')
+    runs = spark.createDataFrame(
+        [(r, 7, 1, 5, 2, config, dt.datetime(2024, 1, r)) for r in (1, 2, 3)],
+        "run_id long, user_id long, project_id long, dataset_id long, scenario_id long, config_json string, "
+        "updated_at timestamp_ntz")
+    analysis = ('"analysis_table": [{"Артикул": "a", "Сумма, руб": 5.5, "abc_category": "A", "xyz_category": "X", '
+                '"xyz_cv": 0.1, "final_category": "AX"}, {"Артикул": "b", "abc_category": "C"}]')
+    report = '"forecast_report": [{"item_id": "a", "category": "%s", "forecast": 1.5, "safety_stock": 0, "total_need": 1.5}]'
+    results = spark.createDataFrame(
+        [(10, 1, "{%s, %s}" % (analysis, report % "AX"), dt.datetime(2024, 2, 1)),
+         (11, 1, "{%s}" % (report % "BX"), dt.datetime(2024, 2, 2)),
+         (12, 2, '{"summary": {"total_items": 4, "abc_counts": {"A": 4}}}', dt.datetime(2024, 2, 3)),
+         (13, 99, "{%s}" % analysis, dt.datetime(2024, 2, 4))],
+        "results_id long, run_id long, result_json string, created_at timestamp_ntz")
+    return runs, results
+
+
+def _items(store):
+    return sorted(tuple(r) for r in store.run_results("items").select(
+        "results_id", "position", "item_id", "revenue", "abc_category", "category", "total_need").collect())
+
+
+MIGRATED = [(10, 1, "a", 5.5, "A", "AX", 1.5), (10, 2, "b", None, "C", None, None), (11, 1, "a", None, None, "BX", 1.5)]
+
+
+def test_migrating_is_whole_and_changes_nothing_the_second_time(spark, tmp_path, monkeypatch):
+    runs, results = _documents(spark)
+    store = HistoryStore(spark, str(tmp_path))
+    with monkeypatch.context() as m:
+        m.setattr(store, "_commit", lambda change: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            store.migrate(runs, results)
+    store.migrate(runs, results)
+    assert _items(store) == MIGRATED
+    assert [tuple(r) for r in store.run_results("summary").filter("total_items > 0").select(
+        "run_id", "total_items", "abc_counts").collect()] == [(2, 4, {"A": 4})]
+    files = set(tmp_path.rglob("*.parquet"))
+    store.migrate(runs, results)
+    assert files == set(tmp_path.rglob("*.parquet"))
+    assert {r["run_id"]: r["updated_at"].day for r in store.runs().collect()} == {1: 1, 2: 2, 3: 3}
+    store.delete({"runs": runs.filter("run_id = 1"), "results": results.filter("run_id = 1")})
+    store.migrate(runs, results)
+    assert _items(store) == []
+
+
+def test_history_queries_read_migrated_and_new_runs(spark, tmp_path):
+    runs, results = _documents(spark)
+    store = HistoryStore(spark, str(tmp_path))
+    store.migrate(runs, results)
+    config = ScenarioConfig.default()
+    tx = cleaning.clean(cleaning.map_columns(_sales(spark, GOLDEN), config.mapping), config.fill_voids)
+    frames, result = scenario.run_scenario(tx, config, partitions=2)
+    store.save_run(result, scenario.summary(frames), config.to_json(), 7, 1, 5, run_id=50)
+    saved, items = store.current("results"), store.run_results("items")
+    assert {r["run_id"]: r["results"] for r in queries.run_history(store.runs(), saved).collect()} == {
+        1: 2, 2: 1, 3: 0, 50: 1}
+    assert [r["run_id"] for r in queries.incomplete_saves(store.runs(), saved).collect()] == [3]
+    assert {tuple(r) for r in queries.saved_result_diff(saved, items).collect()} == {(1, "a", "AX", "BX")}
+    classes = {r["item_id"] for r in queries.item_class_history(saved, store.runs(), items).collect()}
+    assert {"a", "b"} < classes and len(classes) == 2 + 7
+
+
+def test_saved_results_are_in_revenue_order(spark, tmp_path):
+    """Made-up sales of 300 items in four partitions: the files in order list the best seller first."""
+    store = HistoryStore(spark, str(tmp_path))
+    config = ScenarioConfig.default()
+    rows = [(f"i{n:03}", dt.datetime(2024, 1, 5), 1.0, float(n % 150)) for n in range(300)]
+    tx = spark.createDataFrame(rows, "item_id string, ts timestamp_ntz, volume double, revenue double")
+    frames, result = scenario.run_scenario(tx, config)
+    store.save_run(result, lambda items: scenario.summary_from_results(frames.abc, items), config.to_json(), 7, 1, 5)
+    want = [(n, item) for n, (_, item) in enumerate(sorted((-revenue, item) for item, _, _, revenue in rows), 1)]
+    for table in ("items", "analysis_table", "forecast_report"):
+        files = sorted((tmp_path / table).rglob("*.parquet"))
+        read = [(r["position"], r["item_id"]) for f in files for r in spark.read.parquet(str(f)).collect()]
+        assert read == want

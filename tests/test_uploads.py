@@ -235,3 +235,25 @@ def test_every_upload_is_landed_or_rejected_with_a_reason(spark, scratch):
     assert landing.ingest(files, scratch).count() == 0 and landing.read_rejected(spark, scratch).count() == 2
     rows = landing.open_datasets(spark, scratch).orderBy("line_no").collect()
     assert [(r["item_id"], r["volume"], r["revenue"]) for r in rows] == [("k", 2.0, 5.0), ("k", 3.0, 7.0)]
+
+
+def test_open_one_of_my_datasets(spark, uploads, scratch):
+    landing.ingest(uploads, scratch)
+    mine = {r["file_name"]: r["dataset_id"] for r in landing.user_datasets(spark, scratch, 10).collect()}
+    assert set(mine) == {"good.CSV", "tab.csv"}
+    lines = landing.open_dataset(spark, scratch, 10, mine["good.CSV"]).orderBy("line_no")
+    assert len(lines.inputFiles()) == 1
+    assert [r["fields"] for r in lines.collect()] == [
+        {"sku": "S;1", "sold_at": "2024-01-05", "qty": "60", "amount": "75", "note": 'say "hi"'},
+        {"sku": "S2", "sold_at": "05.02.2024", "qty": None, "amount": "30", "note": None},
+        {"sku": "S3", "sold_at": "2024-03-01", "qty": "1.5", "amount": "-2", "note": None}]
+    for user, dataset in ((11, mine["good.CSV"]), (10, 12345)):
+        with pytest.raises(ValueError, match="not found"):
+            landing.open_dataset(spark, scratch, user, dataset)
+
+
+@pytest.mark.parametrize("rows", [up.parse_dates, up.parse_numbers, up.canonical_rows, up.quarantine])
+def test_files_are_decoded_once(uploads, rows):
+    """Filtering must not repeat the decoding of headers and lines in the plan."""
+    plan = rows(uploads)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and len(plan) < 20000
