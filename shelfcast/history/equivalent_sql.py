@@ -50,6 +50,13 @@ SELECT e.results_id, e.run_id, CAST(e.position AS INTEGER) AS position,
        json_extract_string(e.el, '$.final_category') AS final_category
 FROM e JOIN k ON e.run_id = k.run_id"""
 
+# Both lists side by side; where one is shorter its columns are null.
+MIGRATE_SAVED_RESULTS_SQL = f"""SELECT results_id, coalesce(r.run_id, a.run_id) AS run_id, position,
+       coalesce(r.item_id, a.item_id) AS item_id, revenue, abc_category, xyz_category, xyz_cv,
+       category, forecast, safety_stock, total_need
+FROM ({LOAD_SAVED_REPORTS_SQL}) r FULL JOIN ({LOAD_SAVED_ANALYSIS_SQL}) a USING (results_id, position)
+WHERE coalesce(r.run_id, a.run_id) IN (SELECT run_id FROM scenario_runs)"""
+
 SAVED_SUMMARY_COUNTS_SQL = """WITH s AS (
   SELECT results_id, run_id, json_extract(result_json, '$.summary') AS sm FROM run_results),
 d AS (

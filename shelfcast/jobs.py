@@ -15,6 +15,7 @@ one month.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from shelfcast.config import ScenarioConfig, service_level_z
 from shelfcast.functions.columns import ntz
 from shelfcast.history import export
 from shelfcast.operators import approx, backtest, cleaning, demand, forecast, reports, revenue, stock
-from shelfcast.plans import datasets, per_dataset, periods, scenario, spellings, upsert
+from shelfcast.plans import datasets, per_dataset, periods, replay, scenario, spellings, upsert
 from shelfcast.session import work_dir
 from shelfcast.sources.tables import LEDGER_ANALYSIS_COLUMNS as LEDGER_COLUMNS
 from shelfcast.sources.tables import read_ledger, read_table
@@ -276,6 +277,13 @@ def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.reorder_plan(datasets.needs(tx, DEFAULT_CONFIG), read_table(spark, folder, "stock_on_hand"))
 
 
+def reconcile_stock_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock received or lost between each two successive counts of an item."""
+    tx = cleaning.ledger_transactions(read_ledger(spark, folder, ("dataset_id",) + LEDGER_COLUMNS),
+                                      "zeros", keep=("dataset_id",))
+    return stock.reconcile_counts(read_table(spark, folder, "stock_on_hand"), tx)
+
+
 def upload_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every upload landed as a dataset and analysed on its own."""
     return datasets.upload_reports(spark, read_table(spark, folder, "upload_files"), work_dir(spark, "landing"),
@@ -302,6 +310,34 @@ def holt_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.holt_backtest(f.analysis, f.series)
 
 
+def choose_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast errors per ABC class over three held-out months, and the best method.
+
+    The scenario's config with these methods is saved as JSON text, ready for a run.
+    """
+    out = work_dir(spark, "method_choice")
+    backtest.class_errors(_frames(spark, folder).analysis).write.parquet(f"{out}/errors")
+    errors = spark.read.parquet(f"{out}/errors")  # one row for each of three classes
+    best = {r["abc_category"]: r["best_method"] for r in errors.collect()}
+    config = replace(DEFAULT_CONFIG, methods=dict(DEFAULT_CONFIG.methods) | best)
+    spark.createDataFrame([(config.to_json(),)], "config string").write.text(f"{out}/config")
+    return errors
+
+
+def replay_scenario(spark: SparkSession, folder: str) -> DataFrame:
+    """The scenario replayed for every month of 2024 with what was known then.
+
+    The share of covered items per month and ABC class is written beside the rows.
+    """
+    out = work_dir(spark, "replay")
+    lines = read_ledger(spark, folder, LEDGER_COLUMNS + ("loaded_at",))
+    tx = cleaning.ledger_transactions(lines, "zeros", keep=("loaded_at",))
+    replay.replay(tx, [dt.date(2024, m, 1) for m in range(1, 13)], DEFAULT_CONFIG).write.parquet(f"{out}/items")
+    items = spark.read.parquet(f"{out}/items")
+    replay.coverage(items).write.parquet(f"{out}/summary")
+    return items.drop("abc_category")
+
+
 def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct items and exact lines per month."""
     return approx.distinct_items_per_month(_tx(spark, folder))
@@ -322,9 +358,10 @@ def approx_abc_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_json_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The default analysis table written as JSON lines, one object per item."""
+    """The default analysis table written as JSON lines, one object per item, best seller first."""
     out = work_dir(spark, "exports", "analysis_json")
-    return export.write_json_records(_frames(spark, folder).analysis_table(), out)
+    items = _frames(spark, folder).analysis.orderBy(F.desc("revenue_exact"), "item_id")
+    return export.write_json_records(items.select(*scenario.ANALYSIS_COLUMNS), out)
 
 
 def monthly_demand_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -291,3 +291,17 @@ METHOD_BACKTEST_SQL = _with(_TX, _SHARES, _DEMAND, _ANALYSIS) + """, h AS (
   FROM analysis WHERE months >= 4)
 SELECT item_id, abc_category, actual, naive_forecast, sma_forecast,
        abs(naive_forecast - actual) AS naive_error, abs(sma_forecast - actual) AS sma_error FROM h"""
+
+RECONCILE_STOCK_COUNTS_SQL = """WITH counts AS (
+  SELECT dataset_id, item_id, as_of, max(on_hand) AS on_hand FROM stock_on_hand
+  WHERE on_hand IS NOT NULL GROUP BY ALL),
+spans AS (
+  SELECT *, lag(as_of) OVER w AS previous_as_of, lag(on_hand) OVER w AS previous_on_hand
+  FROM counts WINDOW w AS (PARTITION BY dataset_id, item_id ORDER BY as_of)),
+sold AS (
+  SELECT s.*, (SELECT coalesce(sum(CAST(l.qty AS DECIMAL(28,6))), 0) FROM ledger_rows l
+               WHERE l.dataset_id = s.dataset_id AND coalesce(l.sku, '0') = s.item_id
+                 AND l.sold_at > s.previous_as_of AND l.sold_at <= s.as_of) AS sold
+  FROM spans s WHERE previous_as_of IS NOT NULL)
+SELECT dataset_id, item_id, previous_as_of, as_of, previous_on_hand, on_hand, CAST(sold AS DOUBLE) AS sold,
+       on_hand - previous_on_hand + CAST(sold AS DOUBLE) AS received FROM sold"""

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import SERVICE_LEVEL_Z
-from shelfcast.functions.columns import round2
+from shelfcast.functions.columns import exact, round2
 
 SWEEP_LEAD_TIMES = (0.5, 1.0, 2.0, 3.0)
 
@@ -64,3 +64,29 @@ def service_level_sweep(stats: DataFrame, levels=None, lead_times=SWEEP_LEAD_TIM
             .groupBy("service_level", "lead_time", "z_score")
             .agg(F.sum(F.col("_stock").cast("decimal(28,2)")).cast("double").alias("total_safety_stock"),
                  F.count_if(F.col("_stock") > 0).alias("items_with_stock")))
+
+
+def reconcile_counts(counts: DataFrame, tx: DataFrame) -> DataFrame:
+    """What came in, or was lost, between each two successive stock counts of an item.
+
+    ``counts`` are ``dataset_id, item_id, on_hand, as_of``; counts without a number are
+    ignored and of several at one time the largest holds.  ``tx`` are sales lines with
+    ``dataset_id``.  ``sold`` is what was sold after the earlier count up to the later
+    one, and ``received`` the change in stock plus ``sold``; negative if stock was lost.
+
+    Each sale finds its interval among the few counts of its own item, so there is no
+    join by range.
+    """
+    on = ["dataset_id", "item_id"]
+    order = Window.partitionBy(*on).orderBy("as_of")
+    spans = (counts.filter(F.col("on_hand").isNotNull()).groupBy(*on, "as_of").agg(F.max("on_hand").alias("on_hand"))
+             .withColumns({f"previous_{c}": F.lag(c).over(order) for c in ("as_of", "on_hand")})
+             .filter(F.col("previous_as_of").isNotNull()))
+    times = spans.groupBy(*on).agg(F.collect_list(F.struct("previous_as_of", "as_of")).alias("_spans"))
+    span = F.filter("_spans", lambda s: (F.col("ts") > s["previous_as_of"]) & (F.col("ts") <= s["as_of"]))
+    sold = (tx.filter(F.col("ts").isNotNull()).groupBy(*on, "ts").agg(F.sum(exact("volume")).alias("volume"))
+            .join(times, on).withColumn("as_of", F.get(span, F.lit(0))["as_of"])
+            .groupBy(*on, "as_of").agg(F.sum("volume").cast("double").alias("sold")))
+    both = spans.join(sold, [*on, "as_of"], "left").withColumn("sold", F.coalesce("sold", F.lit(0.0)))
+    return both.select(*on, "previous_as_of", "as_of", "previous_on_hand", "on_hand", "sold",
+                       (F.col("on_hand") - F.col("previous_on_hand") + F.col("sold")).alias("received"))

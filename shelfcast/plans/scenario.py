@@ -41,6 +41,9 @@ def item_months(tx: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
                  .alias("volume_exact")))
 
 
+ANALYSIS_COLUMNS = ["item_id", "abc_category", "revenue", "xyz_category", "xyz_cv", "final_category"]
+
+
 @dataclass
 class AnalysisFrames:
     """Item-level frames of one scenario run (all lazy unless noted)."""
@@ -52,8 +55,7 @@ class AnalysisFrames:
     keys: tuple[str, ...] = ()
 
     def analysis_table(self) -> DataFrame:
-        return self.analysis.select(*self.keys, "item_id", "abc_category", "revenue", "xyz_category",
-                                    "xyz_cv", "final_category")
+        return self.analysis.select(*self.keys, *ANALYSIS_COLUMNS)
 
 
 def analyse(tx: DataFrame, threshold: float = 80.0, partitions: int | None = None,

@@ -46,6 +46,8 @@ CASES = [
     (jobs.dataset_matrix_counts, ledger_sql.DATASET_MATRIX_COUNTS_SQL, ["dataset_id", "abc_category"]),
     (jobs.method_backtest, ledger_sql.METHOD_BACKTEST_SQL, ["item_id"]),
     (jobs.monthly_demand_upsert, ledger_sql.MONTHLY_DEMAND_SQL, ["item_id", "month"]),
+    (jobs.reconcile_stock_counts, ledger_sql.RECONCILE_STOCK_COUNTS_SQL, ["dataset_id", "item_id", "as_of"]),
+    (history.migrate_saved_results, history_sql.MIGRATE_SAVED_RESULTS_SQL, ["results_id", "position"]),
     (history.run_history, history_sql.RUN_HISTORY_SQL, ["run_id"]),
     (history.load_saved_reports, history_sql.LOAD_SAVED_REPORTS_SQL, ["results_id", "position"]),
     (history.load_saved_analysis, history_sql.LOAD_SAVED_ANALYSIS_SQL, ["results_id", "position"]),
