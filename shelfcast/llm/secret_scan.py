@@ -35,7 +35,7 @@ NAMED = (rf"(?<=[\s=:>\"'`])(?=[^\s\"'`])(?<={ASSIGNED})"
          r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|(?<=`)[^`\r\n]+(?=`)|"
          r"[^\s\"'`.,;)\]}][^\s\"'`&]*(?:&(?!\w+=)[^\s\"'`&]*){0,20}(?<![.,;)\]}]))")
 #: A private key in its armour, all lines.
-ARMOURED = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----[\s\S]{1,20000}?"
+ARMOURED = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----(?:[^-]++|-(?!----))*+"
             r"-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
 CANDIDATE = f"{ARMOURED}|{NAMED}|{RUN}"
 #: Stands for an earlier candidate in the context of a later one.
@@ -167,41 +167,78 @@ def _parts(text: Column) -> tuple[Column, Column]:
     return F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.split(text, CANDIDATE)
 
 
-def _context(before: Column) -> Column:
-    """The end of the text before a candidate, in which ``GAP`` stands for each earlier one.
+def _evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are worked out once for each row.
 
-    Candidates with only signs and spaces between them are parts of one key or items
-    of one list, so they share what stands before the first.
+    A lambda that uses a column added by ``withColumns`` may get its expression instead
+    and work it out for every element.
     """
-    return F.right(F.regexp_replace(before, r"\x00[^\p{L}\p{N}]*$", ""), F.lit(CONTEXT))
+    one = F.explode(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+    return rows.select("*", one.alias("_one")).select(*rows.columns, "_one.*")
+
+
+#: Lengths are summed in blocks of so many candidates, so that no sum runs over a whole text.
+BLOCK = 256
+
+
+def _total(sizes: Column) -> Column:
+    return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, n: a + n)
+
+
+def _located(rows: DataFrame) -> DataFrame:
+    """Add ``_items``: each candidate of ``_found`` with its number, place and context.
+
+    The text before it is cut to its end, with ``GAP`` in place of earlier candidates.
+    Candidates with only signs and spaces between them are parts of one key or items of
+    one list, so they share what stands before the first.  The work for a text grows
+    with its candidates, however many it has.
+    """
+    n = F.size("_found")
+    numbers = F.sequence(F.lit(0), n - 1)
+    rows = _evaluated(
+        rows, _size=F.zip_with("_rest", "_found", lambda r, f: F.length(r) + F.coalesce(F.length(f), F.lit(0))),
+        _tail=F.transform("_rest", lambda r: F.right(r, F.lit(CONTEXT))),
+        _head=F.filter(numbers, lambda i: (i == 0) | F.get("_rest", i).rlike(r"[\p{L}\p{N}]")))
+    rows = _evaluated(rows, _block=F.transform(F.sequence(F.lit(0), (n / BLOCK).cast("int")), lambda b: _total(
+        F.slice("_size", b * BLOCK + 1, F.lit(BLOCK)))))
+    rows = _evaluated(rows, _offset=F.transform("_block", lambda _, b: _total(F.slice("_block", F.lit(1), b))))
+
+    def item(i: Column, head: Column) -> Column:
+        block = (i / BLOCK).cast("int")
+        start = (F.get("_offset", block) + _total(F.slice("_size", block * BLOCK + 1, i % BLOCK))
+                 + F.length(F.get("_rest", i)))
+        first = F.greatest(head - CONTEXT, F.lit(0))
+        before = F.array_join(F.slice("_tail", first + 1, head - first + 1), GAP)
+        return F.struct(i.alias("number"), F.get("_found", i).alias("value"), start.alias("start"),
+                        F.right(before, F.lit(CONTEXT)).alias("before"),
+                        F.left(F.get("_rest", i + 1), F.lit(CONTEXT)).alias("after"))
+
+    items = F.flatten(F.transform("_head", lambda head, k: F.transform(
+        F.sequence(head, F.coalesce(F.get("_head", k + 1), n) - 1), lambda i: item(i, head))))
+    return rows.withColumn("_items", items)
 
 
 def scan(docs: DataFrame, model: PipelineModel, dictionary: list[str], text: str = "text", path: str | None = None,
          threshold: float = 0.5, keep_columns: list[str] | None = None) -> DataFrame:
     """Every candidate in every text, judged.
 
-    Returns the row as ``doc`` with ``start`` (code points before the
-    candidate), ``value``, ``probability`` and ``secret``.  ``path`` names a
+    Returns the row as ``doc`` with ``number`` (from 0, within the text), ``start``
+    (code points before the candidate), ``value``, ``probability`` and ``secret``.  ``path`` names a
     column that says where the text is from.  Null and empty texts and texts
     without candidates give no rows; repeated rows are scanned one by one.
     ``keep_columns`` limits what ``doc`` carries to the result.
     """
     content = F.coalesce(F.col("doc")[text], F.lit(""))
     found, rest = _parts(content)
-    rows = as_rows(docs).withColumns({"_found": found, "_rest": rest})
+    rows = _evaluated(as_rows(docs), _found=found, _rest=rest)
     source = F.col("doc")[path] if path else F.lit(None).cast("string")
     rows = rows.filter(F.size("_found") > 0).withColumn("path", source)
     if keep_columns is not None:
         rows = rows.withColumn("doc", F.struct(*[F.col("doc")[c].alias(c) for c in keep_columns]))
-    start = F.length(F.array_join(F.slice("_rest", 1, F.col("_at") + 1), "")) + F.length(
-        F.array_join(F.slice("_found", 1, F.col("_at")), ""))
-    listed = rows.select("doc", "path", "_rest", "_found", F.posexplode("_found").alias("_at", "value")).select(
-        "doc", "path", "value", start.cast("bigint").alias("start"),
-        _context(F.array_join(F.slice("_rest", 1, F.col("_at") + 1), GAP)).alias("before"),
-        F.left(F.get("_rest", F.col("_at") + 1), F.lit(CONTEXT)).alias("after"))
+    listed = _located(rows).select("doc", "path", F.explode("_items").alias("_item")).select("doc", "path", "_item.*")
     judged = model.transform(with_features(listed, dictionary))
     probability = F.get(vector_to_array("probability"), F.lit(1))
-    return judged.select("doc", "start", "value", probability.alias("probability"),
+    return judged.select("doc", "number", "start", "value", probability.alias("probability"),
                          (probability >= threshold).alias("secret"))
 
 
@@ -215,17 +252,17 @@ def redact(docs: DataFrame, model: PipelineModel, dictionary: list[str], text: s
     source = F.col("doc")[path] if path else F.lit("")
     given = rows.select("row", F.col("doc")[text].alias("text"), source.alias("path"))
     found = scan(given, model, dictionary, path="path", threshold=threshold, keep_columns=["row"]).filter("secret")
-    spans = found.groupBy(F.col("doc.row").alias("row")).agg(
-        F.sort_array(F.collect_list(F.struct("start", F.length("value").cast("bigint").alias("n")))).alias("spans"))
+    secrets = found.groupBy(F.col("doc.row").alias("row")).agg(F.sort_array(F.collect_list("number")).alias("secrets"))
     content = F.col("doc")[text]
-
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(content, (start + 1).cast("int"), (end - start).cast("int"))
-
-    cut = F.aggregate(
-        "spans", F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at")),
-        lambda a, s: F.struct(F.concat(a["out"], between(a["at"], s["start"]), F.lit(mark)).alias("out"),
-                              (s["start"] + s["n"]).alias("at")),
-        lambda a: F.concat(a["out"], between(a["at"], F.length(content).cast("bigint"))))
-    return rows.join(spans, "row", "left").select(
-        F.col("doc").withField(text, F.when(F.col("spans").isNull(), content).otherwise(cut)).alias("doc"))
+    values, rest = _parts(F.when(F.col("secrets").isNotNull(), content))
+    # Texts and candidates in turn; a secret's number tells where the pieces are parted.
+    pieces = F.flatten(F.zip_with(rest, values, lambda r, v: F.array(r, F.coalesce(v, F.lit("")))))
+    rows = _evaluated(rows.join(secrets, "row", "left"), pieces=pieces)
+
+    def between(last: Column, secret: Column) -> Column:
+        return F.array_join(F.slice("pieces", 2 * last + 3, 2 * (secret - last) - 1), "")
+
+    ends = F.concat("secrets", F.array((F.size("pieces") / 2).cast("int")))
+    kept = F.transform(ends, lambda end, k: between(F.coalesce(F.get("secrets", k - 1), F.lit(-1)), end))
+    return rows.select(F.col("doc").withField(
+        text, F.when(F.col("secrets").isNull(), content).otherwise(F.array_join(kept, mark))).alias("doc"))

@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import base64
 import random
+import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import secret_scan
 from tests.llm import made
@@ -72,6 +75,44 @@ def test_keys_of_several_parts(spark, model):
     assert clean[5] == 'token = "[secret]" tamo 9807915762804490'
 
 
+def plain_items(text):
+    """Number, start, context before and after of each candidate, one by one."""
+    found, last, before = [], 0, ""
+    for i, m in enumerate(re.finditer(r"K\d{17}", text)):
+        before += text[last:m.start()]
+        context = re.sub(r"\0[\W_]*$", "", before)
+        after = re.split(r"K\d{17}", text[m.end():])[0]
+        found.append((i, m.group(), m.start(), context[-40:], after[:40]))
+        before, last = before + secret_scan.GAP, m.end()
+    return found
+
+
+def test_places_and_contexts(spark):
+    """Made-up keys in random surroundings, more of them than lengths are summed at once."""
+    rng = random.Random(4)
+    texts = ["".join(rng.choice([f"K{rng.randrange(10**16, 10**17)}", "é word", ", ", '" "', " a long stretch of text " * 3])
+                     + " " for _ in range(n)) for n in (1, 5, 60, 1500)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found, rest = secret_scan._parts(F.col("text"))
+    rows = secret_scan._evaluated(docs, _found=found, _rest=rest).filter(F.size("_found") > 0)
+    got = {r["text"]: [tuple(i) for i in r["_items"]] for r in secret_scan._located(rows).collect()}
+    assert got == {t: plain_items(t) for t in texts if plain_items(t)} and len(got[texts[3]]) > secret_scan.BLOCK
+
+
+def test_many_candidates_in_one_text(spark, model):
+    """Made-up keys; the time must grow with their number, not its square."""
+    def seconds(n):
+        text = " ".join(f'token = "{_hex(i)}" and' for i in range(n))
+        docs = spark.createDataFrame([(text,)], "text string")
+        begun = time.monotonic()
+        clean = secret_scan.redact(docs, *model).first().doc.text
+        assert clean == " ".join(['token = "[secret]" and'] * n)
+        return time.monotonic() - begun
+
+    seconds(100)
+    assert seconds(40000) < 4 * seconds(10000) + 10
+
+
 def test_odd_documents(spark, model):
     assert secret_scan.redact(made.documents(spark), *model).count() == len(made.texts())
     assert secret_scan.scan(made.empty(spark), *model).count() == 0
