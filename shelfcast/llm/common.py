@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +33,18 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", none).otherwise(F.split(trimmed, SPACE_RUN))
 
 
-#: Lists that take note of the tables written now, innermost last.
-_noted: list[list[str]] = []
+#: The list that takes note of the tables written now; each thread has its own.
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
 
 
 @contextmanager
 def noting_tables(paths: list[str]) -> Iterator[None]:
     """Add the folders of all tables that :func:`stored` writes meanwhile to ``paths``."""
-    _noted.append(paths)
+    before = _noted.set(paths)
     try:
         yield
     finally:
-        _noted.pop()
+        _noted.reset(before)
 
 
 def remove_noted(spark: SparkSession, paths: list[str]) -> None:
@@ -66,7 +67,7 @@ def stored(df: DataFrame, name: str, row_id: str | None = None) -> DataFrame:
     if row_id is not None:
         df = df.withColumn(row_id, F.monotonically_increasing_id())
     path = work_dir(df.sparkSession, "corpus", name)
-    if _noted:
-        _noted[-1].append(path)
+    if (noted := _noted.get()) is not None:
+        noted.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

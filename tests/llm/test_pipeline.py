@@ -41,3 +41,21 @@ def test_only_noted_tables_are_removed(spark):
     assert os.path.isdir(path)
     remove_noted(spark, paths)
     assert not os.path.exists(path) and not paths and mine.count() == 3
+
+
+def test_stages_can_be_combined(spark):
+    """Two stages in a row without storing, while another result waits to be stored."""
+    docs = made.documents(spark).filter("doc_id IS NOT NULL")
+    waiting = corpus_pipeline.one_per_group(spark, docs, "")
+    good = corpus_pipeline.good_documents(spark, corpus_pipeline.one_per_group(spark, docs, ""), "")
+    again = corpus_pipeline.one_per_group(spark, good, "")
+    assert again.count() == good.count() > 0 and waiting.count() > good.count()
+
+
+def test_tables_go_once_their_result_is_stored(spark):
+    docs = stored(made.documents(spark), "test")
+    kept = stored(corpus_pipeline.one_per_group(spark, docs, ""), "test")
+    tables = list(corpus_pipeline._left.get()[-1][1])
+    assert tables and all(os.path.isdir(t) for t in tables)
+    corpus_pipeline.good_documents(spark, kept, "")
+    assert not any(os.path.exists(t) for t in tables) and kept.count() > 0
