@@ -4,14 +4,18 @@ Each stage takes the documents that the one before kept and returns those it
 keeps, with the same columns; the last returns where each piece of a document
 lies in the training sequences.  :func:`run` writes every stage's result to the
 shared work folder and reads it back, so a failure repeats one stage at most.
-When a stage begins, the result before it has been written; the intermediate tables
-of that stage are then removed.
+
+Intermediate tables of a stage are removed when the next one begins, unless its result
+is still held or the next stage reads it without its having been stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 from functools import wraps
+from urllib.parse import urlparse
+from weakref import ref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +27,27 @@ from shelfcast.sources.tables import read_table
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-#: Intermediate tables of the latest stage.
-_tables: list[str] = []
+#: Results of earlier stages and the intermediate tables they read; each thread has its own.
+_left: ContextVar[list[tuple[ref[DataFrame], list[str]]]] = ContextVar("left")
 
 
 def stage(step: Stage) -> Stage:
-    """Remove the former stage's intermediate tables, then take note of those of this one."""
+    """Remove intermediate tables that nothing reads any more, then take note of those of this stage."""
     @wraps(step)
     def begun(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        remove_noted(spark, _tables)
-        with noting_tables(_tables):
-            return step(spark, docs, folder)
+        read = {urlparse(file).path.rsplit("/", 1)[0] for file in docs.inputFiles()}
+        held, tables = [], []
+        for result, paths in _left.get([]):
+            if any(urlparse(path).path in read for path in paths):
+                tables += paths
+            elif result() is not None:
+                held.append((result, paths))
+            else:
+                remove_noted(spark, paths)
+        with noting_tables(tables):
+            found = step(spark, docs, folder)
+        _left.set([*held, (ref(found), tables)])
+        return found
 
     return begun
 
