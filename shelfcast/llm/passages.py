@@ -23,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import as_rows
+from shelfcast.llm.common import as_rows, stored
 from shelfcast.llm.windows import FACTOR, anchors, window_hashes, word_hashes
 from shelfcast.session import ship_package
 
+#: A window that takes up more than one in so many of all suspected ones is dealt over the tasks.
+MOST_HOT = 4096
 #: Sketch rows, as odd factors that spread an anchor over the cells of a row.
 ROWS = (1, int(FACTOR))
 
@@ -128,8 +130,15 @@ def remove_repeats(docs: DataFrame, size: int, doc_id: str = "doc_id", text: str
     sketch = spark.sparkContext.broadcast(repeated_cells(rows.select("_text"), size, bits))
     windows = rows.select("_key", "_text").mapInArrow(_suspected(size, bits, sketch),
                                                       "window bigint, key bigint, start int")
-    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
-    covered = (windows.join(repeated, "window").groupBy(F.col("key").alias("_key"))
-               .agg(F.collect_set("start").alias("_starts")))
+    counts = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "repeated-windows")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # There can't be more than MOST_HOT of these.  They are known to repeat, so they need no partner in the join
+    # and are spread by their text instead.
+    hot = counts.filter(F.col("n") * MOST_HOT > total).select("window", F.lit(True).alias("hot"))
+    spread = F.when(F.col("hot"), 1 + F.pmod("key", F.lit(MOST_HOT))).otherwise(0)
+    others = counts.select("window", F.lit(0).cast("bigint").alias("spread"), F.lit(True).alias("found"))
+    covered = (windows.join(F.broadcast(hot), "window", "left").withColumn("spread", spread.cast("bigint"))
+               .join(others, ["window", "spread"], "left").filter("hot OR found")
+               .groupBy(F.col("key").alias("_key")).agg(F.collect_set("start").alias("_starts")))
     return (rows.join(covered, "_key", "left").withColumn("_cut", _without(size)("_text", "_starts"))
             .select("doc", "_cut.*"))

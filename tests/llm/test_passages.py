@@ -19,9 +19,10 @@ def without_repeats(texts, size):
     return kept
 
 
-@pytest.mark.parametrize("size,bits", [(35, 30), (5, 12)])
-def test_same_as_counting_all_windows(spark, size, bits):
-    """The second case has far more windows than the sketch has cells."""
+@pytest.mark.parametrize("size,bits,hot", [(35, 30, 4096), (5, 12, 4096), (5, 12, 20), (5, 12, 1)])
+def test_same_as_counting_all_windows(spark, monkeypatch, size, bits, hot):
+    """From the second case on there are far more windows than the sketch has cells; then few or none are hot."""
+    monkeypatch.setattr(passages, "MOST_HOT", hot)
     found = passages.remove_repeats(made.documents(spark), size=size, max_sketch_bits=bits).collect()
     assert len(found) == len(made.texts())
     want = without_repeats([r.doc.text for r in found], size)
