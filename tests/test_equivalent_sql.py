@@ -21,6 +21,7 @@ CASES = [
     (jobs.sort_by_date, ledger_sql.SORT_BY_DATE_SQL, ["position"]),
     (jobs.data_quality_profile, ledger_sql.DATA_QUALITY_PROFILE_SQL, ["check_name"]),
     (jobs.item_revenue, ledger_sql.ITEM_REVENUE_SQL, ["item_id"]),
+    (jobs.total_revenue, ledger_sql.TOTAL_REVENUE_SQL, ["items"]),
     (jobs.cumulative_share, ledger_sql.CUMULATIVE_SHARE_SQL, ["item_id"]),
     (jobs.abc_analysis, ledger_sql.ABC_ANALYSIS_SQL, ["item_id"]),
     (jobs.abc_threshold_sweep, ledger_sql.ABC_THRESHOLD_SWEEP_SQL, ["threshold"]),

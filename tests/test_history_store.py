@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast import jobs
 from shelfcast.config import ScenarioConfig
+from shelfcast.history import jobs as history_jobs
 from shelfcast.history import queries
 from shelfcast.history.store import HistoryStore
 from shelfcast.operators import cleaning
@@ -174,3 +176,16 @@ def test_saved_results_are_in_revenue_order(spark, tmp_path):
         files = sorted((tmp_path / table).rglob("*.parquet"))
         read = [(r["position"], r["item_id"]) for f in files for r in spark.read.parquet(str(f)).collect()]
         assert read == want
+
+
+def test_saved_scenario_equals_the_analysis(spark, sf0001):
+    """The jobs that save a run return what the analysis jobs return."""
+    classes = {r["item_id"]: r for r in jobs.analysis_table(spark, sf0001).collect()}
+    report = {tuple(r) for r in jobs.forecast_report(spark, sf0001).collect()}
+    saved = history_jobs.inventory_scenario(spark, sf0001).collect()
+    columns = ("revenue", "abc_category", "xyz_cv", "xyz_category", "final_category")
+    assert {r["item_id"]: [r[c] for c in columns] for r in saved} == {
+        i: [r[c] for c in columns] for i, r in classes.items()}
+    assert {(r["item_id"], r["final_category"], *r[6:]) for r in saved} == report
+    stored = history_jobs.save_run(spark, sf0001).collect()
+    assert {tuple(r)[1:] for r in stored} == report and len({r["run_id"] for r in stored}) == 1
