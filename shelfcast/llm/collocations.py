@@ -41,8 +41,8 @@ FULL = 1_000_000
 #: Bytes that end a piece of text all become full stops; A-Z become a-z.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 TABLE = bytes(ord(".") if b in ENDS else b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Words in one local count.
-CHUNK = 1 << 19
+#: Words in one local count, and texts that are taken apart at once.
+CHUNK, TEXTS = 1 << 19, 1000
 
 
 def _tokens(text: bytes | None) -> list[bytes]:
@@ -50,6 +50,12 @@ def _tokens(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(TABLE).replace(b".", b" . ").split()
 
 
+def _small(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            yield batch.slice(start, size)
+
+
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes | None]]:
     return zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True)
 
@@ -67,7 +73,7 @@ def _key(lang: bytes, word: bytes) -> int:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _small(batches, 4 * TEXTS):
         counts: dict[str, Counter[bytes]] = {}
         for lang, text in _by_language(batch):
             counts.setdefault(lang, Counter()).update(_tokens(text))
@@ -82,7 +88,7 @@ def _encode(frequent):
     """Texts as codes of their frequent words; 0 for others and where a piece ends."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = frequent.value
-        for batch in batches:
+        for batch in _small(batches, TEXTS):
             numbers: dict[str, _Numbers] = {}
             rows = []
             for lang, text in _by_language(batch):
