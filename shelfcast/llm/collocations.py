@@ -41,8 +41,10 @@ FULL = 1_000_000
 #: Bytes that end a piece of text all become full stops; A-Z become a-z.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 TABLE = bytes(ord(".") if b in ENDS else b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Size of the bitmaps of words and phrases, 4 MB each.
+MAP_BITS = 25
 #: Words in one local count, and texts that are taken apart at once.
-CHUNK, TEXTS = 1 << 19, 1000
+CHUNK, TEXTS = 1 << 18, 1000
 
 
 def _tokens(text: bytes | None) -> list[bytes]:
@@ -73,7 +75,7 @@ def _key(lang: bytes, word: bytes) -> int:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _small(batches, 4 * TEXTS):
+    for batch in _small(batches, 2 * TEXTS):
         counts: dict[str, Counter[bytes]] = {}
         for lang, text in _by_language(batch):
             counts.setdefault(lang, Counter()).update(_tokens(text))
@@ -231,7 +233,7 @@ def mine_phrases(docs: DataFrame, top: int, min_count: int, absorb_percent: int
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
     key = F.xxhash64(F.concat("lang", F.lit("\0"), "word"))
     words = stored(counts.filter(F.col("n") >= min_count).withColumn("key", key), "frequent-words")
-    codes = stored(texts.mapInArrow(_encode(share(key_map(words))), "codes array<bigint>"), "codes")
+    codes = stored(texts.mapInArrow(_encode(share(key_map(words, MAP_BITS))), "codes array<bigint>"), "codes")
 
     first = words.select(F.col("key").alias("first"), "lang", F.col("n").alias("first_n"))
     singles = words.select(F.array("key").alias("phrase"), "n")
@@ -260,7 +262,7 @@ def mine_phrases(docs: DataFrame, top: int, min_count: int, absorb_percent: int
                         .select(F.explode("missing").alias("phrase")).distinct(), "wanted")
         if chosen.isEmpty() and wanted.isEmpty():
             break
-        maps = [share(key_map(p.mapInArrow(_keys, "key bigint"))) for p in (chosen, wanted)]
+        maps = [share(key_map(p.mapInArrow(_keys, "key bigint"), MAP_BITS)) for p in (chosen, wanted)]
         new = _phrases(codes, min_count, *maps).join(known.select("phrase"), "phrase", "left_anti")
         known = stored(known.union(new), "phrases")
         expanded = chosen if expanded is None else expanded.union(chosen)
