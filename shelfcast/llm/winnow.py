@@ -3,7 +3,8 @@
 Every run of ``GRAM`` words is hashed, and of every ``WINDOW`` consecutive hashes
 the least is selected, the rightmost of equal ones.  Two texts that share a
 passage of ``GRAM + WINDOW - 1`` words therefore share a selected hash, and the
-selected positions say where.
+selected positions say where.  In scripts written without spaces between words, such as
+Chinese, Japanese or Thai, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from shelfcast.llm.common import words
 
 GRAM = 5
 WINDOW = 8
+#: Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
+UNSPACED = (r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}"
+            r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
 
 
 def with_fingerprint(df: DataFrame, text: str, to: str) -> DataFrame:
@@ -25,7 +29,8 @@ def with_fingerprint(df: DataFrame, text: str, to: str) -> DataFrame:
     one run; a null, empty or blank text has an empty fingerprint.  Equal texts
     have equal fingerprints.
     """
-    word, low, keyed, chosen = (f"_{to}_{part}" for part in ("words", "low", "keyed", "chosen"))
+    free = "_" * max(map(len, df.columns))  # longer than the names of the input with what follows
+    word, low, keyed, chosen = (free + part for part in ("words", "low", "keyed", "chosen"))
     n = F.size(word)
 
     def gram(i: Column) -> Column:
@@ -34,7 +39,7 @@ def with_fingerprint(df: DataFrame, text: str, to: str) -> DataFrame:
     # A hash with its position in the low bits, counted from the right: the least is the rightmost of equal ones.
     runs = F.sequence(F.lit(0), F.greatest(n - GRAM, F.lit(0)))
     hashed = F.transform(runs, lambda i: gram(i).bitwiseAND(F.bitwise_not(F.col(low))).bitwiseOR(F.col(low) - i))
-    df = (df.withColumn(word, words(F.col(text)))
+    df = (df.withColumn(word, words(F.regexp_replace(text, UNSPACED, " $0 ")))
           .withColumn(low, F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(n))) - 1)
           .withColumn(keyed, F.when(n > 0, hashed).otherwise(F.array().cast("array<bigint>"))))
 
