@@ -1,17 +1,18 @@
 """Web archives: WARC records packaged in ZIP files.
 
-An archive holds its records in the member ``archive/data.warc.gz``, each record
-compressed by itself, and says in ``indexes/index.cdx`` where each begins.  Both
+An archive holds its records in members under ``archive/``, each record compressed by
+itself, and says in those under ``indexes/`` in which member and where each begins.  Data
 members are stored, not compressed again, so a record can be read from its place in
 the ZIP file without unpacking anything.  Reading takes three steps: the ZIP
 directories and indexes of all archives, runs of neighbouring records dealt over the
-tasks, and the records of each run.
+tasks, and the records of each run.  Archives written here have one member of each kind.
 """
 
 from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 import itertools
 import json
@@ -31,6 +32,8 @@ from shelfcast.llm.common import stored
 from shelfcast.session import ship_package
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
+#: Names of index members; a compressed one may come with a list of its blocks, which isn't needed here.
+INDEXES = re.compile(r"indexes/.+\.cdxj?(\.gz)?")
 #: Bytes of neighbouring records that one read takes.
 RUN = 1 << 20
 RUNS = pa.schema([("path", pa.string()), ("start", pa.int64()), ("lengths", pa.list_(pa.int64()))])
@@ -81,7 +84,8 @@ def _write(folder: str, date: str):
                 while row is not None:
                     record = _record(row, date)
                     data.write(record)
-                    index.append(f"{row['record_id']} {date} " + json.dumps({"offset": at, "length": len(record)}))
+                    index.append(f"{row['record_id']} {date} " + json.dumps(
+                        {"offset": at, "length": len(record), "filename": DATA.rpartition("/")[2]}))
                     at += len(record)
                     row = next(rows, None)
             archive.writestr(INDEX, "\n".join(index))
@@ -120,22 +124,40 @@ def _member_start(file, member: zipfile.ZipInfo) -> int:
     return member.header_offset + 30 + sum(struct.unpack("<HH", file.read(4)))
 
 
+def _places(path: str, file, archive: zipfile.ZipFile) -> Iterator[tuple[int, int]]:
+    """Start in the ZIP file and length of every record that the indexes name."""
+    starts = {}
+    for member in archive.infolist():
+        if member.filename.startswith("archive/") and not member.is_dir():
+            if member.compress_type != zipfile.ZIP_STORED:
+                raise ValueError(f"{path}: {member.filename} is compressed, so its records can't be read in place")
+            starts[member.filename.removeprefix("archive/")] = _member_start(file, member)
+    for name in filter(INDEXES.fullmatch, archive.namelist()):
+        with archive.open(name) as member:
+            for line in gzip.open(member) if name.endswith(".gz") else member:
+                if b"{" not in line:
+                    continue
+                place = json.loads(line[line.index(b"{"):])
+                data = place.get("filename", next(iter(starts)) if len(starts) == 1 else "").removeprefix("archive/")
+                if data not in starts:
+                    raise ValueError(f"{path}: {name} names the data member {data!r}, which the archive doesn't have")
+                yield starts[data] + int(place["offset"]), int(place["length"])
+
+
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring records of each archive, from its ZIP directory and index."""
+    """Runs of neighbouring records of each archive, from its ZIP directory and indexes."""
     for batch in batches:
         for path in batch.column(0).to_pylist():
             store, name = _open(path)
             with store.open_input_file(name) as file, zipfile.ZipFile(file) as archive:
-                data = archive.getinfo(DATA)
-                if data.compress_type != zipfile.ZIP_STORED:
-                    raise ValueError(f"{path}: {DATA} is compressed, so its records can't be read in place")
-                start, runs = _member_start(file, data), []
-                with archive.open(INDEX) as index:
-                    for line in index:
-                        place = json.loads(line[line.index(b"{"):])
-                        if not runs or sum(runs[-1]["lengths"]) + int(place["length"]) > RUN:
-                            runs.append({"path": path, "start": start + int(place["offset"]), "lengths": []})
-                        runs[-1]["lengths"].append(int(place["length"]))
+                runs, end, size = [], -1, 0
+                # Indexes are often in order of address, and two may name the same record.
+                for start, length in sorted(set(_places(path, file, archive))):
+                    if start != end or size + length > RUN:
+                        runs.append({"path": path, "start": start, "lengths": []})
+                        size = 0
+                    runs[-1]["lengths"].append(length)
+                    end, size = start + length, size + length
             yield pa.RecordBatch.from_pylist(runs, schema=RUNS)
 
 
