@@ -5,12 +5,17 @@ Layout under the store root::
     runs/ results/ projects/ datasets/ saved_results/   versions of each row
     items/ analysis_table/ forecast_report/ summary/   one folder per run_id
     commits/   the changes that are complete
+    snapshots/<number>/   versions and commits since the history was last compacted
 
 Nothing is ever rewritten.  A change appends new versions of just the rows it
 touches (a deleted row gets a last version marked as such) and then its number to
 ``commits``.  Readers take the latest committed version of each row, so a change to
 several tables shows at once or, if it was stopped halfway, not at all.
 
+:meth:`HistoryStore.compact` copies the latest version of each row to a new snapshot.
+From then on versions are read from there and added there, so reading costs what the
+rows cost, not what all their changes did.
+
 A run may have several results, each with a row in ``results`` and its items, best
 seller first, in ``items``.  They are written before that row and the run's settings, which
 show at once, so a reader that lists runs never finds one whose results are missing.
@@ -64,8 +69,15 @@ class HistoryStore:
 
     # -- paths and reading --------------------------------------------------
 
+    def _versions(self) -> str:
+        """Folder of the latest complete snapshot; the root before there is one."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshots/*/commits/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+        numbers = [int(mark.getPath().getParent().getParent().getName()) for mark in found]
+        return f"{self.root}/snapshots/{max(numbers)}" if numbers else self.root
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root if table in RESULT_TABLES else self._versions()}/{table}"
 
     def raw(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
@@ -78,13 +90,16 @@ class HistoryStore:
         commits = self.raw("commits") if self._exists("commits") else self.spark.createDataFrame([], f"{CHANGE} bigint")
         return rows.join(commits, CHANGE, "left_semi")
 
-    def current(self, table: str) -> DataFrame:
-        """Live rows of a metadata table, without store columns."""
+    def _latest(self, table: str) -> DataFrame:
+        """The latest committed version of each row, deleted ones included."""
         key = KEYS[table]
         rows = self._committed(self.raw(table))
         last = rows.groupBy(key).agg(F.max(CHANGE).alias("_last"))
-        return (rows.join(last, key).filter((F.col(CHANGE) == F.col("_last")) & ~F.col(DELETED))
-                .select(*[c for c in rows.columns if c not in (CHANGE, DELETED)]))
+        return rows.join(last, key).filter(F.col(CHANGE) == F.col("_last")).select(*rows.columns)
+
+    def current(self, table: str) -> DataFrame:
+        """Live rows of a metadata table, without store columns."""
+        return self._latest(table).filter(~F.col(DELETED)).drop(CHANGE, DELETED)
 
     # -- writing ------------------------------------------------------------
 
@@ -124,6 +139,21 @@ class HistoryStore:
             self._append(table, self._rows(table, gone), change, deleted=True)
         self._commit(change)
 
+    def compact(self) -> None:
+        """Start a snapshot with one version of each row, from which the history is read on.
+
+        Deleted rows keep their last version, so that :meth:`migrate` doesn't bring them back.
+        The snapshot counts once its commits, written last, are complete; one that was
+        stopped before changes nothing.  No change may be written meanwhile.  Readers that
+        began before go on with the old versions, which are left in place.
+        """
+        if not self._exists("commits"):
+            return
+        snapshot = f"{self.root}/snapshots/{time.time_ns()}"
+        for table in filter(self._exists, KEYS):
+            self._latest(table).write.parquet(f"{snapshot}/{table}")
+        self.raw("commits").coalesce(1).write.parquet(f"{snapshot}/commits")
+
     # -- runs and their results ------------------------------------------------
 
     def _write_results(self, items: DataFrame, summary: Callable[[DataFrame], DataFrame], change: int,

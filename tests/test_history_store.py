@@ -11,7 +11,7 @@ from shelfcast import jobs
 from shelfcast.config import ScenarioConfig
 from shelfcast.history import jobs as history_jobs
 from shelfcast.history import queries
-from shelfcast.history.store import HistoryStore
+from shelfcast.history.store import ANALYSIS, REPORT, RESULT_TABLES, HistoryStore
 from shelfcast.operators import cleaning
 from shelfcast.plans import scenario
 from tests.test_scenario_fixtures import GOLDEN, _sales
@@ -189,3 +189,51 @@ def test_saved_scenario_equals_the_analysis(spark, sf0001):
     assert {(r["item_id"], r["final_category"], *r[6:]) for r in saved} == report
     stored = history_jobs.save_run(spark, sf0001).collect()
     assert {tuple(r)[1:] for r in stored} == report and len({r["run_id"] for r in stored}) == 1
+
+
+def test_compacted_history_reads_one_version_of_each_row(spark, tmp_path, monkeypatch):
+    """Made-up rows, changed several times."""
+    store = HistoryStore(spark, str(tmp_path))
+    store.compact()  # nothing yet
+    store.land("projects", spark.createDataFrame([(i, "first") for i in range(4)], "project_id long, title string"))
+    keys = spark.createDataFrame([(0,), (1,)], "project_id long")
+    for title in ("second", "third"):
+        store.update("projects", keys, {"title": F.lit(title)})
+    store.delete({"projects": keys.filter("project_id = 1")})
+
+    def live():
+        return sorted(tuple(r) for r in store.current("projects").collect())
+
+    expected = [(0, "third"), (2, "first"), (3, "first")]
+    assert live() == expected and store.raw("projects").count() == 9
+    with monkeypatch.context() as m:  # stopped before its commits are written: nothing changes
+        m.setattr(store, "raw", lambda table: 1 / 0 if table == "commits" else HistoryStore.raw(store, table))
+        m.setattr(store, "_committed", lambda rows: rows)
+        with pytest.raises(ZeroDivisionError):
+            store.compact()
+    assert live() == expected and store.raw("projects").count() == 9
+
+    store.compact()
+    assert live() == expected and store.raw("projects").count() == 4
+    again = spark.createDataFrame([(1, "first"), (9, "new")], "project_id long, title string")
+    assert [r["project_id"] for r in store._new("projects", again).collect()] == [9]
+    store.update("projects", keys, {"title": F.lit("fourth")})
+    store.append("projects", again.filter("project_id = 9"))
+    assert live() == [(0, "fourth"), (2, "first"), (3, "first"), (9, "new")]
+    store.compact()
+    assert live() == [(0, "fourth"), (2, "first"), (3, "first"), (9, "new")] and store.raw("projects").count() == 5
+
+
+def test_saved_results_outlast_compaction(spark, tmp_path):
+    """Made-up results of two runs, one saved before and one after."""
+    store = HistoryStore(spark, str(tmp_path))
+    items = spark.createDataFrame([("a", 2.0), ("b", 5.0)], "item_id string, revenue double")
+    for column, kind in (ANALYSIS | REPORT).items():
+        if column not in (*items.columns, "category"):
+            items = items.withColumn(column, F.lit(None).cast(kind))
+    summary = spark.range(1).select(*[F.lit(None).cast(kind).alias(c) for c, kind in RESULT_TABLES["summary"].items()])
+    for run_id in (1, 2):
+        store.save_run(items, summary, "{}", 7, 1, 5, run_id=run_id)
+        store.compact()
+    found = store.run_results("items").orderBy("run_id", "position").collect()
+    assert [(r["run_id"], r["item_id"]) for r in found] == [(1, "b"), (1, "a"), (2, "b"), (2, "a")]
