@@ -9,6 +9,8 @@ comes first:
    much, never too little.
 2. A second pass over the texts gives the hashes of just those windows whose
    anchor is estimated to occur twice or more.  They are grouped exactly.
+3. A last pass finds the places of the repeated windows.  A bitmap of them keeps
+   most others from being moved; a join settles the rest.
 
 The sketch grows with the corpus up to a fixed size.  Beyond that its estimates
 get worse and more windows are grouped, but none is lost.
@@ -23,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.bitmaps import key_map, on_map
 from shelfcast.llm.common import as_rows, stored
 from shelfcast.llm.windows import FACTOR, anchors, window_hashes, word_hashes
 from shelfcast.session import ship_package
 
-#: A window that takes up more than one in so many of all suspected ones is dealt over the tasks.
+#: A window that takes up more than one in so many of all repeated ones is dealt over the tasks.
 MOST_HOT = 4096
 #: Sketch rows, as odd factors that spread an anchor over the cells of a row.
 ROWS = (1, int(FACTOR))
@@ -64,9 +67,10 @@ def repeated_cells(texts: DataFrame, size: int, bits: int) -> np.ndarray:
     return sketch
 
 
-def _suspected(size: int, bits: int, sketch) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _suspected(size: int, bits: int, sketch,
+               repeated=None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Windows whose anchor counts two or more in all rows of the sketch."""
+        """Windows whose anchor counts two or more in all rows of the sketch, and that ``repeated`` may hold."""
         counted = sketch.value
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -77,8 +81,11 @@ def _suspected(size: int, bits: int, sketch) -> Callable[[Iterator[pa.RecordBatc
                 if twice.any():
                     n = len(hashes) - size + 1
                     start = np.flatnonzero(np.repeat(twice, np.diff(np.r_[first, n])))
-                    found = window_hashes(hashes, size)[start].view(np.int64)
-                    yield pa.record_batch([found, np.full(len(start), key), start.astype(np.int32)],
+                    found = window_hashes(hashes, size)[start]
+                    if repeated is not None:
+                        marked = on_map(repeated.value, found)
+                        found, start = found[marked], start[marked]
+                    yield pa.record_batch([found.view(np.int64), np.full(len(start), key), start.astype(np.int32)],
                                           names=["window", "key", "start"])
 
     return windows
@@ -115,7 +122,8 @@ def remove_repeats(docs: DataFrame, size: int, doc_id: str = "doc_id", text: str
     others, and all are judged on the texts as given.  Repeated rows repeat each
     other's windows; null texts have no words; null ids do no harm.  Windows are
     compared by 64-bit hashes.  The sketch takes at most ``2 ** max_sketch_bits``
-    cells in each row, a bit each once it is merged.  ``keep_columns`` limits what
+    cells in each row, a bit each once it is merged; the bitmap of repeated windows is
+    half its size.  ``keep_columns`` limits what
     ``doc`` carries to the result.
     """
     spark = docs.sparkSession
@@ -128,17 +136,18 @@ def remove_repeats(docs: DataFrame, size: int, doc_id: str = "doc_id", text: str
     n_bytes = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     bits = min(max((n_bytes // 16).bit_length(), 12), max_sketch_bits)
     sketch = spark.sparkContext.broadcast(repeated_cells(rows.select("_text"), size, bits))
-    windows = rows.select("_key", "_text").mapInArrow(_suspected(size, bits, sketch),
-                                                      "window bigint, key bigint, start int")
-    counts = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "repeated-windows")
+    texts, columns = rows.select("_key", "_text"), "window bigint, key bigint, start int"
+    counts = stored(texts.mapInArrow(_suspected(size, bits, sketch), columns)
+                    .groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "repeated-windows")
+    repeated = spark.sparkContext.broadcast(key_map(counts.select(F.col("window").alias("key")), max(bits, 15)))
     total = counts.agg(F.sum("n")).first()[0] or 0
     # There can't be more than MOST_HOT of these.  They are known to repeat, so they need no partner in the join
     # and are spread by their text instead.
     hot = counts.filter(F.col("n") * MOST_HOT > total).select("window", F.lit(True).alias("hot"))
-    spread = F.when(F.col("hot"), 1 + F.pmod("key", F.lit(MOST_HOT))).otherwise(0)
-    others = counts.select("window", F.lit(0).cast("bigint").alias("spread"), F.lit(True).alias("found"))
-    covered = (windows.join(F.broadcast(hot), "window", "left").withColumn("spread", spread.cast("bigint"))
-               .join(others, ["window", "spread"], "left").filter("hot OR found")
-               .groupBy(F.col("key").alias("_key")).agg(F.collect_set("start").alias("_starts")))
+    windows = (texts.mapInArrow(_suspected(size, bits, sketch, repeated), columns)
+               .join(F.broadcast(hot), "window", "left")
+               .withColumn("window", F.when(F.col("hot"), F.col("key")).otherwise(F.col("window"))))
+    covered = (windows.join(counts.select("window", F.lit(True).alias("found")), "window", "left")
+               .filter("hot OR found").groupBy(F.col("key").alias("_key")).agg(F.collect_set("start").alias("_starts")))
     return (rows.join(covered, "_key", "left").withColumn("_cut", _without(size)("_text", "_starts"))
             .select("doc", "_cut.*"))
