@@ -43,7 +43,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         model = self.tokenizer.model
-        self.parts = _Remembered(lambda part: _packed([t.id for t in model.tokenize(part)]))
+        # Only words not remembered ask for their parts, so fewer of these are worth their memory.
+        self.parts = _Remembered(lambda part: _packed([t.id for t in model.tokenize(part)]), size=100_000)
         self.words = _Remembered(self._word)
         # How the tokenizer spells each letter, if it lower-cases words and parts them from punctuation as most do.
         letters = "".join(c for i in range(0x100) if PLAIN.fullmatch(c := chr(i)) and c == c.lower())
