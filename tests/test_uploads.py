@@ -237,6 +237,22 @@ def test_every_upload_is_landed_or_rejected_with_a_reason(spark, scratch):
     assert [(r["item_id"], r["volume"], r["revenue"]) for r in rows] == [("k", 2.0, 5.0), ("k", 3.0, 7.0)]
 
 
+def test_lines_of_a_stopped_landing_are_not_read(spark, scratch):
+    files = _files(spark, {"a.csv": b"sku,date,qty,amount\nk,2024-01-01,2,5\n"})
+    landing.ingest(files, scratch + "/stopped")  # its lines are there, its manifest rows are not
+    os.makedirs(scratch + "/root")
+    os.rename(scratch + "/stopped/lines", scratch + "/root/lines")
+    landing.ingest(files, scratch + "/root")
+    assert [r["revenue"] for r in landing.open_datasets(spark, scratch + "/root").collect()] == [5.0]
+
+
+def test_uploads_from_one_small_file_are_landed_by_several_tasks(spark, scratch):
+    files = _files(spark, {f"{k}.csv": b"sku,date,qty,amount\nk,2024-01-01,2,5\n" for k in range(40)}).coalesce(1)
+    landing.ingest(files, scratch)
+    staged = spark.read.parquet(scratch + "/_staging/*")
+    assert staged.count() == 40 and len(staged.inputFiles()) > 1
+
+
 def test_open_one_of_my_datasets(spark, uploads, scratch):
     landing.ingest(uploads, scratch)
     mine = {r["file_name"]: r["dataset_id"] for r in landing.user_datasets(spark, scratch, 10).collect()}
