@@ -3,7 +3,8 @@
 Layout under the store root::
 
     runs/ results/ projects/ datasets/ saved_results/   versions of each row
-    items/ analysis_table/ forecast_report/ summary/   one folder per run_id
+    items/ analysis_table/ forecast_report/ summary/   results of saved runs, one folder per run_id
+    migrated/<the same four tables>   results that were stored as JSON, all runs together
     commits/   the changes that are complete
     snapshots/<number>/   versions and commits since the history was last compacted
 
@@ -19,8 +20,9 @@ rows cost, not what all their changes did.
 A run may have several results, each with a row in ``results`` and its items, best
 seller first, in ``items``.  They are written before that row and the run's settings, which
 show at once, so a reader that lists runs never finds one whose results are missing.
-Results that were stored as JSON documents are brought into the same tables by
-:meth:`HistoryStore.migrate`.
+Results that were stored as JSON documents are brought in by :meth:`HistoryStore.migrate`.
+They come by the hundred thousand and are small, so they share files, clustered by run;
+readers see both kinds as one table.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +85,9 @@ class HistoryStore:
     def raw(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def _migrated(self, table: str) -> str:
+        return f"{self.root}/migrated/{table}"
+
     def _exists(self, table: str) -> bool:
         return has_data(self.spark, self.path(table))
 
@@ -158,10 +164,10 @@ class HistoryStore:
 
     def _write_results(self, items: DataFrame, summary: Callable[[DataFrame], DataFrame], change: int,
                        run_id: int | None = None) -> None:
-        """Write the items, both tables made from them, and the summary, each in one folder per run.
+        """Write the items, both tables made from them, and the summary.
 
         ``items`` are written in their given order.  With ``run_id`` they all belong to
-        that run.
+        that run and go to its folder, else to the tables of migrated results.
         """
         for table, columns in RESULT_TABLES.items():
             if table == "items":
@@ -172,12 +178,13 @@ class HistoryStore:
                 rows = written.orderBy("run_id", "results_id", "position")
             rows = rows.select("run_id", "results_id", *columns).withColumn(CHANGE, F.lit(change).cast("bigint"))
             if run_id is None:
-                rows.write.mode("append").partitionBy("run_id").parquet(self.path(table))
+                rows.write.mode("append").parquet(self._migrated(table))
             else:
                 rows.drop("run_id").write.mode("append").parquet(f"{self.path(table)}/run_id={run_id}")
             if table == "items":
-                written = self.raw("items").filter(F.col(CHANGE) == change)
-                written = written if run_id is None else written.filter(F.col("run_id") == run_id)
+                written = self.spark.read.parquet(self._migrated(table)) if run_id is None else self.raw(table).filter(
+                    F.col("run_id") == run_id)
+                written = written.filter(F.col(CHANGE) == change)
 
     def save_run(self, results: DataFrame, summary: DataFrame | Callable[[DataFrame], DataFrame], config_json: str,
                  user_id: int, project_id: int, dataset_id: int, scenario_id: int = 2,
@@ -243,8 +250,10 @@ class HistoryStore:
         runs = self.runs() if runs is None else runs
         columns = ", ".join(f"{c} {t}" for c, t in (RESULT_TABLES[table] | {
             "results_id": "bigint", CHANGE: "bigint", "run_id": "bigint"}).items())
+        paths = [p for p in (self.path(table), self._migrated(table)) if has_data(self.spark, p)] or [self.path(table)]
+        rows = [self.spark.read.schema(columns).parquet(p) for p in paths]
         # A result that was being written when its job stopped has rows of a change that was never committed.
-        return (self._committed(self.spark.read.schema(columns).parquet(self.path(table)))
+        return (self._committed(reduce(DataFrame.unionByName, rows))
                 .join(self.current("results").select("results_id"), "results_id", "left_semi")
                 .join(runs.select("run_id"), "run_id", "left_semi").drop(CHANGE))
 

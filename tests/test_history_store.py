@@ -237,3 +237,16 @@ def test_saved_results_outlast_compaction(spark, tmp_path):
         store.compact()
     found = store.run_results("items").orderBy("run_id", "position").collect()
     assert [(r["run_id"], r["item_id"]) for r in found] == [(1, "b"), (1, "a"), (2, "b"), (2, "a")]
+
+
+def test_migrated_runs_share_files(spark, tmp_path):
+    """Forty made-up runs: a folder for each would take longer to create than its rows to write."""
+    runs, results = _documents(spark)
+    numbers = spark.range(10, 50)
+    runs = runs.filter("run_id = 1").drop("run_id").crossJoin(numbers.selectExpr("id AS run_id")).select(*runs.columns)
+    results = results.filter("run_id = 1").drop("run_id", "results_id").limit(1).crossJoin(
+        numbers.selectExpr("id AS run_id", "id AS results_id")).select(*results.columns)
+    store = HistoryStore(spark, str(tmp_path))
+    store.migrate(runs, results)
+    items = store.run_results("items")
+    assert items.select("run_id").distinct().count() == 40 and len(items.inputFiles()) <= 8
