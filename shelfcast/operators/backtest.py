@@ -42,7 +42,7 @@ def method_backtest(analysis: DataFrame, series: DataFrame) -> DataFrame:
 def holt_backtest(analysis: DataFrame, series: DataFrame) -> DataFrame:
     """Fitted Holt (floored at 0) against naive on the held-out month."""
     ship_package(analysis.sparkSession)
-    held = spread(_held_out(analysis, series), F.size("history"))
+    held = spread(_held_out(analysis, series), "history")
     holt = holt_fit(F.col("history"))["forecast"]
     naive = naive_forecast(F.col("history"))
     return (held.withColumn("holt_forecast", holt)
@@ -67,7 +67,7 @@ def class_errors(analysis: DataFrame) -> DataFrame:
         F.slice("series", F.lit(1), F.col("_at") - 1).alias("history"))
     naive = naive_forecast(F.col("history"))
     holt = holt_fit(F.col("history"))["forecast"]
-    found = spread(tries, F.size("history")).withColumns({
+    found = spread(tries, "history").withColumns({
         "naive": naive, "sma": sma_forecast(F.col("history")), "holt": F.coalesce(F.nanvl(holt, F.lit(None)), naive)})
     errors = found.groupBy("abc_category").agg(
         (F.count(F.lit(1)) / ORIGINS).cast("bigint").alias("items"),

@@ -99,20 +99,21 @@ def holt_fit(series: pd.Series) -> pd.DataFrame:
     return frame.astype("float64")
 
 
-def spread(df: DataFrame, length: Column | None = None) -> DataFrame:
+# A filter on a forecast would otherwise be moved below the spreading of the rows, with a second fit of every series.
+holt_fit = holt_fit.asNondeterministic()
+
+
+def spread(df: DataFrame, series: str = "series") -> DataFrame:
     """Spread rows over all shuffle partitions before the Holt fits.
 
     Small item tables are otherwise coalesced into one task by adaptive
     execution, which would run every fit on one core (a fixed-number
-    repartition is kept as is).  Rows are range-partitioned on series
-    length and item, so each task sees a few lengths in large groups -- the
-    fit is vectorised per length -- while a length shared by very many
-    items still splits over several tasks.
+    repartition is kept as is).  Rows are dealt out by a hash, which unlike
+    ranges needs no sample of the rows and so computes them once.  Each task
+    sorts its rows by length, because the fit is vectorised per length.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    if length is None:
-        length = F.col("months") if "months" in df.columns else F.size("series")
-    return df.repartitionByRange(n, length, F.col("item_id"))
+    return df.repartition(n, "item_id", series).sortWithinPartitions(F.size(series))
 
 
 def forecast_holt_fitted(series: DataFrame) -> DataFrame:
@@ -147,22 +148,25 @@ def assign_method(analysis: DataFrame, methods: Mapping[str, str] | None = None)
                            effective_method(method, F.col("months")).alias("effective_method"))
 
 
-def dispatch(method_col: Column, series_col: Column) -> tuple[Column, Column]:
-    """(method used, unrounded forecast) for an effective-method column.
+def dispatch(rows: DataFrame, method: Column) -> DataFrame:
+    """Add ``method_used`` and the unrounded ``forecast`` for an effective-method column.
 
     The Holt fit receives a series only where Holt applies (others pass
     null), because Spark evaluates a UDF whatever the enclosing condition.
     A failed fit (null or NaN) falls back to naive.
     """
-    holt = holt_fit(F.when(method_col == "holt", series_col))["forecast"]
+    rows = rows.withColumn("_holt", holt_fit(F.when(method == "holt", F.col("series")))["forecast"])
+    used, value = choose(method, F.col("_holt"), sma_forecast("series"), naive_forecast("series"))
+    return rows.withColumns({"method_used": used, "forecast": value}).drop("_holt")
+
+
+def choose(method: Column, holt: Column, sma: Column, naive: Column) -> tuple[Column, Column]:
+    """(method used, forecast) of an effective method, given each method's forecast."""
     holt_ok = holt.isNotNull() & ~F.isnan(holt)
-    used = (F.when((method_col == "holt") & holt_ok, F.lit("holt"))
-            .when(method_col == "sma", F.lit("sma"))
+    used = (F.when((method == "holt") & holt_ok, F.lit("holt"))
+            .when(method == "sma", F.lit("sma"))
             .otherwise(F.lit("naive")))
-    value = (F.when(used == "holt", holt)
-             .when(used == "sma", sma_forecast(series_col))
-             .otherwise(naive_forecast(series_col)))
-    return used, value
+    return used, F.when(used == "holt", holt).when(used == "sma", sma).otherwise(naive)
 
 
 def with_forecast(analysis: DataFrame, methods: Mapping[str, str] | None = None) -> DataFrame:
@@ -174,11 +178,9 @@ def with_forecast(analysis: DataFrame, methods: Mapping[str, str] | None = None)
     rows = analysis.withColumn("_m", effective_method(method_of("abc_category", chosen), F.col("months")))
     if "holt" in chosen.values():
         ship_package(analysis.sparkSession)
-        used, value = dispatch(F.col("_m"), F.col("series"))
-        rows = spread(rows)
-    else:
-        used = F.col("_m")
-        value = F.when(used == "sma", sma_forecast("series")).otherwise(naive_forecast("series"))
+        return dispatch(spread(rows), F.col("_m")).drop("_m")
+    used = F.col("_m")
+    value = F.when(used == "sma", sma_forecast("series")).otherwise(naive_forecast("series"))
     return rows.withColumns({"method_used": used, "forecast": value}).drop("_m")
 
 

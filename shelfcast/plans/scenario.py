@@ -20,13 +20,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import ScenarioConfig
 from shelfcast.functions.columns import EXACT, final_category, month_end, round2
 from shelfcast.operators import demand, forecast, reports, revenue, stock
-from shelfcast.session import checkpoint_dir, ship_package
+from shelfcast.session import checkpoint_dir
 
 
 def item_months(tx: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -91,22 +91,12 @@ def analyse_months(months: DataFrame, threshold: float = 80.0, partitions: int |
     return AnalysisFrames(abc=abc, series=series, profile=profile, analysis=analysis, keys=keys)
 
 
-def forecast_columns(config: ScenarioConfig) -> dict[str, Column]:
-    """Forecast, safety stock and total need for rows of ``AnalysisFrames.analysis``."""
-    method = forecast.effective_method(forecast.method_of("abc_category", config.methods),
-                                       F.col("months"))
-    used, value = forecast.dispatch(method, F.col("series"))
-    safety = stock.safety_stock_value("std", config.z_score, config.lead_time)
-    return {"method_used": used, "_forecast_raw": value, "safety_stock": safety}
-
-
 def with_forecast(analysis: DataFrame, config: ScenarioConfig) -> DataFrame:
     """Add ``method_used``, rounded ``forecast``, ``safety_stock`` and ``total_need``."""
-    ship_package(analysis.sparkSession)
-    out = forecast.spread(analysis).withColumns(forecast_columns(config))
-    return (out.withColumn("forecast", round2("_forecast_raw"))
-            .withColumn("total_need", stock.total_need_value("_forecast_raw", "safety_stock"))
-            .drop("_forecast_raw"))
+    safety = stock.safety_stock_value("std", config.z_score, config.lead_time)
+    return (forecast.with_forecast(analysis, config.methods).withColumn("safety_stock", safety)
+            .withColumn("total_need", stock.total_need_value("forecast", "safety_stock"))
+            .withColumn("forecast", round2("forecast")))
 
 
 SCENARIO_COLUMNS = ["item_id", "revenue", "abc_category", "xyz_cv", "xyz_category", "final_category",

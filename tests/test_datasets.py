@@ -28,6 +28,13 @@ def test_reorder_plan_by_hand(spark):
     assert got == {(1, "a"): (4.0, 6.0), (1, "c"): (0.0, 5.0), (2, "a"): (-1.0, 4.0)}
 
 
+def test_reorder_plan_fits_each_series_once(spark, sf0001):
+    """The filter on total need must not move below the spreading of the rows, with a fit of its own."""
+    plan = jobs.reorder_plan(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("ArrowEvalPython") == 1
+    assert "rangepartitioning" not in plan
+
+
 def test_uploads_are_reported_one_by_one(spark, sf0001):
     got = defaultdict(dict)
     for r in jobs.upload_to_report(spark, sf0001).collect():
