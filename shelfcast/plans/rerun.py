@@ -12,8 +12,9 @@ stock settings.  So:
    under ``zeros`` cleaning lines without an item join item ``'0'``,
    otherwise they are dropped;
 3. only then are the variant's items joined to the runs that use it, where
-   each run's threshold, method map, z-score and lead time apply; a fitted
-   Holt forecast is computed once per variant series that some run needs.
+   each run's threshold, method map, z-score and lead time apply.  Each
+   variant's items are stored with their forecasts first; a fitted Holt
+   forecast is computed once per variant series that some run needs.
 
 A dataset used by many runs is therefore analysed once, and the only
 per-run rows are the result rows themselves.  Configs that fail validation
@@ -22,7 +23,7 @@ per-run rows are the result rows themselves.  Configs that fail validation
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_Z
@@ -33,6 +34,7 @@ from shelfcast.plans.scenario import analyse_months
 from shelfcast.session import checkpoint_dir, ship_package
 
 VARIANT = ("dataset_id", "zero_fill")
+METHOD_SETTINGS = ("threshold", "method_a", "method_b", "method_c")
 
 
 def run_settings(runs: DataFrame) -> DataFrame:
@@ -63,6 +65,12 @@ def dataset_item_months(ledger: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.col("qty").cast(EXACT)), F.lit(0).cast(EXACT)).alias("volume_exact")))
 
 
+def _method(threshold: Column, a: Column, b: Column, c: Column) -> Column:
+    """The method that a run's settings give an item, by its running share and months."""
+    label = abc_label("cum_share", threshold)
+    return forecast.effective_method(F.when(label == "A", a).when(label == "B", b).otherwise(c), F.col("months"))
+
+
 def rerun(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per run and item: classes, forecast, safety stock and total need."""
     ship_package(runs.sparkSession)
@@ -76,27 +84,20 @@ def rerun(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     # Shares, series and Holt fits all start from these sums: one scan of the ledger serves them all.
     checkpoint_dir(runs.sparkSession)
     months = months.checkpoint(eager=True)
-    frames = analyse_months(months, keys=VARIANT)
     on = [*VARIANT, "item_id"]
-    shared = frames.abc.select(*on, "revenue", "cum_share").join(
-        frames.profile.select(*on, "months", "series", "std", "xyz_cv", "xyz_category"), on, "inner")
-    per_run = shared.join(settings, list(VARIANT), "inner").withColumn(
-        "abc_category", abc_label("cum_share", F.col("threshold")))
-    chosen = (F.when(F.col("abc_category") == "A", F.col("method_a"))
-              .when(F.col("abc_category") == "B", F.col("method_b"))
-              .otherwise(F.col("method_c")))
-    per_run = per_run.withColumn("_m", forecast.effective_method(chosen, F.col("months")))
     # One Holt fit per variant series that at least one run forecasts with Holt.
-    wanted = per_run.filter(F.col("_m") == "holt").select(*on).distinct()
-    fits = (forecast.spread(wanted.join(frames.profile.select(*on, "series"), on, "inner"))
-            .select(*on, forecast.holt_fit(F.col("series"))["forecast"].alias("_holt")))
-    per_run = per_run.join(fits, on, "left")
-    holt_ok = F.col("_holt").isNotNull() & ~F.isnan("_holt")
-    used = (F.when((F.col("_m") == "holt") & holt_ok, F.lit("holt"))
-            .when(F.col("_m") == "sma", F.lit("sma")).otherwise(F.lit("naive")))
-    value = (F.when(used == "holt", F.col("_holt"))
-             .when(used == "sma", forecast.sma_forecast("series"))
-             .otherwise(forecast.naive_forecast("series")))
+    asked = settings.groupBy(*VARIANT).agg(F.collect_set(F.struct(*METHOD_SETTINGS)).alias("_asked"))
+    items = (analyse_months(months, keys=VARIANT).analysis.join(asked, list(VARIANT))
+             .withColumn("_fit", F.exists("_asked", lambda s: _method(*[s[c] for c in METHOD_SETTINGS]) == "holt"))
+             .select(*on, "revenue", "cum_share", "months", "series", "std", "xyz_cv", "xyz_category", "_fit"))
+    items = (forecast.spread(items)
+             .withColumns({"_holt": forecast.holt_fit(F.when(F.col("_fit"), F.col("series")))["forecast"],
+                           "_sma": forecast.sma_forecast("series"), "_naive": forecast.naive_forecast("series")})
+             .drop("series", "_fit").checkpoint(eager=True))
+    per_run = items.join(settings, list(VARIANT), "inner").withColumn(
+        "abc_category", abc_label("cum_share", F.col("threshold")))
+    used, value = forecast.choose(_method(*[F.col(c) for c in METHOD_SETTINGS]), *[
+        F.col(c) for c in ("_holt", "_sma", "_naive")])
     std = F.col("std")
     safety = F.when(std.isNull() | (std == 0), F.lit(0.0)).otherwise(
         round2(F.col("z_score") * std * F.sqrt(F.col("lead_time"))))

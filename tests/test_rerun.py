@@ -43,3 +43,11 @@ def test_rerun_equals_single_runs(spark, data_root):
             checked += 1
         assert sum(1 for k in together if k[0] == run["run_id"]) == alone.count()
     assert checked > 0
+
+
+def test_items_are_forecast_before_runs_are_joined(spark, sf0001):
+    """Ordering the results by run reads them twice, which must not fit or gather any series again."""
+    ledger = read_ledger(spark, sf0001, ("dataset_id", "sku", "sold_at", "qty", "amount"))
+    results = rerun.rerun(read_table(spark, sf0001, "scenario_runs"), ledger)
+    plan = results._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "collect_list" not in plan
