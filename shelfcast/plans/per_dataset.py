@@ -21,6 +21,8 @@ from shelfcast.plans.scenario import analyse, analyse_months, item_months
 from shelfcast.session import checkpoint_dir, has_data
 
 KEYS = ("dataset_id",)
+# Item-months that one task holds, and sorts, at a time.
+MONTHS_PER_TASK = 200_000
 RESULT_SCHEMA = ("item_id string, abc_category string, revenue double, xyz_category string, xyz_cv double, "
                  "final_category string, dataset_id bigint")
 
@@ -50,6 +52,11 @@ def _finish(group: DataFrame, out: str) -> None:
     group.select("dataset_id").distinct().write.mode("append").parquet(f"{out}/finished")
 
 
+def _tasks(spark: SparkSession, months: int) -> int:
+    """Tasks for so many item-months: their number grows with the data, not the memory of each."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), -(-months // MONTHS_PER_TASK))
+
+
 def run_per_dataset(tx: DataFrame, out: str, threshold: float = 80.0,
                     months_per_group: int = 50_000_000) -> DataFrame:
     """Write the per-dataset analysis under ``out``, skipping finished datasets.
@@ -59,13 +66,17 @@ def run_per_dataset(tx: DataFrame, out: str, threshold: float = 80.0,
     """
     spark, out = tx.sparkSession, out.rstrip("/")
     checkpoint_dir(spark)
-    todo = tx.join(finished(spark, out), "dataset_id", "left_anti")
+    # The log has one row for each dataset; joined by a shuffle, it would have every line sorted.
+    todo = tx.join(F.broadcast(finished(spark, out)), "dataset_id", "left_anti")
     months = item_months(todo, KEYS).checkpoint(eager=True)
-    groups = -(-months.count() // months_per_group)
+    count = months.count()
+    groups = -(-count // months_per_group)
+    tasks = _tasks(spark, -(-count // max(groups, 1)))
     for group in range(groups):
         part = months if groups == 1 else months.filter(F.pmod(F.xxhash64("dataset_id"), F.lit(groups)) == group)
+        part = part.repartition(tasks, "dataset_id", "item_id")
         # A large dataset is spread over several tasks and files, small ones share a task.
-        (analyse_months(part, threshold, keys=KEYS).analysis_table().repartitionByRange("dataset_id", "item_id")
+        (analyse_months(part, threshold, tasks, KEYS).analysis_table().repartitionByRange("dataset_id", "item_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dataset_id").parquet(f"{out}/results"))
         _finish(part, out)

@@ -52,3 +52,16 @@ def test_new_datasets_are_added(spark, tmp_path):
     per_dataset.run_per_dataset(_lines(spark, [1, 2]), out)
     both = per_dataset.run_per_dataset(_lines(spark, [1, 2, 3]), out)
     assert {r[0] for r in _rows(both)} == {1, 2, 3} and both.count() == 12
+
+
+def test_more_item_months_get_more_tasks(spark, tmp_path, monkeypatch):
+    analyse, tasks = per_dataset.analyse_months, []
+
+    def counted(part, *args, **kwargs):
+        tasks.append(part.rdd.getNumPartitions())
+        return analyse(part, *args, **kwargs)
+
+    monkeypatch.setattr(per_dataset, "MONTHS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(per_dataset, "analyse_months", counted)
+    written = per_dataset.run_per_dataset(_lines(spark, range(1, 11)), str(tmp_path))  # 120 item-months
+    assert tasks == [12] and written.count() == 40
