@@ -253,6 +253,19 @@ def test_uploads_from_one_small_file_are_landed_by_several_tasks(spark, scratch)
     assert staged.count() == 40 and len(staged.inputFiles()) > 1
 
 
+def test_folders_of_lines_are_written_by_all_tasks(spark, scratch):
+    """A few MB of stored files are read by a few tasks, however many folders they become."""
+    files = _files(spark, {f"{k}.csv": b"sku,date,qty,amount\nk,2024-01-01,2,5\n" for k in range(40)})
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        landing.ingest(files, scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    names = spark.read.parquet(scratch + "/lines").inputFiles()
+    assert len(names) == 40 and len({n.rsplit("/part-", 1)[1][:5] for n in names}) > 8
+
+
 def test_open_one_of_my_datasets(spark, uploads, scratch):
     landing.ingest(uploads, scratch)
     mine = {r["file_name"]: r["dataset_id"] for r in landing.user_datasets(spark, scratch, 10).collect()}
