@@ -13,6 +13,7 @@ import zipfile
 from xml.etree import ElementTree as ET
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.sources import landing
 from shelfcast.sources import uploads as up
@@ -266,6 +267,15 @@ def test_folders_of_lines_are_written_by_all_tasks(spark, scratch):
     assert len(names) == 40 and len({n.rsplit("/part-", 1)[1][:5] for n in names}) > 8
 
 
+def test_an_owners_folder_is_made_by_few_tasks(spark, scratch):
+    files = _files(spark, {f"{k}.csv": b"sku,date,qty,amount\nk,2024-01-01,2,5\n" for k in range(60)})
+    landing.ingest(files.withColumn("user_id", F.col("file_id") % 12), scratch)
+    names = spark.read.parquet(scratch + "/lines").inputFiles()
+    made = {(n.split("/user_id=")[1].split("/")[0], n.rsplit("/part-", 1)[1][:5]) for n in names}
+    tasks = len({task for _, task in made})
+    assert len(names) == 60 and tasks > 2 and len(made) < 12 + tasks
+
+
 def test_open_one_of_my_datasets(spark, uploads, scratch):
     landing.ingest(uploads, scratch)
     mine = {r["file_name"]: r["dataset_id"] for r in landing.user_datasets(spark, scratch, 10).collect()}
