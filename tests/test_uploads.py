@@ -276,6 +276,23 @@ def test_an_owners_folder_is_made_by_few_tasks(spark, scratch):
     assert len(names) == 60 and tasks > 2 and len(made) < 12 + tasks
 
 
+def test_many_datasets_are_opened_from_few_files(spark, scratch):
+    files = _files(spark, {f"{k}.csv": b"sku,date,qty,amount\nk,2024-01-01,2,5\n" for k in range(60)})
+    landing.ingest(files, scratch)
+    opened = landing.open_datasets(spark, scratch)
+    assert opened.count() == 60 and opened.select("dataset_id").distinct().count() == 60
+    assert len([n for n in opened.inputFiles() if "/manifest/" not in n]) <= 8
+
+
+def test_a_landing_without_transactions_is_not_continued(spark, scratch):
+    files = _files(spark, {"a.csv": b"sku,date,qty,amount\nk,2024-01-01,2,5\n"})
+    landing.ingest(files, scratch + "/whole")
+    os.makedirs(scratch + "/part")
+    os.rename(scratch + "/whole/manifest", scratch + "/part/manifest")
+    with pytest.raises(ValueError, match="without transactions"):
+        landing.ingest(files, scratch + "/part")
+
+
 def test_open_one_of_my_datasets(spark, uploads, scratch):
     landing.ingest(uploads, scratch)
     mine = {r["file_name"]: r["dataset_id"] for r in landing.user_datasets(spark, scratch, 10).collect()}
